@@ -1,7 +1,8 @@
 """Ticket urgency classifier trained on the desk's own labelled tickets.
 
-Text features (word and character n-gram hashes of subject and description) feed
-a class-weighted multinomial logistic regression in Spark ML, so training and
+Text features (hashed words of subject and description, plus the tag customers
+put in front of a subject, such as 'akut:' or 'feedback -') feed a class-weighted,
+L1-regularised multinomial logistic regression in Spark ML, so training and
 scoring are distributed like any other stage.  Tickets whose id ends in 0-3 are
 held out from training so quality can be measured on tickets the model never saw.
 """
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,29 +29,31 @@ def is_holdout(ticket_id: str | Column = "id") -> Column:
     return F.substring(c, -1, 1).isin("0", "1", "2", "3")
 
 
+def subject_prefix() -> Column:
+    """The tag customers put before ':' or ' - ' at the start of a subject
+    ('akut: ...', 'feedback - ...'), lower-cased, as a one-token array."""
+    prefix = F.regexp_extract(F.lower(F.coalesce("subject", F.lit(""))),
+                              "^([^:]{1,30}?)\\s*(:|\\s-\\s)", 1)
+    return F.when(prefix != "", F.array(F.concat(F.lit("prefix:"), prefix))) \
+        .otherwise(F.array().cast("array<string>"))
+
+
 def labelled(tickets: DataFrame) -> DataFrame:
     label = F.when(F.col("priority") == "low", 0.0).when(F.col("priority") == "normal", 1.0) \
         .when(F.col("priority") == "urgent", 2.0)
-    return tickets.withColumn("label", label).withColumn("text", priority_text())
+    return (tickets.withColumn("label", label).withColumn("text", priority_text())
+            .withColumn("prefix_tokens", subject_prefix()))
 
 
 def _pipeline() -> Pipeline:
-    words = RegexTokenizer(inputCol="text", outputCol="words", pattern="[^\\p{L}\\p{N}]+",
-                           minTokenLength=1)
-    bigrams = NGram(n=2, inputCol="words", outputCol="bigrams")
-    chars = RegexTokenizer(inputCol="text", outputCol="chars", pattern="", gaps=True)
-    trigrams = NGram(n=3, inputCol="chars", outputCol="trigrams")
-    tf_w = HashingTF(inputCol="words", outputCol="tf_w", numFeatures=1 << 16)
-    tf_b = HashingTF(inputCol="bigrams", outputCol="tf_b", numFeatures=1 << 16)
-    tf_c = HashingTF(inputCol="trigrams", outputCol="tf_c", numFeatures=1 << 16)
-    idf_w = IDF(inputCol="tf_w", outputCol="idf_w", minDocFreq=2)
-    idf_b = IDF(inputCol="tf_b", outputCol="idf_b", minDocFreq=2)
-    idf_c = IDF(inputCol="tf_c", outputCol="idf_c", minDocFreq=2)
-    features = VectorAssembler(inputCols=["idf_w", "idf_b", "idf_c"], outputCol="features")
-    lr = LogisticRegression(family="multinomial", weightCol="weight", maxIter=60,
-                            regParam=0.02, elasticNetParam=0.0)
-    return Pipeline(stages=[words, bigrams, chars, trigrams, tf_w, tf_b, tf_c,
-                            idf_w, idf_b, idf_c, features, lr])
+    words = RegexTokenizer(inputCol="text", outputCol="words", pattern="[^\\p{L}\\p{N}!?]+")
+    tf_words = HashingTF(inputCol="words", outputCol="tf_words", numFeatures=1 << 14, binary=True)
+    tf_prefix = HashingTF(inputCol="prefix_tokens", outputCol="tf_prefix", numFeatures=1 << 10,
+                          binary=True)
+    features = VectorAssembler(inputCols=["tf_words", "tf_prefix"], outputCol="features")
+    lr = LogisticRegression(family="multinomial", weightCol="weight", maxIter=50,
+                            regParam=0.03, elasticNetParam=1.0)
+    return Pipeline(stages=[words, tf_words, tf_prefix, features, lr])
 
 
 def train_priority_model(tickets: DataFrame) -> PipelineModel:
