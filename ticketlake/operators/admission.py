@@ -128,3 +128,50 @@ def as_ticket_rows(created: DataFrame) -> DataFrame:
     return created.select(*[
         (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in TICKETS.fields])
+
+
+# Reference SQL (DuckDB), used to test the operators above.
+_BANS_CTE = """
+WITH e AS (
+  SELECT DISTINCT ON (seq) seq, ts, kind, text, actor_id, target_user_id
+  FROM ticket_actions WHERE kind IN ('ban', 'unban') AND target_user_id IS NOT NULL),
+u AS (
+  SELECT target_user_id, ts, seq,
+         row_number() OVER (PARTITION BY target_user_id ORDER BY ts DESC, seq DESC) AS rn
+  FROM e WHERE kind = 'unban'),
+b AS (
+  SELECT e.*, row_number() OVER (PARTITION BY e.target_user_id ORDER BY e.ts, e.seq) AS rn
+  FROM e LEFT JOIN u ON u.target_user_id = e.target_user_id AND u.rn = 1
+  WHERE e.kind = 'ban' AND (u.ts IS NULL OR e.ts > u.ts OR (e.ts = u.ts AND e.seq > u.seq)))
+"""
+
+CURRENT_BANS_SQL = _BANS_CTE + """
+SELECT target_user_id AS user_id, coalesce(nullif(text, ''), 'Ingen anledning') AS reason,
+       actor_id AS banned_by, date_trunc('second', ts) AS banned_at
+FROM b WHERE rn = 1
+"""
+
+SCREEN_TICKET_REQUESTS_SQL = _BANS_CTE + """,
+bans AS (
+  SELECT target_user_id AS user_id, coalesce(nullif(text, ''), 'Ingen anledning') AS reason
+  FROM b WHERE rn = 1),
+r AS (SELECT DISTINCT ON (ticket_id) * FROM ticket_requests),
+c AS (SELECT name, coalesce(discord_category_id, '') <> '' AS mapped
+      FROM ticket_categories WHERE enabled),
+o AS (SELECT created_by_id, count(*) AS n FROM tickets
+      WHERE status IN ('open', 'Öppen') AND created_by_id IS NOT NULL GROUP BY 1),
+s AS (
+  SELECT r.ticket_id, r.user_id, r.ts, bans.reason AS ban_reason, coalesce(o.n, 0) AS open_n,
+         CASE WHEN c.name IS NULL THEN 'unknown_category'
+              WHEN NOT c.mapped THEN 'unmapped_category'
+              WHEN bans.user_id IS NOT NULL THEN 'banned' END AS early
+  FROM r LEFT JOIN c ON c.name = r.type LEFT JOIN bans ON bans.user_id = r.user_id
+         LEFT JOIN o ON o.created_by_id = r.user_id),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, early IS NULL ORDER BY ts, ticket_id) AS rk
+  FROM s)
+SELECT ticket_id, user_id, ts,
+       coalesce(early, CASE WHEN open_n + rk <= 5 THEN 'accepted' ELSE 'over_quota' END) AS verdict,
+       CASE WHEN early = 'banned' THEN ban_reason END AS ban_reason
+FROM k
+"""

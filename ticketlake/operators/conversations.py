@@ -139,3 +139,35 @@ def page_messages(messages: DataFrame, order: str = "ASC", page: int = 1,
                     (F.col("position") - first_row + 1).cast("int").alias("position"),
                     "sent_at", F.col("total").cast("long").alias("total"),
                     F.ceil(F.col("total") / F.lit(limit)).cast("long").alias("total_pages")))
+
+
+# Reference SQL (DuckDB) with the default parameters, used to test the operators.
+LAST_MESSAGE_SQL = """
+WITH m AS (
+  SELECT ticket_id, id, sent_at, is_staff,
+         row_number() OVER (PARTITION BY ticket_id ORDER BY sent_at DESC, id DESC) AS rn
+  FROM ticket_messages WHERE sent_at <= TIMESTAMP '2025-07-06 23:59:59')
+SELECT t.id, m.id AS last_msg_id, m.sent_at AS last_msg_at, m.is_staff AS last_msg_is_staff
+FROM tickets t LEFT JOIN m ON m.ticket_id = t.id AND m.rn = 1
+"""
+
+CONVERSATION_SLICE_SQL = """
+WITH n AS (
+  SELECT ticket_id, id, sent_at,
+         row_number() OVER (PARTITION BY ticket_id ORDER BY sent_at ASC NULLS FIRST, id) AS pos,
+         count(*) OVER (PARTITION BY ticket_id) AS cnt
+  FROM ticket_messages)
+SELECT ticket_id, id AS message_id, CAST(pos AS INTEGER) AS position, sent_at
+FROM n WHERE pos <= least(cnt, 80) AND pos >= greatest(1, least(cnt, 80) - 19)
+"""
+
+PAGE_MESSAGES_SQL = """
+WITH n AS (
+  SELECT ticket_id, id, sent_at,
+         row_number() OVER (PARTITION BY ticket_id ORDER BY sent_at DESC NULLS LAST, id) AS rn,
+         count(*) OVER (PARTITION BY ticket_id) AS total
+  FROM ticket_messages)
+SELECT ticket_id, id AS message_id, CAST(rn AS INTEGER) AS position, sent_at, total,
+       CAST(ceil(total / 200.0) AS BIGINT) AS total_pages
+FROM n WHERE rn <= 200
+"""

@@ -139,3 +139,58 @@ def reminders_due(tickets: DataFrame, messages: DataFrame, channels: DataFrame,
         first_filled("priority", F.lit("normal")).alias("priority"),
         as_of_col.cast("timestamp_ntz").alias("new_last_reminder_at"),
     )
+
+
+# Reference SQL (DuckDB) with the default parameters of the jobs, used to test the
+# operators above.
+PAGE_TICKETS_SQL = """
+SELECT CAST(rn - 25 AS INTEGER) AS position, id, ticket_number, priority, opened_at, total,
+       CAST(ceil(total / 25.0) AS BIGINT) AS total_pages
+FROM (SELECT id, ticket_number, priority, opened_at,
+             row_number() OVER (ORDER BY priority ASC NULLS FIRST, id ASC) AS rn,
+             count(*) OVER () AS total
+      FROM tickets)
+WHERE rn > 25 AND rn <= 50
+"""
+
+_WAITING_SQL = """
+WITH m AS (
+  SELECT ticket_id, sent_at, is_staff,
+         row_number() OVER (PARTITION BY ticket_id ORDER BY sent_at DESC, id DESC) AS rn
+  FROM ticket_messages WHERE sent_at <= TIMESTAMP '2025-07-06 23:59:59'),
+w AS (
+  SELECT t.*, m.sent_at AS last_msg_at, coalesce(m.sent_at, t.opened_at) AS since
+  FROM tickets t LEFT JOIN m ON m.ticket_id = t.id AND m.rn = 1
+  WHERE t.status IN ('open', 'Öppen') AND t.channel_id IS NOT NULL
+    AND coalesce(m.is_staff, false) = false)
+"""
+
+STALE_TICKETS_SQL = _WAITING_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY waiting_minutes DESC, id) AS INTEGER) AS rank,
+       id, ticket_number, waiting_minutes, last_msg_at, user_tag, priority
+FROM (SELECT *, CAST(trunc((epoch_us(TIMESTAMP '2025-07-06 23:59:59') - epoch_us(since))
+                           / 60000000.0) AS BIGINT) AS waiting_minutes FROM w)
+WHERE waiting_minutes >= 30
+ORDER BY rank LIMIT 10
+"""
+
+REMINDERS_DUE_SQL = _WAITING_SQL + """,
+d AS (
+  SELECT *, CAST(trunc((epoch_us(TIMESTAMP '2025-07-06 23:59:59')
+                        - epoch_us(coalesce(since, TIMESTAMP '1970-01-01 00:00:00')))
+                       / 60000000.0) AS BIGINT) AS waited
+  FROM w WHERE channel_id IN (SELECT channel_id FROM ticket_channels))
+SELECT id,
+       CASE WHEN ticket_number IS NULL OR ticket_number = 0 THEN substr(id, 1, 8)
+            ELSE '#' || ticket_number END AS display,
+       CASE WHEN waited >= 60 THEN (waited // 60) || 'h ' || (waited % 60) || 'm'
+            ELSE waited || 'm' END AS wait_label,
+       coalesce(nullif(user_tag, ''), nullif(created_by, ''), '—') AS customer,
+       coalesce(nullif(priority, ''), 'normal') AS priority,
+       TIMESTAMP '2025-07-06 23:59:59' AS new_last_reminder_at
+FROM d
+WHERE coalesce(since, TIMESTAMP '1970-01-01 00:00:00')
+        <= TIMESTAMP '2025-07-06 23:59:59' - INTERVAL 30 MINUTE
+  AND (last_reminder_at IS NULL
+       OR last_reminder_at <= TIMESTAMP '2025-07-06 23:59:59' - INTERVAL 30 MINUTE)
+"""

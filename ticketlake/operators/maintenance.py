@@ -70,3 +70,26 @@ def purge_tickets(tickets: DataFrame, messages: DataFrame, logs: DataFrame,
         "ticket_messages": messages.join(ids, "ticket_id", "left_anti"),
         "ticket_logs": logs.join(ids, "ticket_id", "left_anti"),
     }
+
+
+# Reference SQL (DuckDB) with the report instant 2025-07-06 23:59:59, used to test
+# the operators above.
+ARCHIVE_CLOSED_SQL = """
+SELECT id,
+       CASE WHEN a THEN 'Arkiverad' ELSE status END AS status, a AS archived
+FROM (SELECT id, status,
+             coalesce(status IN ('closed', 'Stängd')
+                      AND closed_at < TIMESTAMP '2025-06-29 23:59:59', false) AS a
+      FROM tickets)
+"""
+
+SETTLE_CLOSE_REQUESTS_SQL = """
+SELECT t.id, c.channel_id IS NOT NULL AS channel_exists, 'Stängd' AS status,
+       CASE WHEN c.channel_id IS NOT NULL THEN coalesce(nullif(t.close_requested_by, ''), 'Admin Panel')
+            ELSE t.closed_by END AS closed_by,
+       CASE WHEN c.channel_id IS NOT NULL THEN '0' ELSE t.closed_by_id END AS closed_by_id,
+       TIMESTAMP '2025-07-06 23:59:59' AS closed_at, false AS pending_close
+FROM tickets t LEFT JOIN (SELECT DISTINCT channel_id FROM ticket_channels) c
+  ON c.channel_id = t.channel_id
+WHERE t.pending_close AND t.channel_id IS NOT NULL
+"""

@@ -35,3 +35,25 @@ def closure_notices(tickets: DataFrame, messages: DataFrame) -> DataFrame:
         first_filled("closed_by", F.lit("—")).alias("closer"),
         duration.alias("duration"),
         F.coalesce("total", F.lit(0)).cast("long").alias("message_count"))
+
+
+# Reference SQL (DuckDB), used to test the operator above.
+CLOSURE_NOTICES_SQL = """
+WITH t AS (
+  SELECT *, CAST(floor((epoch_us(closed_at) - epoch_us(opened_at)) / 1000000.0 + 0.5) AS BIGINT) AS s
+  FROM tickets WHERE status IN ('closed', 'Stängd') AND closed_at IS NOT NULL),
+n AS (SELECT ticket_id, count(*) AS c FROM ticket_messages GROUP BY 1),
+r AS (
+  SELECT id, 'dm' AS kind, created_by_id AS recipient FROM t WHERE coalesce(created_by_id, '') <> ''
+  UNION ALL
+  SELECT id, 'email', email FROM t WHERE coalesce(email, '') <> '')
+SELECT t.id AS ticket_id, r.kind, r.recipient, substr(t.id, 1, 8) AS short_id,
+       coalesce(nullif(t.type, ''), '—') AS type, coalesce(nullif(t.subject, ''), '—') AS subject,
+       coalesce(nullif(t.created_by, ''), '—') AS opener,
+       coalesce(nullif(t.closed_by, ''), '—') AS closer,
+       CASE WHEN t.opened_at IS NULL THEN '—'
+            WHEN floor(t.s / 60) > 0 THEN CAST(floor(t.s / 60) AS BIGINT) || 'm ' || (t.s - 60 * floor(t.s / 60))::BIGINT || 's'
+            ELSE t.s || 's' END AS duration,
+       coalesce(n.c, 0) AS message_count
+FROM r JOIN t ON t.id = r.id LEFT JOIN n ON n.ticket_id = t.id
+"""

@@ -130,3 +130,80 @@ def open_ticket_counts(tickets: DataFrame, max_open: int = 5) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("open_count"))
             .select("created_by_id", F.col("open_count").cast("long").alias("open_count"),
                     (F.col("open_count") >= max_open).alias("at_quota")))
+
+
+def _rounded_mean_sql(s: str, n: str, digits: int) -> str:
+    p = 10 ** digits
+    return (f"CASE WHEN {n} > 0 THEN sign({s}) * ((2 * abs({s}) * {p} + {n}) // (2 * {n}))"
+            f" / {float(p)} END")
+
+
+def _whole_sql(unit_us: int, start: str, end: str) -> str:
+    return f"trunc((epoch_us({end}) - epoch_us({start})) / {float(unit_us)})::BIGINT"
+
+
+# Reference SQL (DuckDB) over the tables registered as views, with the report
+# instant 2025-07-06 23:59:59 and the default parameters; used to test the
+# operators above.
+OVERVIEW_SQL = f"""
+WITH d AS (
+  SELECT *, {_whole_sql(3_600_000_000, 'opened_at', 'closed_at')} AS close_h,
+            {_whole_sql(60_000_000, 'opened_at', 'first_response_at')} AS first_m
+  FROM tickets),
+a AS (
+  SELECT count(*) AS total_all_time,
+         count(*) FILTER (WHERE status IN ('open', 'Öppen')) AS total_open,
+         count(*) FILTER (WHERE status IN ('closed', 'Stängd')) AS total_closed,
+         count(*) FILTER (WHERE status IN ('open', 'Öppen') AND priority = 'urgent') AS open_urgent,
+         count(*) FILTER (WHERE CAST(opened_at AS DATE) = DATE '2025-07-06') AS opened_today,
+         count(*) FILTER (WHERE CAST(closed_at AS DATE) = DATE '2025-07-06') AS closed_today,
+         sum(close_h) AS ch_s, count(close_h) AS ch_n,
+         sum(rating) AS r_s, count(rating) AS r_n,
+         sum(first_m) AS fr_s, count(first_m) AS fr_n
+  FROM d)
+SELECT total_all_time, total_open, total_closed, open_urgent, opened_today, closed_today,
+       {_rounded_mean_sql('ch_s', 'ch_n', 1)} AS avg_close_hours,
+       {_rounded_mean_sql('r_s', 'r_n', 2)} AS avg_rating,
+       {_rounded_mean_sql('fr_s', 'fr_n', 0)} AS avg_first_response_minutes
+FROM a
+"""
+
+COUNT_BY_CATEGORY_SQL = "SELECT category, count(*) AS count FROM tickets GROUP BY category"
+
+COUNT_BY_STATUS_SQL = "SELECT status, count(*) AS count FROM tickets GROUP BY status"
+
+TOP_STAFF_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY tickets_closed DESC, staff_id) AS INTEGER) AS rank,
+       staff_id, staff_tag, tickets_closed
+FROM (SELECT claimed_by AS staff_id, max(claimed_by_tag) AS staff_tag, count(*) AS tickets_closed
+      FROM tickets WHERE status IN ('closed', 'Stängd') AND claimed_by IS NOT NULL
+      GROUP BY claimed_by)
+ORDER BY rank LIMIT 5
+"""
+
+DAILY_OPENED_SQL = """
+SELECT CAST(opened_at AS DATE) AS date, count(*) AS opened
+FROM tickets WHERE opened_at >= TIMESTAMP '2025-06-22 00:00:00'
+GROUP BY 1
+"""
+
+STAFF_PERFORMANCE_SQL = f"""
+SELECT claimed_by AS staff_id, max(claimed_by_tag) AS staff_tag, count(*) AS tickets_claimed,
+       count(*) FILTER (WHERE status IN ('closed', 'Stängd')) AS tickets_closed,
+       {_rounded_mean_sql('sum(rating)', 'count(rating)', 2)} AS avg_rating,
+       max(closed_at) AS last_action
+FROM tickets WHERE claimed_by IS NOT NULL GROUP BY claimed_by
+"""
+
+USER_PROFILES_SQL = f"""
+SELECT user_id, list(id ORDER BY opened_at DESC NULLS LAST, id ASC) AS ticket_ids,
+       count(*) AS total, count(*) FILTER (WHERE status IN ('open', 'Öppen')) AS open,
+       {_rounded_mean_sql('sum(nullif(rating, 0))', 'count(nullif(rating, 0))', 1)} AS avg_rating
+FROM tickets WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+OPEN_TICKET_COUNTS_SQL = """
+SELECT created_by_id, count(*) AS open_count, count(*) >= 5 AS at_quota
+FROM tickets WHERE status IN ('open', 'Öppen') AND created_by_id IS NOT NULL
+GROUP BY created_by_id
+"""

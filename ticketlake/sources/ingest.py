@@ -82,3 +82,17 @@ def audit_rows(requests: DataFrame) -> DataFrame:
 def ingest_audit_events(requests: DataFrame) -> DataFrame:
     """Audit rows, one per request id (repeated deliveries are exact copies)."""
     return audit_rows(requests).dropDuplicates(["request_id"])
+
+
+# Reference SQL (DuckDB), used to test ``ingest_audit_events``.
+_WS = "[\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+INGEST_AUDIT_EVENTS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (id) * FROM http_requests WHERE action IS NOT NULL),
+h AS (SELECT *, regexp_replace(split_part(forwarded_for, ',', 1), '^{_WS}+|{_WS}+$', '', 'g') AS hop
+      FROM r)
+SELECT id AS request_id, coalesce(nullif(chat_id, ''), nullif(account_id, '')) AS staff_id,
+       coalesce(nullif(chat_tag, ''), nullif(username, '')) AS staff_tag, action, ticket_id,
+       CASE WHEN forwarded_for IS NULL OR hop = '' THEN ip ELSE hop END AS ip,
+       substr(coalesce(user_agent, ''), 1, 500) AS user_agent, details, ts AS created_at
+FROM h
+"""
