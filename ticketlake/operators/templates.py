@@ -26,7 +26,7 @@ def resolved_label(prefix: str = "") -> Column:
 
 
 def resolved_text(prefix: str = "") -> Column:
-    return first_filled(F.col(prefix + "text"), F.col(prefix + "content"), F.lit(""))
+    return F.coalesce(first_filled(F.col(prefix + "text"), F.col(prefix + "content")), F.lit(""))
 
 
 def normalize_templates(templates: DataFrame) -> DataFrame:
@@ -36,8 +36,8 @@ def normalize_templates(templates: DataFrame) -> DataFrame:
     text = resolved_text()
     return templates.select(
         "id", label.alias("label"), text.alias("text"),
-        first_filled("title", label).alias("title"),
-        first_filled("content", text).alias("content"),
+        F.coalesce(first_filled("title"), label).alias("title"),
+        F.coalesce(first_filled("content"), text).alias("content"),
         *[c for c in TEMPLATE_COLUMNS if c not in ("id", "label", "text", "title", "content")])
 
 
