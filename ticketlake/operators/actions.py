@@ -99,12 +99,11 @@ def last_writes(actions: DataFrame) -> DataFrame:
         F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in WRITABLE])
 
 
-def apply_ticket_actions(tickets: DataFrame, actions: DataFrame) -> DataFrame:
-    """Current tickets: the snapshot with every column's last write applied.
-    Actions on unknown tickets are ignored; untouched columns keep their values."""
-    acts = unique_actions(actions).filter(F.col("ticket_id").isNotNull())
-    latest = last_writes(acts).withColumnRenamed("ticket_id", "id")
-    latest = latest.select("id", *[F.col(c).alias("_w_" + c) for c in WRITABLE])
+def overlay_writes(tickets: DataFrame, latest: DataFrame) -> DataFrame:
+    """The snapshot with each column replaced by its last write, where there is one.
+    ``latest`` holds ``ticket_id`` and one ``struct(v)`` column per written column."""
+    latest = latest.select(F.col("ticket_id").alias("id"),
+                           *[F.col(c).alias("_w_" + c) for c in WRITABLE])
     joined = tickets.join(latest, "id", "left")
     return joined.select(*[
         (F.when(F.col("_w_" + f.name).isNotNull(), F.col(f"_w_{f.name}.v"))
@@ -113,6 +112,13 @@ def apply_ticket_actions(tickets: DataFrame, actions: DataFrame) -> DataFrame:
         for f in TICKETS.fields])
 
 
+def apply_ticket_actions(tickets: DataFrame, actions: DataFrame) -> DataFrame:
+    """Current tickets: the snapshot with every column's last write applied.
+    Actions on unknown tickets are ignored; untouched columns keep their values."""
+    acts = unique_actions(actions).filter(F.col("ticket_id").isNotNull())
+    return overlay_writes(tickets, last_writes(acts))
+
+
 def action_logs(actions: DataFrame) -> DataFrame:
     """Staff log rows and audit actions produced by the action log, one per
     producing action (keyed by its seq)."""

@@ -46,12 +46,14 @@ def _sorted_by_key(df: DataFrame, order: list[str]) -> DataFrame:
 
 
 def fixed_window_counts(events: DataFrame, key: Column, window_ms: int,
-                        order: str) -> DataFrame:
+                        order: str, resume: bool = False) -> DataFrame:
     """Adds ``count`` and ``reset_at`` under fixed-start windows per key.
 
     A key's window opens at its first event and lasts ``window_ms``; the first
     event strictly after ``reset_at`` opens the next one.  Every event counts.
-    Events are taken in (ts, ``order``) order.
+    Events are taken in (ts, ``order``) order.  With ``resume``, each key's fold
+    starts from the state in columns ``_init_reset_us``/``_init_count`` (NULL for a
+    fresh key) instead of from nothing, so a stream can refold only a key's tail.
     """
     window_us = int(window_ms) * 1000
     staged = events.withColumn("_k", _key_text(key)).withColumn("_t", _micros("ts"))
@@ -66,9 +68,17 @@ def fixed_window_counts(events: DataFrame, key: Column, window_ms: int,
             times = pdf["_t"].to_numpy(dtype=np.int64)
             counts = np.empty(len(pdf), dtype=np.int64)
             resets = np.empty(len(pdf), dtype=np.int64)
+            init_r = pdf["_init_reset_us"].to_numpy() if resume else None
+            init_c = pdf["_init_count"].to_numpy() if resume else None
             for i in range(len(pdf)):
-                if keys[i] != cur_key or times[i] > reset:
-                    cur_key, reset, count = keys[i], times[i] + window_us, 1
+                if keys[i] != cur_key:
+                    cur_key = keys[i]
+                    if resume and not pd.isna(init_r[i]):
+                        reset, count = int(init_r[i]), int(init_c[i])
+                    else:
+                        reset, count = None, 0
+                if reset is None or times[i] > reset:
+                    reset, count = times[i] + window_us, 1
                 else:
                     count += 1
                 counts[i] = count
@@ -77,38 +87,48 @@ def fixed_window_counts(events: DataFrame, key: Column, window_ms: int,
 
     out = staged.mapInPandas(fold, schema)
     return out.withColumn("reset_at", F.timestamp_micros("_reset_us").cast("timestamp_ntz")) \
-        .drop("_k", "_t", "_reset_us")
+        .drop("_k", "_t")
 
 
-def cooldown_flags(events: DataFrame, key: Column, cooldown_ms: int, order: str) -> DataFrame:
+def cooldown_flags(events: DataFrame, key: Column, cooldown_ms: int, order: str,
+                   resume: bool = False) -> DataFrame:
     """Adds ``accepted`` and ``wait_seconds`` under a per-key cooldown.
 
     An event is accepted when it is the key's first or comes at least
     ``cooldown_ms`` after the key's last accepted event; rejected events do not
-    move that point and report the whole seconds left, rounded up.
+    move that point and report the whole seconds left, rounded up.  With
+    ``resume``, each key starts from ``_init_last_us`` (its last accepted time, NULL
+    for a fresh key).
     """
     cooldown_us = int(cooldown_ms) * 1000
     staged = events.withColumn("_k", _key_text(key)).withColumn("_t", _micros("ts"))
     staged = _sorted_by_key(staged, ["_t", order])
     schema = T.StructType(staged.schema.fields + [T.StructField("accepted", T.BooleanType()),
-                                                   T.StructField("wait_seconds", T.LongType())])
+                                                   T.StructField("wait_seconds", T.LongType()),
+                                                   T.StructField("_last_us", T.LongType())])
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur_key, last = None, 0
+        cur_key, last = None, None
         for pdf in batches:
             keys = pdf["_k"].to_numpy(dtype=object)
             times = pdf["_t"].to_numpy(dtype=np.int64)
+            init = pdf["_init_last_us"].to_numpy() if resume else None
             accepted = np.empty(len(pdf), dtype=bool)
             wait = np.zeros(len(pdf), dtype=np.int64)
+            lasts = np.empty(len(pdf), dtype=np.int64)
             for i in range(len(pdf)):
-                if keys[i] != cur_key or times[i] - last >= cooldown_us:
-                    cur_key, last = keys[i], times[i]
+                if keys[i] != cur_key:
+                    cur_key = keys[i]
+                    last = int(init[i]) if resume and not pd.isna(init[i]) else None
+                if last is None or times[i] - last >= cooldown_us:
+                    last = times[i]
                     accepted[i] = True
                 else:
                     accepted[i] = False
                     left = cooldown_us - (times[i] - last)
                     wait[i] = -((-left) // 1_000_000)
-            yield pdf.assign(accepted=accepted, wait_seconds=wait)
+                lasts[i] = last
+            yield pdf.assign(accepted=accepted, wait_seconds=wait, _last_us=lasts)
 
     return staged.mapInPandas(fold, schema).drop("_k", "_t")
 
@@ -125,23 +145,30 @@ def route_limit(route: Column) -> Column:
     return expr
 
 
-def rate_limit_verdicts(requests: DataFrame, window_ms: int = RATE_WINDOW_MS) -> DataFrame:
-    """Verdict per request to a rate-limited panel route, keyed by client address
-    and route: ``count`` within the key's current window, ``allowed``,
-    ``remaining`` (at least 0) and ``reset_at``."""
-    reqs = requests.dropDuplicates(["id"])
-    route = limited_route(F.col("path"))
-    reqs = (reqs.withColumn("route", route)
+def limited_requests(requests: DataFrame) -> DataFrame:
+    """Requests to rate-limited routes with ``route``, ``max_count`` and ``limit_key``
+    (client address and route)."""
+    return (requests.withColumn("route", limited_route(F.col("path")))
             .withColumn("max_count", route_limit(F.col("route")))
             .filter(F.col("max_count").isNotNull())
             .withColumn("limit_key", F.concat(F.col("ip"), F.lit(":"), F.col("route"))))
-    counted = fixed_window_counts(reqs, F.col("limit_key"), window_ms, "id")
+
+
+def verdict_columns(counted: DataFrame) -> DataFrame:
     return counted.select(
         "id", "limit_key", F.col("max_count").cast("int").alias("max_count"),
         F.col("count").cast("long").alias("count"),
         (F.col("count") <= F.col("max_count")).alias("allowed"),
         F.greatest(F.col("max_count") - F.col("count"), F.lit(0)).cast("long").alias("remaining"),
-        "reset_at", "ip", "route", "ts")
+        "reset_at", "ip", "route", "ts", "_reset_us")
+
+
+def rate_limit_verdicts(requests: DataFrame, window_ms: int = RATE_WINDOW_MS) -> DataFrame:
+    """Verdict per request to a rate-limited panel route, keyed by client address
+    and route: ``count`` within the key's current window, ``allowed``,
+    ``remaining`` (at least 0) and ``reset_at``."""
+    reqs = limited_requests(requests.dropDuplicates(["id"]))
+    return verdict_columns(fixed_window_counts(reqs, F.col("limit_key"), window_ms, "id"))
 
 
 def login_limit_report(verdicts: DataFrame) -> DataFrame:
@@ -162,7 +189,7 @@ def cooldown_verdicts(requests: DataFrame, cooldown_ms: int = 15_000) -> DataFra
     per user, under the cooldown."""
     reqs = requests.dropDuplicates(["ticket_id"])
     flagged = cooldown_flags(reqs, F.col("user_id"), cooldown_ms, "ticket_id")
-    return flagged.select("ticket_id", "user_id", "ts", "accepted", "wait_seconds")
+    return flagged.select("ticket_id", "user_id", "ts", "accepted", "wait_seconds", "_last_us")
 
 
 def close_cooldown_verdicts(actions: DataFrame, cooldown_ms: int = 5_000) -> DataFrame:

@@ -18,7 +18,8 @@ def login_limit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cooldown_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return th.cooldown_verdicts(read_table(spark, data_dir, "ticket_requests"))
+    return th.cooldown_verdicts(read_table(spark, data_dir, "ticket_requests")) \
+        .select("ticket_id", "user_id", "ts", "accepted", "wait_seconds")
 
 
 def close_cooldown_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
