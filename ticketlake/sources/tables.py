@@ -112,6 +112,19 @@ def conform_templates(df: DataFrame) -> DataFrame:
     return conform_schema(df, schemas.REPLY_TEMPLATES, schemas.TEMPLATE_DEFAULTS)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
+
+    For CPU-heavy per-row stages (regex masking, rendering) on inputs stored as a
+    few large files.  Inputs already split into at least as many partitions as
+    there are cores are returned unchanged, so large tables add no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def dedupe_copies(df: DataFrame, key: str) -> DataFrame:
     """Drop redelivered copies: rows equal in ``key`` are exact repeats, keep one."""
     return df.dropDuplicates([key])
