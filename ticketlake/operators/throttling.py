@@ -3,10 +3,20 @@
 Each verdict depends on earlier verdicts of the same key (a window starts at the
 first request after the previous window ended; a cooldown runs from the last
 *accepted* event), so neither calendar windows nor ``lag`` express them.  They are
-ordered folds per key: events are hash-partitioned by key, sorted within each
-partition by (key, time, tie-breaker), and folded by ``mapInPandas`` that streams
-the partition batch by batch while carrying the running state, so memory stays
+ordered folds per key: events are hash-partitioned, sorted within each partition
+by (key, time, tie-breaker), and folded by ``mapInPandas`` that streams the
+partition batch by batch while carrying the running state, so memory stays
 bounded by one Arrow batch however many events a key has.
+
+A hot key is split before folding.  When the gap to a key's previous event is
+longer than the window (or at least the cooldown), the state is reset whatever
+came before, so the key's history falls into independent segments.  Segment
+starts are found without sorting a key's whole history in one task: events are
+bucketed by window length, the predecessor of an event is either in its own
+bucket or the last event of the previous bucket, and a segment that crosses
+buckets is traced over one row per non-empty bucket.  The fold then runs per
+(key, segment), so a client sending a third of all requests in bursts spreads
+over many tasks.
 """
 
 from __future__ import annotations
@@ -15,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +55,38 @@ def _sorted_by_key(df: DataFrame, order: list[str]) -> DataFrame:
     return df.repartition(int(n), "_k").sortWithinPartitions("_k", *order)
 
 
+def _segmented(staged: DataFrame, span_us: int, order: str, reset_at_span: bool) -> DataFrame:
+    """Replace ``_k`` by (key, segment) so folds of one key can run in parallel.
+
+    An event starts a segment when it is the key's first or its predecessor is
+    more than ``span_us`` earlier (``reset_at_span``: at least ``span_us``).
+    """
+    pos = F.struct(F.col("_t").alias("t"), F.col(order).alias("o"))
+    df = staged.withColumn("_b", F.floor(F.col("_t") / F.lit(span_us)).cast("long"))
+    in_bucket = Window.partitionBy("_k", "_b").orderBy("_t", order)
+    df = df.withColumn("_prev", F.lag("_t").over(in_bucket))
+    bucket_max = df.groupBy("_k", "_b").agg(F.max("_t").alias("_prev_bucket_max")) \
+        .withColumn("_b", F.col("_b") + 1)
+    df = df.join(bucket_max, ["_k", "_b"], "left") \
+        .withColumn("_prev", F.coalesce("_prev", "_prev_bucket_max")).drop("_prev_bucket_max")
+    gap = F.col("_t") - F.col("_prev")
+    starts = F.col("_prev").isNull() | (gap >= span_us if reset_at_span else gap > span_us)
+    df = df.withColumn("_start", F.when(starts, pos))
+    df = df.withColumn("_seg", F.last("_start", ignorenulls=True).over(
+        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # Segments that began in an earlier bucket: carry the last start forward over
+    # one row per non-empty bucket.
+    per_bucket = df.groupBy("_k", "_b").agg(F.max("_start").alias("_bucket_start"))
+    carried = per_bucket.withColumn("_carry", F.last("_bucket_start", ignorenulls=True).over(
+        Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))) \
+        .select("_k", "_b", "_carry")
+    df = df.join(carried, ["_k", "_b"], "left") \
+        .withColumn("_seg", F.coalesce("_seg", "_carry"))
+    seg_text = F.concat_ws(":", F.col("_seg.t").cast("string"), F.col("_seg.o").cast("string"))
+    return df.withColumn("_k", F.concat_ws("|", "_k", seg_text)) \
+        .drop("_b", "_prev", "_start", "_seg", "_carry")
+
+
 def fixed_window_counts(events: DataFrame, key: Column, window_ms: int,
                         order: str, resume: bool = False) -> DataFrame:
     """Adds ``count`` and ``reset_at`` under fixed-start windows per key.
@@ -57,6 +99,8 @@ def fixed_window_counts(events: DataFrame, key: Column, window_ms: int,
     """
     window_us = int(window_ms) * 1000
     staged = events.withColumn("_k", _key_text(key)).withColumn("_t", _micros("ts"))
+    if not resume:
+        staged = _segmented(staged, window_us, order, reset_at_span=False)
     staged = _sorted_by_key(staged, ["_t", order])
     schema = T.StructType(staged.schema.fields + [T.StructField("count", T.LongType()),
                                                    T.StructField("_reset_us", T.LongType())])
@@ -102,6 +146,8 @@ def cooldown_flags(events: DataFrame, key: Column, cooldown_ms: int, order: str,
     """
     cooldown_us = int(cooldown_ms) * 1000
     staged = events.withColumn("_k", _key_text(key)).withColumn("_t", _micros("ts"))
+    if not resume:
+        staged = _segmented(staged, cooldown_us, order, reset_at_span=True)
     staged = _sorted_by_key(staged, ["_t", order])
     schema = T.StructType(staged.schema.fields + [T.StructField("accepted", T.BooleanType()),
                                                    T.StructField("wait_seconds", T.LongType()),
