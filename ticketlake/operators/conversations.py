@@ -15,24 +15,49 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+_SHIFT = "CAST(100000000000000000000 AS DECIMAL(38,0))"   # 10^20
+_ID_OFFSET = "CAST(9223372036854775808 AS DECIMAL(38,0))"  # 2^63
+
+
+def _packed_position(sent_at: str, msg_id: str, is_staff: str):
+    """One DECIMAL(38,0) that orders like (sent_at, id) and carries the staff flag.
+
+    ``micros(sent_at) * 10^20 + 3 * (id + 2^63) + code`` with code 0/1/2 for
+    NULL/false/true: the second term is below 10^20 for every BIGINT id, so the
+    order is exactly (sent_at, id).  A max over it is a hash aggregate with
+    map-side partial aggregation (a max over a struct would sort instead).
+    """
+    us = F.unix_micros(F.col(sent_at).cast("timestamp")).cast("decimal(38,0)")
+    code = F.when(F.col(is_staff).isNull(), 0).when(F.col(is_staff), 2).otherwise(1)
+    return (us * F.expr(_SHIFT)
+            + (F.col(msg_id).cast("decimal(38,0)") + F.expr(_ID_OFFSET)) * 3 + code)
+
+
+def _unpacked(packed: str) -> list:
+    rest = F.pmod(F.col(packed), F.expr(_SHIFT))
+    micros = ((F.col(packed) - rest) / F.expr(_SHIFT)).cast("long")
+    code = F.pmod(rest, F.lit(3))
+    msg_id = ((rest - code) / 3 - F.expr(_ID_OFFSET)).cast("long")
+    staff = F.when(code == 2, F.lit(True)).when(code == 1, F.lit(False))
+    return [msg_id.alias("last_msg_id"),
+            F.timestamp_micros(micros).cast("timestamp_ntz").alias("last_msg_at"),
+            staff.alias("last_msg_is_staff")]
+
+
 def latest_messages(messages: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Newest message per ticket by (sent_at, id), among messages sent at or before
     ``as_of``: ``ticket_id, last_msg_id, last_msg_at, last_msg_is_staff``.
 
-    A max over a (sent_at, id, is_staff) struct: partial aggregation collapses each
-    ticket to one row per map task before the shuffle.
+    One hash aggregate over a packed (sent_at, id, is_staff) key: partial
+    aggregation collapses each ticket to one row per map task before the shuffle,
+    so a ticket with a large share of all messages costs no more than any other.
     """
     m = messages
     if as_of is not None:
         m = m.filter(F.col("sent_at") <= F.lit(as_of))
-    newest = m.filter(F.col("sent_at").isNotNull()).groupBy("ticket_id").agg(
-        F.max(F.struct("sent_at", "id", "is_staff")).alias("_last"))
-    return newest.select(
-        "ticket_id",
-        F.col("_last.id").alias("last_msg_id"),
-        F.col("_last.sent_at").alias("last_msg_at"),
-        F.col("_last.is_staff").alias("last_msg_is_staff"),
-    )
+    newest = m.filter(F.col("sent_at").isNotNull() & F.col("id").isNotNull()) \
+        .groupBy("ticket_id").agg(F.max(_packed_position("sent_at", "id", "is_staff")).alias("_p"))
+    return newest.select("ticket_id", *_unpacked("_p"))
 
 
 def last_message(tickets: DataFrame, messages: DataFrame, as_of: datetime) -> DataFrame:
