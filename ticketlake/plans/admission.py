@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ..operators import admission as adm
 from ..operators import throttling as th
 from ..session import new_run_dir
-from ..sources.tables import read_table, write_table
+from ..sources.storage import step
+from ..sources.tables import read_table
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -49,27 +50,36 @@ def create_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def admit(requests: DataFrame, categories: DataFrame, bans: DataFrame, tickets: DataFrame,
           out_dir: str, cooldown_ms: int = 15_000, max_open: int = 5) -> DataFrame:
-    """Whole admission run: cooldown, screening, numbering and creation.  Writes the
-    verdict table and a new tickets snapshot (the old one plus accepted rows) under
-    ``out_dir`` and returns the verdicts."""
+    """Whole admission run: cooldown, screening, numbering and creation.
+
+    Each stage whose result feeds two later stages is written once under
+    ``out_dir`` (cooldown verdicts, screening), which also lets a rerun with the
+    same ``out_dir`` resume after the last finished stage.  Writes the verdict
+    table and a new tickets snapshot (the old one plus accepted rows) and returns
+    the verdicts.
+    """
+    spark = tickets.sparkSession
     requests = requests.dropDuplicates(["ticket_id"])
-    cooled = th.cooldown_verdicts(requests, cooldown_ms).select("ticket_id", "accepted")
+    cooled = step(spark, f"{out_dir}/cooldown", lambda: th.cooldown_verdicts(requests, cooldown_ms)
+                  .select("ticket_id", "accepted"))
     staged = requests.join(cooled, "ticket_id")
-    rejected = staged.filter(~F.col("accepted")).select(
-        "ticket_id", "user_id", F.lit("cooldown").alias("verdict"),
-        F.lit(None).cast("long").alias("ticket_number"))
-    screened = adm.screen_requests(staged.filter(F.col("accepted")).drop("accepted"),
-                                   categories, bans, tickets, max_open)
-    numbered = adm.number_tickets(screened.filter(F.col("verdict") == "accepted"), tickets)
-    verdicts = screened.join(numbered.select("ticket_id", "ticket_number"), "ticket_id", "left") \
-        .select("ticket_id", "user_id", "verdict", "ticket_number").unionByName(rejected)
-    write_table(verdicts, f"{out_dir}/verdicts")
-    verdicts = tickets.sparkSession.read.parquet(f"{out_dir}/verdicts")
-    accepted = requests.join(verdicts.filter(F.col("verdict") == "accepted")
+    screened = step(spark, f"{out_dir}/screened", lambda: adm.screen_requests(
+        staged.filter(F.col("accepted")).drop("accepted"), categories, bans, tickets, max_open))
+
+    def verdicts() -> DataFrame:
+        numbered = adm.number_tickets(screened.filter(F.col("verdict") == "accepted"), tickets)
+        rejected = staged.filter(~F.col("accepted")).select(
+            "ticket_id", "user_id", F.lit("cooldown").alias("verdict"),
+            F.lit(None).cast("long").alias("ticket_number"))
+        return screened.join(numbered.select("ticket_id", "ticket_number"), "ticket_id", "left") \
+            .select("ticket_id", "user_id", "verdict", "ticket_number").unionByName(rejected)
+
+    result = step(spark, f"{out_dir}/verdicts", verdicts)
+    accepted = requests.join(result.filter(F.col("verdict") == "accepted")
                              .select("ticket_id", "ticket_number"), "ticket_id")
-    snapshot = tickets.unionByName(adm.as_ticket_rows(adm.create_tickets(accepted)))
-    write_table(snapshot, f"{out_dir}/tickets")
-    return verdicts
+    step(spark, f"{out_dir}/tickets",
+         lambda: tickets.unionByName(adm.as_ticket_rows(adm.create_tickets(accepted))))
+    return result
 
 
 def admit_ticket_requests(spark: SparkSession, data_dir: str) -> DataFrame:
