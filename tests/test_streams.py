@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 
 from helpers import rows_of
 from ticketlake.plans import ingest, state, throttling

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import (
-    CLOSED_STATUSES, STATUS_CLOSED, first_filled, is_archived, is_closed, is_open,
+    CLOSED_STATUSES, STATUS_CLOSED, first_filled, is_archived, is_closed,
     null_if_empty, trim_white, truncate_to_second,
 )
 from ..sources.schemas import TICKETS
@@ -206,7 +206,3 @@ def apply_priority_responses(actions: DataFrame, tickets: DataFrame) -> DataFram
     return (joined.withColumn("parsed", parsed).withColumn("new_priority", new)
             .select("ticket_id", "parsed", "new_priority",
                     (~F.col("new_priority").eqNullSafe(F.col("_current"))).alias("changed")))
-
-
-def open_tickets(tickets: DataFrame) -> DataFrame:
-    return tickets.filter(is_open())

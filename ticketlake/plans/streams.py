@@ -8,13 +8,12 @@ stream functions run continuously with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from ..sources.tables import read_table
 from ..streaming import ingest as si
 from ..streaming import state as ss
-from ..streaming.sinks import read_log, run_available
+from ..streaming.sinks import run_available
 from .ingest import STAFF_ROLE_IDS
 
 

@@ -22,6 +22,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_jdbc_table(spark: SparkSession, url: str, name: str, partition_column: str | None = None,
+                    lower_bound: int | None = None, upper_bound: int | None = None,
+                    num_partitions: int | None = None,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Read one of the desk's tables from its relational database over JDBC.
+
+    With ``partition_column`` (an integer key such as ``id``) and bounds, the read
+    is split into ``num_partitions`` range queries run in parallel; the result is
+    cast to the declared schema so it matches a Parquet snapshot column for column.
+    """
+    props = dict(properties or {})
+    if partition_column is not None:
+        df = spark.read.jdbc(url, name, column=partition_column, lowerBound=lower_bound,
+                             upperBound=upper_bound, numPartitions=num_partitions,
+                             properties=props)
+    else:
+        df = spark.read.jdbc(url, name, properties=props)
+    schema = schemas.TABLES[name]
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> None:
     """Write a snapshot to a new location (tables are never updated in place)."""
