@@ -21,6 +21,7 @@ CASES = {
     "user_profiles": (reporting.user_profiles, stats.USER_PROFILES_SQL),
     "open_ticket_counts": (reporting.open_ticket_counts, stats.OPEN_TICKET_COUNTS_SQL),
     "last_message": (reporting.last_message, conversations.LAST_MESSAGE_SQL),
+    "first_staff_replies": (reporting.first_staff_replies, conversations.FIRST_STAFF_REPLIES_SQL),
     "conversation_slice": (reporting.conversation_slice, conversations.CONVERSATION_SLICE_SQL),
     "page_messages": (reporting.page_messages, conversations.PAGE_MESSAGES_SQL),
     "page_tickets": (reporting.page_tickets, listing.PAGE_TICKETS_SQL),

@@ -48,6 +48,7 @@ def screen_requests(requests: DataFrame, categories: DataFrame, bans: DataFrame,
 
     Quota: requests that pass the earlier checks are ranked per user by
     (ts, ticket_id); one is accepted while open tickets + rank <= ``max_open``.
+    Requests are unique by ``ticket_id``.
     """
     cats = (categories.filter(F.col("enabled") == F.lit(True))
             .groupBy(F.col("name").alias("type"))
@@ -65,16 +66,20 @@ def screen_requests(requests: DataFrame, categories: DataFrame, bans: DataFrame,
              .when(~F.col("_mapped"), F.lit("unmapped_category"))
              .when(F.col("_banned").isNotNull(), F.lit("banned")))
     staged = staged.withColumn("_early", early)
-    rank = F.row_number().over(Window.partitionBy("user_id", F.col("_early").isNull())
-                               .orderBy("ts", "ticket_id"))
-    staged = staged.withColumn("_rank", rank)
+    # Only a user's first ``max_open`` passing requests can be accepted, so the
+    # ranking is a per-user top-k that Spark limits before the shuffle.
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("ts", "ticket_id"))
+    top = (staged.filter(F.col("_early").isNull()).withColumn("_rank", rank)
+           .filter(F.col("_rank") <= max_open)
+           .filter(F.coalesce("_open", F.lit(0)) + F.col("_rank") <= max_open)
+           .select("ticket_id", F.lit(True).alias("_accepted")))
     verdict = F.coalesce(
         F.col("_early"),
-        F.when(F.coalesce("_open", F.lit(0)) + F.col("_rank") <= max_open, F.lit("accepted"))
-        .otherwise(F.lit("over_quota")))
-    return staged.withColumn("verdict", verdict).withColumn(
-        "ban_reason", F.when(F.col("verdict") == "banned", F.col("_ban_reason"))) \
-        .drop("_early", "_rank", "_open", "_banned", "_ban_reason", "_mapped")
+        F.when(F.col("_accepted"), F.lit("accepted")).otherwise(F.lit("over_quota")))
+    return (staged.join(top, "ticket_id", "left")
+            .withColumn("verdict", verdict)
+            .withColumn("ban_reason", F.when(F.col("verdict") == "banned", F.col("_ban_reason")))
+            .drop("_early", "_accepted", "_open", "_banned", "_ban_reason", "_mapped"))
 
 
 def number_tickets(new_tickets: DataFrame, tickets: DataFrame) -> DataFrame:

@@ -68,6 +68,34 @@ def last_message(tickets: DataFrame, messages: DataFrame, as_of: datetime) -> Da
         last.withColumnRenamed("ticket_id", "id"), "id", "left")
 
 
+def first_staff_replies(tickets: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per ticket, the first staff message sent at or after the ticket opened, by
+    (sent_at, id), and the whole minutes from opening to it: the value a ticket's
+    recorded ``first_response_at`` is meant to hold, derived from the message log.
+
+    The opening time travels to the messages with a join on ``ticket_id``; the
+    earliest reply is then a min over the packed (sent_at, id) key, a hash
+    aggregate with partial aggregation.
+    """
+    opened = tickets.select(F.col("id").alias("ticket_id"), F.col("opened_at").alias("_opened"))
+    staff = (messages.filter((F.col("is_staff") == F.lit(True)) & F.col("sent_at").isNotNull()
+                             & F.col("id").isNotNull())
+             .join(opened, "ticket_id")
+             .filter(F.col("sent_at") >= F.col("_opened")))
+    first = staff.groupBy("ticket_id").agg(
+        F.min(_packed_position("sent_at", "id", "is_staff")).alias("_p"))
+    first = first.select("ticket_id", *_unpacked("_p")).select(
+        "ticket_id", F.col("last_msg_id").alias("first_reply_id"),
+        F.col("last_msg_at").alias("first_staff_reply_at"))
+    return (tickets.select(F.col("id").alias("ticket_id"), "opened_at",
+                           F.col("first_response_at").alias("recorded_first_response_at"))
+            .join(first, "ticket_id", "left")
+            .select("ticket_id", "opened_at", "first_reply_id", "first_staff_reply_at",
+                    F.timestamp_diff("MINUTE", F.col("opened_at"), F.col("first_staff_reply_at"))
+                    .alias("response_minutes"),
+                    "recorded_first_response_at"))
+
+
 def _message_struct():
     return F.struct("sent_at", "id", "author_id", "author_tag", "is_staff",
                     "content", "attachments")
@@ -186,6 +214,19 @@ SELECT ticket_id, id AS message_id, CAST(pos AS INTEGER) AS position, sent_at
 FROM n WHERE pos <= least(cnt, 80) AND pos >= greatest(1, least(cnt, 80) - 19)
 """
 
+FIRST_STAFF_REPLIES_SQL = """
+WITH r AS (
+  SELECT m.ticket_id, m.id, m.sent_at,
+         row_number() OVER (PARTITION BY m.ticket_id ORDER BY m.sent_at, m.id) AS rn
+  FROM ticket_messages m JOIN tickets t ON t.id = m.ticket_id
+  WHERE m.is_staff AND m.sent_at >= t.opened_at)
+SELECT t.id AS ticket_id, t.opened_at, r.id AS first_reply_id, r.sent_at AS first_staff_reply_at,
+       CAST(trunc((epoch_us(r.sent_at) - epoch_us(t.opened_at)) / 60000000.0) AS BIGINT)
+         AS response_minutes,
+       t.first_response_at AS recorded_first_response_at
+FROM tickets t LEFT JOIN r ON r.ticket_id = t.id AND r.rn = 1
+"""
+
 PAGE_MESSAGES_SQL = """
 WITH n AS (
   SELECT ticket_id, id, sent_at,

@@ -57,6 +57,10 @@ def last_message(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_A
     return conv.last_message(_tickets(spark, data_dir), _messages(spark, data_dir), as_of)
 
 
+def first_staff_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conv.first_staff_replies(_tickets(spark, data_dir), _messages(spark, data_dir))
+
+
 def ticket_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return conv.ticket_detail(_tickets(spark, data_dir), _messages(spark, data_dir),
                               read_table(spark, data_dir, "ticket_logs"))
