@@ -11,7 +11,9 @@ time, not the processing time.
 
 The watermark only moves with incoming events, so a replay of a finished log ends
 with a clock tick: rows of a ``clock`` stream (one ``ts`` column) advance event
-time without being messages.
+time without being messages.  Messages that arrive more than ``delay`` behind the
+newest event already seen are dropped as late, as for any watermarked stream; set
+``delay`` to the log's lateness bound.  Within one micro-batch any order is fine.
 """
 
 from __future__ import annotations
