@@ -36,9 +36,13 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/{BATCH_COLUMN}={batch_id}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int,
+                partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows to its own folder; a replay overwrites it."""
-    df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(batch_folder(path, batch_id))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -57,9 +61,12 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int,
     return spark.read.schema(full).parquet(path).filter(F.col(BATCH_COLUMN) < batch_id)
 
 
-def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Every row of a batch-folder log, with ``batch_id``."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+def read_log(spark: SparkSession, path: str, schema: T.StructType,
+             partitions: list[T.StructField] | None = None) -> DataFrame:
+    """Every row of a batch-folder log, with ``batch_id`` (and any further
+    partition columns the log was written with)."""
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())]
+                        + list(partitions or []))
     if not path_exists(spark, path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(path)

@@ -10,6 +10,8 @@ table is the latest row per key.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,7 @@ from ..operators import actions as act
 from ..operators import throttling as th
 from ..sources import schemas
 from ..sources.tables import read_table
-from .sinks import earlier_batches, latest_per_key, read_log, read_stream, write_batch
+from .sinks import latest_per_key, read_log, read_stream, write_batch
 
 MESSAGE_COLUMNS = ["seq", "ticket_id", "author_id", "author_tag", "is_staff", "discord_msg_id",
                    "content", "attachments", "sent_at"]
@@ -85,37 +87,53 @@ def current_tickets(spark: SparkSession, tickets: DataFrame, out_dir: str) -> Da
 
 # ---- verdicts by event time ------------------------------------------------------
 
+_DAY = T.StructField("day", T.DateType())
+
+
 def _refold(spark: SparkSession, new: DataFrame, batch_id: int, out_dir: str,
             event_schema: T.StructType, key: str, order: str, fold, init_cols: dict,
-            verdict_schema: T.StructType) -> None:
+            verdict_schema: T.StructType, span_ms: int) -> None:
     """Append ``new`` events to the history and refold the touched keys' tails.
 
-    ``fold(events, resume=True)`` folds events that carry the key's starting state
-    in ``init_cols`` (column name -> verdict column holding that state).
+    ``fold(events)`` folds events that carry the key's starting state in
+    ``init_cols`` (column name -> verdict column holding that state).  History and
+    verdicts are partitioned by day, and each batch reads only the days from
+    ``span_ms`` before its earliest event: repeats share their original's time, a
+    key's tail starts at its earliest new event, and a state older than one span
+    resets anyway.
     """
     hist_path, verdict_path = f"{out_dir}/history", f"{out_dir}/verdict_log"
-    seen = earlier_batches(spark, hist_path, batch_id, event_schema).select(order)
-    fresh = new.dropDuplicates([order]).join(seen, order, "left_anti")
-    write_batch(fresh.select(*event_schema.fieldNames()), hist_path, batch_id)
-    fresh = spark.read.schema(event_schema).parquet(f"{hist_path}/batch_id={batch_id}")
-    history = read_log(spark, hist_path, event_schema).drop("batch_id")
+    new = new.dropDuplicates([order]).cache()
+    earliest = new.agg(F.min("ts")).first()[0]
+    if earliest is None:
+        new.unpersist()
+        return
+    low_day = F.lit((earliest - timedelta(milliseconds=span_ms)).date())
+    history = read_log(spark, hist_path, event_schema, [_DAY]).filter(F.col("day") >= low_day)
+    seen = history.filter(F.col("batch_id") < batch_id).select(order)
+    fresh = new.join(seen, order, "left_anti").withColumn("day", F.to_date("ts"))
+    write_batch(fresh.select(*event_schema.fieldNames(), "day"), hist_path, batch_id, ["day"])
+    new.unpersist()
+    history = read_log(spark, hist_path, event_schema, [_DAY]).filter(
+        (F.col("day") >= low_day) & (F.col("batch_id") <= batch_id))
+    fresh = history.filter(F.col("batch_id") == batch_id)
     t_us = F.unix_micros(F.col("ts").cast("timestamp"))
-    starts = fresh.groupBy(key).agg(F.min(F.struct(t_us.alias("t"), F.col(order).alias("o")))
-                                    .alias("_start"))
-    previous = latest_per_key(earlier_batches(spark, verdict_path, batch_id, verdict_schema),
-                              [order]).drop("batch_id")
+    position = F.struct(t_us.alias("t"), F.col(order).alias("o"))
+    starts = fresh.groupBy(key).agg(F.min(position).alias("_start"))
+    verdicts = read_log(spark, verdict_path, verdict_schema, [_DAY]).filter(
+        (F.col("day") >= low_day) & (F.col("batch_id") < batch_id))
+    previous = latest_per_key(verdicts, [order]).drop("batch_id", "day")
     prior = (previous.join(starts, key)
-             .filter(F.struct(F.unix_micros(F.col("ts").cast("timestamp")).alias("t"),
-                              F.col(order).alias("o")) < F.col("_start"))
+             .filter(position < F.col("_start"))
              .groupBy(key).agg(F.max_by(F.struct(*[F.col(v).alias(c) for c, v in init_cols.items()]),
-                                        F.struct(F.unix_micros(F.col("ts").cast("timestamp")),
-                                                 F.col(order))).alias("_init")))
-    tail = (history.join(starts, key)
-            .filter(F.struct(t_us.alias("t"), F.col(order).alias("o")) >= F.col("_start"))
+                                        position).alias("_init")))
+    tail = (history.drop("batch_id", "day").join(starts, key)
+            .filter(position >= F.col("_start"))
             .drop("_start")
             .join(prior, key, "left")
             .select("*", *[F.col(f"_init.{c}").alias(c) for c in init_cols]).drop("_init"))
-    write_batch(fold(tail).select(*verdict_schema.fieldNames()), verdict_path, batch_id)
+    out = fold(tail).select(*verdict_schema.fieldNames()).withColumn("day", F.to_date("ts"))
+    write_batch(out, verdict_path, batch_id, ["day"])
 
 
 RATE_EVENT_SCHEMA = T.StructType([
@@ -144,7 +162,8 @@ def rate_limit_stream(spark: SparkSession, source_dir: str, out_dir: str,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         _refold(spark, batch, batch_id, out_dir, RATE_EVENT_SCHEMA, "limit_key", "id", fold,
-                {"_init_reset_us": "_reset_us", "_init_count": "count"}, RATE_VERDICT_SCHEMA)
+                {"_init_reset_us": "_reset_us", "_init_count": "count"}, RATE_VERDICT_SCHEMA,
+                window_ms)
 
     return _start(limited, f"{out_dir}/_checkpoints/rate_limit", on_batch, available_now)
 
@@ -170,7 +189,7 @@ def cooldown_stream(spark: SparkSession, source_dir: str, out_dir: str,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         _refold(spark, batch, batch_id, out_dir, COOLDOWN_EVENT_SCHEMA, "user_id", "ticket_id",
-                fold, {"_init_last_us": "_last_us"}, COOLDOWN_VERDICT_SCHEMA)
+                fold, {"_init_last_us": "_last_us"}, COOLDOWN_VERDICT_SCHEMA, cooldown_ms)
 
     return _start(requests, f"{out_dir}/_checkpoints/cooldown", on_batch, available_now)
 
@@ -178,5 +197,5 @@ def cooldown_stream(spark: SparkSession, source_dir: str, out_dir: str,
 def current_verdicts(spark: SparkSession, out_dir: str, key: str,
                      schema: T.StructType) -> DataFrame:
     """Latest verdict per key from a verdict stream's upsert log."""
-    return latest_per_key(read_log(spark, f"{out_dir}/verdict_log", schema), [key]) \
-        .drop("batch_id")
+    return latest_per_key(read_log(spark, f"{out_dir}/verdict_log", schema, [_DAY]), [key]) \
+        .drop("batch_id", "day")
