@@ -84,6 +84,38 @@ def daily_opened(tickets: DataFrame, as_of: datetime, days: int = 14) -> DataFra
             .agg(F.count(F.lit(1)).alias("opened")))
 
 
+def backlog_by_day(tickets: DataFrame, as_of: datetime) -> DataFrame:
+    """Per calendar day from the first opening to ``as_of``'s date: tickets
+    ``opened`` and ``closed`` that day, and the ``backlog`` left open at its end
+    by the recorded times (opened by then, not closed by then).
+
+    Per-day counts are two partial aggregates; the calendar (one row per day) is
+    generated from the data's first day, and running sums over it give the
+    backlog, so no step touches more than one row per ticket.
+    """
+    end_day = F.to_date(F.lit(as_of))
+    opened = tickets.filter(F.col("opened_at").isNotNull()) \
+        .groupBy(F.to_date("opened_at").alias("date")).agg(F.count(F.lit(1)).alias("opened"))
+    closed = tickets.filter(F.col("closed_at").isNotNull()) \
+        .groupBy(F.to_date("closed_at").alias("date")).agg(F.count(F.lit(1)).alias("closed"))
+    # A ticket leaves the backlog on the later of its opening and closing days.
+    left = tickets.filter(F.col("opened_at").isNotNull() & F.col("closed_at").isNotNull()) \
+        .groupBy(F.to_date(F.greatest("opened_at", "closed_at")).alias("date")) \
+        .agg(F.count(F.lit(1)).alias("_left"))
+    calendar = tickets.agg(F.min(F.to_date("opened_at")).alias("_first")) \
+        .filter(F.col("_first").isNotNull()) \
+        .select(F.explode(F.sequence(F.col("_first"), end_day)).alias("date"))
+    days = (calendar.join(opened, "date", "left").join(closed, "date", "left")
+            .join(left, "date", "left").fillna(0, ["opened", "closed", "_left"]))
+    # The calendar has one row per day, so one ordered window over it is small.
+    running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select(
+        "date", F.col("opened").cast("long").alias("opened"),
+        F.col("closed").cast("long").alias("closed"),
+        (F.sum("opened").over(running) - F.sum("_left").over(running)).cast("long")
+        .alias("backlog"))
+
+
 def staff_performance(tickets: DataFrame) -> DataFrame:
     """Per staff id: tickets claimed, of those CLOSED, average rating (0 counts,
     2 decimals) and the latest close time of any of their tickets."""
@@ -202,6 +234,20 @@ SELECT user_id, list(id ORDER BY opened_at DESC NULLS LAST, id ASC) AS ticket_id
 FROM tickets WHERE user_id IS NOT NULL GROUP BY user_id
 """
 
+BACKLOG_BY_DAY_SQL = """
+WITH cal AS (
+  SELECT CAST(d AS DATE) AS date
+  FROM generate_series((SELECT min(CAST(opened_at AS DATE)) FROM tickets),
+                       DATE '2025-07-06', INTERVAL 1 DAY) AS g(d))
+SELECT cal.date,
+       (SELECT count(*) FROM tickets WHERE CAST(opened_at AS DATE) = cal.date) AS opened,
+       (SELECT count(*) FROM tickets WHERE CAST(closed_at AS DATE) = cal.date) AS closed,
+       (SELECT count(*) FROM tickets
+        WHERE CAST(opened_at AS DATE) <= cal.date
+          AND (closed_at IS NULL OR CAST(closed_at AS DATE) > cal.date)) AS backlog
+FROM cal
+"""
+
 OPEN_TICKET_COUNTS_SQL = """
 SELECT created_by_id, count(*) AS open_count, count(*) >= 5 AS at_quota
 FROM tickets WHERE status IN ('open', 'Öppen') AND created_by_id IS NOT NULL

@@ -41,6 +41,11 @@ def daily_opened(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_A
     return stats.daily_opened(_tickets(spark, data_dir), as_of, days)
 
 
+def backlog_by_day(spark: SparkSession, data_dir: str,
+                   as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return stats.backlog_by_day(_tickets(spark, data_dir), as_of)
+
+
 def staff_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.staff_performance(_tickets(spark, data_dir))
 

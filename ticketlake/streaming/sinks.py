@@ -52,15 +52,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
-def earlier_batches(spark: SparkSession, path: str, batch_id: int,
-                    schema: T.StructType) -> DataFrame:
-    """Rows written to ``path`` by batches before ``batch_id``, with ``batch_id``."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path).filter(F.col(BATCH_COLUMN) < batch_id)
-
-
 def read_log(spark: SparkSession, path: str, schema: T.StructType,
              partitions: list[T.StructField] | None = None) -> DataFrame:
     """Every row of a batch-folder log, with ``batch_id`` (and any further
