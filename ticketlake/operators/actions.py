@@ -17,6 +17,7 @@ from ..functions.columns import (
     null_if_empty, trim_white, truncate_to_second,
 )
 from ..sources.schemas import TICKETS
+from ..sources.tables import drop_copies
 
 UPDATE_FIELDS = ("status", "priority", "claimed_by", "claimed_by_tag")
 WRITABLE = {
@@ -29,7 +30,7 @@ WRITABLE = {
 
 def unique_actions(actions: DataFrame) -> DataFrame:
     """Redelivered actions are exact copies sharing ``seq``; keep one of each."""
-    return actions.dropDuplicates(["seq"])
+    return drop_copies(actions)
 
 
 def _filled(c: str) -> Column:

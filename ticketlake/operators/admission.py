@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import STATUS_OPEN, first_filled, is_open, null_if_empty, truncate_to_second
 from ..sources.schemas import TICKETS
+from ..sources.tables import drop_copies
 
 DEFAULT_BAN_REASON = "Ingen anledning"
 
@@ -23,7 +24,7 @@ def current_bans(actions: DataFrame) -> DataFrame:
     ban is rejected, the first ban after the last unban is the one that counts.
     Two partial aggregates and one join on the user id.
     """
-    events = (actions.dropDuplicates(["seq"])
+    events = (drop_copies(actions)
               .filter(F.col("kind").isin("ban", "unban") & F.col("target_user_id").isNotNull())
               .select(F.col("target_user_id").alias("user_id"), "kind", "seq", "ts", "text",
                       "actor_id"))

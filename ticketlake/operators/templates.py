@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import WHITE_SPACE_CLASS, first_filled, null_if_empty, trim_white
 from ..functions.text import contains_folded, fold_case_accents
 from ..sources.schemas import REPLY_TEMPLATES
+from ..sources.tables import drop_copies
 
 TEMPLATE_COLUMNS = [f.name for f in REPLY_TEMPLATES.fields]
 
@@ -149,7 +150,7 @@ def merge_template_changes(templates: DataFrame, changes: DataFrame) -> DataFram
     overwrite only the fields they supply, the last write per field winning.  All
     of it is windows over ``id`` and per-id aggregates, no per-row Python.
     """
-    ch = _clean_changes(changes.dropDuplicates(["seq"]))
+    ch = _clean_changes(drop_copies(changes))
     ch = ch.withColumn("c_sort_order", F.coalesce(F.expr("try_cast(_sd as int)"), F.lit(0))) \
         .drop("_sd")
     initial = templates.select("id", F.lit(True).alias("_initial"))

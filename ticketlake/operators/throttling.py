@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import col
+from ..sources.tables import drop_copies
 
 # Limited panel routes and their requests per window.  <id> is one path segment.
 RATE_LIMITED_ROUTES = (
@@ -213,7 +214,7 @@ def rate_limit_verdicts(requests: DataFrame, window_ms: int = RATE_WINDOW_MS) ->
     """Verdict per request to a rate-limited panel route, keyed by client address
     and route: ``count`` within the key's current window, ``allowed``,
     ``remaining`` (at least 0) and ``reset_at``."""
-    reqs = limited_requests(requests.dropDuplicates(["id"]))
+    reqs = limited_requests(drop_copies(requests))
     return verdict_columns(fixed_window_counts(reqs, F.col("limit_key"), window_ms, "id"))
 
 
@@ -233,14 +234,14 @@ def login_limit_report(verdicts: DataFrame) -> DataFrame:
 def cooldown_verdicts(requests: DataFrame, cooldown_ms: int = 15_000) -> DataFrame:
     """Ticket-creation debounce: one verdict per request (double submits once),
     per user, under the cooldown."""
-    reqs = requests.dropDuplicates(["ticket_id"])
+    reqs = drop_copies(requests)
     flagged = cooldown_flags(reqs, F.col("user_id"), cooldown_ms, "ticket_id")
     return flagged.select("ticket_id", "user_id", "ts", "accepted", "wait_seconds", "_last_us")
 
 
 def close_cooldown_verdicts(actions: DataFrame, cooldown_ms: int = 5_000) -> DataFrame:
     """Chat close-command debounce per staff member (NULL actor is its own key)."""
-    closes = actions.dropDuplicates(["seq"]).filter(
+    closes = drop_copies(actions).filter(
         (F.col("kind") == "close") & (F.col("source") == "bot"))
     flagged = cooldown_flags(closes, F.col("actor_id"), cooldown_ms, "seq")
     return flagged.select("seq", "actor_id", "ts", "accepted", "wait_seconds")

@@ -9,11 +9,11 @@ from ..operators import admission as adm
 from ..operators import throttling as th
 from ..session import new_run_dir
 from ..sources.storage import step
-from ..sources.tables import read_table
+from ..sources.tables import drop_copies, read_table
 
 
 def _inputs(spark: SparkSession, data_dir: str):
-    requests = read_table(spark, data_dir, "ticket_requests").dropDuplicates(["ticket_id"])
+    requests = drop_copies(read_table(spark, data_dir, "ticket_requests"))
     return (requests, read_table(spark, data_dir, "ticket_categories"),
             adm.current_bans(read_table(spark, data_dir, "ticket_actions")),
             read_table(spark, data_dir, "tickets"))
@@ -59,7 +59,7 @@ def admit(requests: DataFrame, categories: DataFrame, bans: DataFrame, tickets:
     the verdicts.
     """
     spark = tickets.sparkSession
-    requests = requests.dropDuplicates(["ticket_id"])
+    requests = drop_copies(requests)
     cooled = step(spark, f"{out_dir}/cooldown", lambda: th.cooldown_verdicts(requests, cooldown_ms)
                   .select("ticket_id", "accepted"))
     staged = requests.join(cooled, "ticket_id")

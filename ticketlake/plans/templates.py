@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import templates as tp
 from ..session import new_run_dir
-from ..sources.tables import read_table, write_table
+from ..sources.tables import drop_copies, read_table, write_table
 
 
 def _templates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +35,8 @@ def conform_template_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    lookups = (read_table(spark, data_dir, "ticket_actions")
-               .filter(F.col("kind") == "template").dropDuplicates(["seq"])
+    lookups = (drop_copies(read_table(spark, data_dir, "ticket_actions")
+                           .filter(F.col("kind") == "template"))
                .select("seq", F.col("text").alias("key")))
     return tp.resolve_templates(lookups, _templates(spark, data_dir))
 

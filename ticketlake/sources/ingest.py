@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import first_filled, trim_white
+from .tables import drop_copies
 
 # Ticket channels carry 'ID: <ticket uuid>' in their topic.
 TOPIC_TICKET_PATTERN = "ID: ([a-f0-9-]{36})"
@@ -81,7 +82,7 @@ def audit_rows(requests: DataFrame) -> DataFrame:
 
 def ingest_audit_events(requests: DataFrame) -> DataFrame:
     """Audit rows, one per request id (repeated deliveries are exact copies)."""
-    return audit_rows(requests).dropDuplicates(["request_id"])
+    return drop_copies(audit_rows(requests))
 
 
 # Reference SQL (DuckDB), used to test ``ingest_audit_events``.

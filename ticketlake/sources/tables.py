@@ -146,9 +146,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def dedupe_copies(df: DataFrame, key: str) -> DataFrame:
-    """Drop redelivered copies: rows equal in ``key`` are exact repeats, keep one."""
-    return df.dropDuplicates([key])
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Drop redelivered copies of events.
+
+    The event logs promise that rows sharing their key are exact copies, so a
+    whole-row ``distinct`` removes them: a hash aggregate on the row with
+    map-side partial aggregation, where de-duplicating on the key alone would
+    plan a sort-based aggregate over every text column.
+    """
+    return df.distinct()
 
 
 def first_per_key(df: DataFrame, key: str, order: list) -> DataFrame:
