@@ -39,6 +39,9 @@ def batch_folder(path: str, batch_id: int) -> str:
 def write_batch(df: DataFrame, path: str, batch_id: int,
                 partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows to its own folder; a replay overwrites it."""
+    if partition_by:
+        # One writer per partition value keeps a batch to one file per value.
+        df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
