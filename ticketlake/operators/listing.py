@@ -78,7 +78,7 @@ def page_tickets(tickets: DataFrame, sort: str = "opened_at", order: str = "DESC
 
 def waiting_tickets(tickets: DataFrame, messages: DataFrame, as_of: datetime) -> DataFrame:
     """OPEN tickets with a channel whose newest message (as of ``as_of``) is absent
-    or not from staff, with ``last_msg_at`` and the reference time the customer has
+    or not from staff, with ``last_msg_at`` and the time the customer has
     waited since (last message, else opening)."""
     last = latest_messages(messages, as_of).withColumnRenamed("ticket_id", "id")
     open_tickets = tickets.filter(is_open() & F.col("channel_id").isNotNull())
