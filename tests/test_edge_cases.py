@@ -164,3 +164,20 @@ def test_model_priority_answers(spark):
     out = {r.ticket_id: (r.parsed, r.new_priority, r.changed)
            for r in actions.apply_priority_responses(acts, t).collect()}
     assert out == {"a": ("urgent", "urgent", True), "b": ("normal", "low", False)}
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    from helpers import rows_of
+    from ticketlake.plans import reporting, state, throttling
+
+    jobs = [reporting.stale_tickets, reporting.overview, reporting.last_message,
+            reporting.daily_opened, state.closure_notices, throttling.rate_limit_verdicts,
+            state.settle_close_requests]
+    before = [rows_of(j(spark, small_dir)) for j in jobs]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = [rows_of(j(spark, small_dir)) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after

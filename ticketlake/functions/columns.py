@@ -128,8 +128,39 @@ def html_escape(c: str | Column, apostrophe: bool = True) -> Column:
     return out
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal for a naive ``datetime`` (wall-clock UTC),
+    independent of the session and Python time zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+_DAY_US = 86_400_000_000
+
+
+def epoch_micros(c: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zone-less timestamp."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), col(c))
+
+
+def ntz_from_epoch_micros(us: str | Column) -> Column:
+    """Inverse of :func:`epoch_micros`, built from calendar fields so no time zone
+    is involved."""
+    us = col(us)
+    days = F.floor(us / F.lit(_DAY_US))
+    rest = us - days * F.lit(_DAY_US)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+    hours = F.floor(rest / F.lit(3_600_000_000))
+    minutes = F.floor(F.pmod(rest, F.lit(3_600_000_000)) / F.lit(60_000_000))
+    seconds = (F.pmod(rest, F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                hours.cast("int"), minutes.cast("int"), seconds)
+
+
 def truncate_to_second(c: str | Column) -> Column:
-    return F.date_trunc("second", col(c)).cast("timestamp_ntz")
+    """Drop fractions of a second from a zone-less timestamp."""
+    us = epoch_micros(c)
+    return ntz_from_epoch_micros(us - F.pmod(us, F.lit(1_000_000)))
 
 
 def whole_minutes(start: str | Column, end: str | Column) -> Column:

@@ -14,6 +14,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import epoch_micros, ntz_from_epoch_micros, ntz_literal
+
 
 _SHIFT = "CAST(100000000000000000000 AS DECIMAL(38,0))"   # 10^20
 _ID_OFFSET = "CAST(9223372036854775808 AS DECIMAL(38,0))"  # 2^63
@@ -27,7 +29,7 @@ def _packed_position(sent_at: str, msg_id: str, is_staff: str):
     order is exactly (sent_at, id).  A max over it is a hash aggregate with
     map-side partial aggregation (a max over a struct would sort instead).
     """
-    us = F.unix_micros(F.col(sent_at).cast("timestamp")).cast("decimal(38,0)")
+    us = epoch_micros(sent_at).cast("decimal(38,0)")
     code = F.when(F.col(is_staff).isNull(), 0).when(F.col(is_staff), 2).otherwise(1)
     return (us * F.expr(_SHIFT)
             + (F.col(msg_id).cast("decimal(38,0)") + F.expr(_ID_OFFSET)) * 3 + code)
@@ -40,7 +42,7 @@ def _unpacked(packed: str) -> list:
     msg_id = ((rest - code) / 3 - F.expr(_ID_OFFSET)).cast("long")
     staff = F.when(code == 2, F.lit(True)).when(code == 1, F.lit(False))
     return [msg_id.alias("last_msg_id"),
-            F.timestamp_micros(micros).cast("timestamp_ntz").alias("last_msg_at"),
+            ntz_from_epoch_micros(micros).alias("last_msg_at"),
             staff.alias("last_msg_is_staff")]
 
 
@@ -54,7 +56,7 @@ def latest_messages(messages: DataFrame, as_of: datetime | None = None) -> DataF
     """
     m = messages
     if as_of is not None:
-        m = m.filter(F.col("sent_at") <= F.lit(as_of))
+        m = m.filter(F.col("sent_at") <= ntz_literal(as_of))
     newest = m.filter(F.col("sent_at").isNotNull() & F.col("id").isNotNull()) \
         .groupBy("ticket_id").agg(F.max(_packed_position("sent_at", "id", "is_staff")).alias("_p"))
     return newest.select("ticket_id", *_unpacked("_p"))
@@ -121,7 +123,7 @@ def ticket_detail(tickets: DataFrame, messages: DataFrame, logs: DataFrame) -> D
     # (time is NULL, negated epoch micros, id).
     log_key = F.struct(
         F.col("performed_at").isNull().alias("n"),
-        (-F.unix_micros(F.col("performed_at").cast("timestamp"))).alias("k"),
+        (-epoch_micros("performed_at")).alias("k"),
         "id", "performed_at", "staff_id", "staff_tag", "action", "details")
     history = logs.groupBy("ticket_id").agg(F.sort_array(F.collect_list(log_key)).alias("_l"))
     history = history.select(

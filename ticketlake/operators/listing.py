@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import (
-    STATUS_ALIASES, display_number, first_filled, is_open, wait_label, whole_minutes,
+    STATUS_ALIASES, display_number, first_filled, is_open, ntz_literal, wait_label, whole_minutes,
 )
 from ..functions.text import contains_folded
 from .conversations import latest_messages
@@ -38,10 +38,10 @@ def filter_tickets(tickets: DataFrame, status: str | None = None, category: str
         cond = cond & (F.col("user_id") == user_id)
     if date_from:
         start = datetime(date_from.year, date_from.month, date_from.day)
-        cond = cond & (F.col("opened_at") >= F.lit(start))
+        cond = cond & (F.col("opened_at") >= ntz_literal(start))
     if date_to:
         end = datetime(date_to.year, date_to.month, date_to.day) + timedelta(days=1)
-        cond = cond & (F.col("opened_at") < F.lit(end))
+        cond = cond & (F.col("opened_at") < ntz_literal(end))
     if search:
         cond = cond & (contains_folded("user_tag", search) | contains_folded("subject", search)
                        | contains_folded(F.col("ticket_number").cast("string"), search))
@@ -102,7 +102,7 @@ def stale_tickets(tickets: DataFrame, messages: DataFrame, as_of: datetime,
     """
     k = _clamp_stale_limit(limit)
     waiting = waiting_tickets(tickets, messages, as_of).withColumn(
-        "waiting_minutes", whole_minutes("waiting_since", F.lit(as_of)).cast("long"))
+        "waiting_minutes", whole_minutes("waiting_since", ntz_literal(as_of)).cast("long"))
     waiting = waiting.filter(F.col("waiting_minutes") >= threshold)
     if not enabled:
         waiting = waiting.filter(F.lit(False))
@@ -119,8 +119,8 @@ def reminders_due(tickets: DataFrame, messages: DataFrame, channels: DataFrame,
     """One reminder polling tick: waiting tickets whose channel still exists, that
     have waited at least ``threshold`` minutes and were last reminded at least
     ``cooldown`` minutes ago (or never)."""
-    as_of_col = F.lit(as_of)
-    epoch = F.lit(datetime(1970, 1, 1))
+    as_of_col = ntz_literal(as_of)
+    epoch = ntz_literal(datetime(1970, 1, 1))
     waiting = waiting_tickets(tickets, messages, as_of)
     live = channels.select("channel_id").filter(F.col("channel_id").isNotNull())
     ref = F.coalesce("waiting_since", epoch)

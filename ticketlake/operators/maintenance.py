@@ -11,7 +11,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import STATUS_ARCHIVED, STATUS_CLOSED, first_filled, is_archived, is_closed
+from ..functions.columns import (
+    STATUS_ARCHIVED, STATUS_CLOSED, first_filled, is_archived, is_closed, ntz_literal,
+)
 
 
 def settle_close_requests(tickets: DataFrame, channels: DataFrame, as_of: datetime) -> DataFrame:
@@ -33,7 +35,7 @@ def settle_close_requests(tickets: DataFrame, channels: DataFrame, as_of: dateti
             "pending_close", "status", "closed_at", "closed_by", "closed_by_id")],
         F.when(settle, F.lit(False)).otherwise(F.col("pending_close")).alias("pending_close"),
         F.when(settle, F.lit(STATUS_CLOSED)).otherwise(F.col("status")).alias("status"),
-        F.when(settle, F.lit(as_of).cast("timestamp_ntz")).otherwise(F.col("closed_at"))
+        F.when(settle, ntz_literal(as_of)).otherwise(F.col("closed_at"))
         .alias("closed_at"),
         F.when(settle & exists, first_filled("close_requested_by", F.lit("Admin Panel")))
         .otherwise(F.col("closed_by")).alias("closed_by"),
@@ -49,7 +51,7 @@ def archive_closed(tickets: DataFrame, as_of: datetime, days: int = 7) -> DataFr
         flag = F.lit(False)
     else:
         cutoff = as_of - timedelta(days=days)
-        flag = F.coalesce(is_closed() & (F.col("closed_at") < F.lit(cutoff)), F.lit(False))
+        flag = F.coalesce(is_closed() & (F.col("closed_at") < ntz_literal(cutoff)), F.lit(False))
     return tickets.withColumn("archived", flag).withColumn(
         "status", F.when(F.col("archived"), F.lit(STATUS_ARCHIVED)).otherwise(F.col("status")))
 
@@ -57,7 +59,7 @@ def archive_closed(tickets: DataFrame, as_of: datetime, days: int = 7) -> DataFr
 def purge_ids(tickets: DataFrame, as_of: datetime, days: int = 90) -> DataFrame:
     """Ids of ARCHIVED tickets closed strictly before ``as_of - days``."""
     cutoff = as_of - timedelta(days=days)
-    return tickets.filter(is_archived() & (F.col("closed_at") < F.lit(cutoff))) \
+    return tickets.filter(is_archived() & (F.col("closed_at") < ntz_literal(cutoff))) \
         .select(F.col("id").alias("ticket_id")).distinct()
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import duration_label, first_filled, is_closed, null_if_empty
+from ..functions.columns import (
+    duration_label, epoch_micros, first_filled, is_closed, null_if_empty,
+)
 from .conversations import message_counts
 
 
@@ -15,8 +17,7 @@ def closure_notices(tickets: DataFrame, messages: DataFrame) -> DataFrame:
     open duration ('<m>m <s>s', never hours)."""
     closed = tickets.filter(is_closed() & F.col("closed_at").isNotNull())
     counts = message_counts(messages).withColumnRenamed("ticket_id", "id")
-    micros = F.unix_micros(F.col("closed_at").cast("timestamp")) - \
-        F.unix_micros(F.col("opened_at").cast("timestamp"))
+    micros = epoch_micros("closed_at") - epoch_micros("opened_at")
     seconds = F.floor(micros / F.lit(1_000_000.0) + F.lit(0.5)).cast("long")
     duration = F.when(F.col("opened_at").isNull(), F.lit("—")).otherwise(duration_label(seconds))
     recipients = F.filter(F.array(

@@ -12,7 +12,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_closed, is_open, rounded_mean, whole_hours, whole_minutes
+from ..functions.columns import (
+    epoch_micros, is_closed, is_open, ntz_literal, rounded_mean, whole_hours, whole_minutes,
+)
 
 
 def overview(tickets: DataFrame, as_of: datetime) -> DataFrame:
@@ -22,7 +24,7 @@ def overview(tickets: DataFrame, as_of: datetime) -> DataFrame:
     means rounded half away from zero (close hours 1 decimal, rating 2, first
     response minutes 0).  Counts are 0 and averages NULL when nothing qualifies.
     """
-    day = F.to_date(F.lit(as_of))
+    day = F.to_date(ntz_literal(as_of))
     close_h = whole_hours("opened_at", "closed_at")
     first_m = whole_minutes("opened_at", "first_response_at")
     agg = tickets.agg(
@@ -79,7 +81,7 @@ def daily_opened(tickets: DataFrame, as_of: datetime, days: int = 14) -> DataFra
     (capped at 90 days); days without tickets are absent."""
     days = min(int(days), 90)
     start = datetime(as_of.year, as_of.month, as_of.day) - timedelta(days=days)
-    return (tickets.filter(F.col("opened_at") >= F.lit(start))
+    return (tickets.filter(F.col("opened_at") >= ntz_literal(start))
             .groupBy(F.to_date("opened_at").alias("date"))
             .agg(F.count(F.lit(1)).alias("opened")))
 
@@ -93,7 +95,7 @@ def backlog_by_day(tickets: DataFrame, as_of: datetime) -> DataFrame:
     generated from the data's first day, and running sums over it give the
     backlog, so no step touches more than one row per ticket.
     """
-    end_day = F.to_date(F.lit(as_of))
+    end_day = F.to_date(ntz_literal(as_of))
     opened = tickets.filter(F.col("opened_at").isNotNull()) \
         .groupBy(F.to_date("opened_at").alias("date")).agg(F.count(F.lit(1)).alias("opened"))
     closed = tickets.filter(F.col("closed_at").isNotNull()) \
@@ -140,7 +142,7 @@ def user_profiles(tickets: DataFrame) -> DataFrame:
     rated = F.when(F.col("rating") != 0, F.col("rating"))
     key = F.struct(
         F.col("opened_at").isNull().alias("n"),
-        (-F.unix_micros(F.col("opened_at").cast("timestamp"))).alias("k"),
+        (-epoch_micros("opened_at")).alias("k"),
         F.col("id").alias("id"))
     agg = (tickets.filter(F.col("user_id").isNotNull())
            .groupBy("user_id")

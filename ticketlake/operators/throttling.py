@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import col
+from ..functions.columns import epoch_micros, ntz_from_epoch_micros
 from ..sources.tables import drop_copies
 
 # Limited panel routes and their requests per window.  <id> is one path segment.
@@ -43,7 +43,7 @@ RATE_WINDOW_MS = 60_000
 
 
 def _micros(c: str | Column) -> Column:
-    return F.unix_micros(col(c).cast("timestamp"))
+    return epoch_micros(c)
 
 
 def _key_text(key: Column) -> Column:
@@ -131,7 +131,7 @@ def fixed_window_counts(events: DataFrame, key: Column, window_ms: int,
             yield pdf.assign(count=counts, _reset_us=resets)
 
     out = staged.mapInPandas(fold, schema)
-    return out.withColumn("reset_at", F.timestamp_micros("_reset_us").cast("timestamp_ntz")) \
+    return out.withColumn("reset_at", ntz_from_epoch_micros("_reset_us")) \
         .drop("_k", "_t")
 
 

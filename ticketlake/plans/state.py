@@ -10,6 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import ntz_literal
 from ..operators import actions as act
 from ..operators import deliveries, maintenance, notices, stats
 from ..operators import transcripts as tr
@@ -172,7 +173,7 @@ def refresh_dashboard(tickets: DataFrame, out_dir: str, as_of: datetime, k: int
     used = tickets.select("status", "priority", "category", "claimed_by", "claimed_by_tag",
                           "rating", "opened_at", "closed_at", "first_response_at") \
         .persist(StorageLevel.MEMORY_AND_DISK)
-    stamp = F.lit(as_of).cast("timestamp_ntz").alias("as_of")
+    stamp = ntz_literal(as_of).alias("as_of")
     write_table(stats.count_by_category(used).select("*", stamp), f"{out_dir}/count_by_category")
     write_table(stats.count_by_status(used).select("*", stamp), f"{out_dir}/count_by_status")
     write_table(stats.top_staff(used, k).select("*", stamp), f"{out_dir}/top_staff")

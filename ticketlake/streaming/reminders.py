@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from ..functions.columns import is_open
+from ..functions.columns import epoch_micros, is_open
 from ..sources import schemas
 from .sinks import read_stream
 
@@ -158,13 +158,15 @@ def reminders_stream(spark: SparkSession, source_dir: str, tickets: DataFrame, c
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     msgs = read_stream(spark, source_dir, "ticket_messages", schemas.TICKET_MESSAGES,
                        max_files_per_trigger)
-    events = msgs.select("ticket_id", F.col("sent_at").cast("timestamp").alias("event_time"),
-                         F.unix_micros(F.col("sent_at").cast("timestamp")).alias("t"),
+    # Event time for the watermark is the zone-less time read as UTC, so watermark
+    # values and the processor's microseconds agree whatever the session zone.
+    events = msgs.select("ticket_id", F.timestamp_micros(epoch_micros("sent_at")).alias("event_time"),
+                         epoch_micros("sent_at").alias("t"),
                          "id", F.col("is_staff").alias("staff"))
     if clock_dir is not None:
         ticks = spark.readStream.schema(CLOCK_SCHEMA).parquet(clock_dir).select(
             F.lit(None).cast("string").alias("ticket_id"),
-            F.col("ts").cast("timestamp").alias("event_time"),
+            F.timestamp_micros(epoch_micros("ts")).alias("event_time"),
             F.lit(None).cast("long").alias("t"), F.lit(None).cast("long").alias("id"),
             F.lit(None).cast("boolean").alias("staff"))
         events = events.unionByName(ticks)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import epoch_micros
 from ..operators import actions as act
 from ..operators import throttling as th
 from ..sources import schemas
@@ -117,7 +118,7 @@ def _refold(spark: SparkSession, new: DataFrame, batch_id: int, out_dir: str,
     history = read_log(spark, hist_path, event_schema, [_DAY]).filter(
         (F.col("day") >= low_day) & (F.col("batch_id") <= batch_id))
     fresh = history.filter(F.col("batch_id") == batch_id)
-    t_us = F.unix_micros(F.col("ts").cast("timestamp"))
+    t_us = epoch_micros("ts")
     position = F.struct(t_us.alias("t"), F.col(order).alias("o"))
     starts = fresh.groupBy(key).agg(F.min(position).alias("_start"))
     verdicts = read_log(spark, verdict_path, verdict_schema, [_DAY]).filter(
