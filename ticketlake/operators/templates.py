@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import WHITE_SPACE_CLASS, first_filled, null_if_empty, trim_white
 from ..functions.text import contains_folded, fold_case_accents
 from ..sources.schemas import REPLY_TEMPLATES
-from ..sources.tables import drop_copies
+from ..sources.tables import conform_templates, drop_copies
 
 TEMPLATE_COLUMNS = [f.name for f in REPLY_TEMPLATES.fields]
 
@@ -113,7 +113,7 @@ def resolve_templates(lookups: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def conform_and_backfill(templates: DataFrame) -> DataFrame:
-    from ..sources.tables import conform_templates
+    """An older template extract brought up to the current columns, then repaired."""
     return backfill_template_columns(conform_templates(templates))
 
 
