@@ -181,3 +181,27 @@ def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_chat_ingest_lowest_delivery_wins_and_filters(spark):
+    from ticketlake.sources.ingest import ingest_chat_messages
+
+    topic = "ID: 0000000a-0000-4000-8000-000000000001 | user"
+    base = {"guild_id": "g", "channel_id": "c", "topic": topic, "author_id": "u",
+            "is_bot": False, "ts": AS_OF}
+    rows = [
+        {**base, "id": 5, "msg_id": "m1", "content": "second delivery"},
+        {**base, "id": 3, "msg_id": "m1", "content": "first delivery", "role_ids": ["r1"]},
+        {**base, "id": 6, "msg_id": "m2", "is_bot": True},
+        {**base, "id": 7, "msg_id": "m3", "guild_id": None},
+        {**base, "id": 8, "msg_id": "m4", "topic": "ID: 0000000A-0000-4000-8000-000000000001"},
+        {**base, "id": 9, "msg_id": "m5", "content": None, "can_manage_channels": True,
+         "attachments": [("a.png", "https://cdn.example.test/a.png", None)]},
+    ]
+    out = {r.discord_msg_id: r for r in ingest_chat_messages(
+        _frame(spark, schemas.CHAT_EVENTS, rows), ["r1"]).collect()}
+    assert set(out) == {"m1", "m5"}
+    assert (out["m1"].content, out["m1"].is_staff) == ("first delivery", True)
+    assert out["m1"].ticket_id == "0000000a-0000-4000-8000-000000000001"
+    assert (out["m5"].content, out["m5"].is_staff) == ("", True)
+    assert out["m5"].attachments == '[{"name":"a.png","url":"https://cdn.example.test/a.png","type":""}]'
