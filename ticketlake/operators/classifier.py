@@ -47,11 +47,11 @@ def labelled(tickets: DataFrame) -> DataFrame:
 
 def _pipeline() -> Pipeline:
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern="[^\\p{L}\\p{N}!?]+")
-    tf_words = HashingTF(inputCol="words", outputCol="tf_words", numFeatures=1 << 14, binary=True)
+    tf_words = HashingTF(inputCol="words", outputCol="tf_words", numFeatures=1 << 12, binary=True)
     tf_prefix = HashingTF(inputCol="prefix_tokens", outputCol="tf_prefix", numFeatures=1 << 10,
                           binary=True)
     features = VectorAssembler(inputCols=["tf_words", "tf_prefix"], outputCol="features")
-    lr = LogisticRegression(family="multinomial", weightCol="weight", maxIter=50,
+    lr = LogisticRegression(family="multinomial", weightCol="weight", maxIter=30,
                             regParam=0.03, elasticNetParam=1.0)
     return Pipeline(stages=[words, tf_words, tf_prefix, features, lr])
 
