@@ -99,16 +99,21 @@ class ReminderProcessor(StatefulProcessor):
                 cur.update(has_msg=True, ref_us=nxt[0], staff=bool(nxt[2]))
             else:
                 break
-        self.current.update((cur["has_msg"], cur["ref_us"], cur["staff"], cur["last_rem"]))
-        self.pending.clear()
-        if pending:
-            self.pending.put([(int(t), int(i), bool(b)) for t, i, b in pending])
         for t in self.handle.listTimers():
             self.handle.deleteTimer(t)
-        wake = [x for x in (pending[0][0] if pending else None, self._due(info, cur))
-                if x is not None]
-        if wake:
-            self.handle.registerTimer(min(wake) // 1000 + 1)
+        self.pending.clear()
+        if info is not None and info[1] is not None and watermark_us > info[1] and not pending:
+            # Closed and fully replayed up to the close: nothing can fire any more.
+            self.ticket.clear()
+            self.current.clear()
+        else:
+            self.current.update((cur["has_msg"], cur["ref_us"], cur["staff"], cur["last_rem"]))
+            if pending:
+                self.pending.put([(int(t), int(i), bool(b)) for t, i, b in pending])
+            wake = [x for x in (pending[0][0] if pending else None, self._due(info, cur))
+                    if x is not None]
+            if wake:
+                self.handle.registerTimer(min(wake) // 1000 + 1)
         if out_t:
             yield pd.DataFrame({
                 "ticket_id": [key[0]] * len(out_t),
