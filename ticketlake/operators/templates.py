@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import WHITE_SPACE_CLASS, first_filled, null_if_empty, trim_white
 from ..functions.text import contains_folded, fold_case_accents
 from ..sources.schemas import REPLY_TEMPLATES
-from ..sources.tables import conform_templates, drop_copies
+from ..sources.tables import conform_templates
+from .changes import ChangeRules, merge_changes
 
 TEMPLATE_COLUMNS = [f.name for f in REPLY_TEMPLATES.fields]
 
@@ -117,121 +118,37 @@ def conform_and_backfill(templates: DataFrame) -> DataFrame:
     return backfill_template_columns(conform_templates(templates))
 
 
-INSERT_OPS = ("insert", "insert_if_absent", "upsert")
-CHANGE_FIELDS = ("label", "text", "category", "shortcut", "sort_order", "enabled")
-
-
-def _supplied(field: str) -> Column:
-    return F.coalesce(F.array_contains("set_fields", field), F.lit(False))
-
-
-def _clean_changes(changes: DataFrame) -> DataFrame:
-    """Cleaned field values of each change, as the panel stores them."""
+def template_change_rules() -> ChangeRules:
+    """Panel rules for reply templates: label and text are trimmed and required,
+    and each also fills its legacy twin column; an empty category becomes
+    'General'; a shortcut keeps only [a-z0-9_-]; a sort order is the leading
+    signed integer of the input, else 0; a NULL enabled flag means off."""
     sort_digits = F.regexp_extract(F.coalesce("sort_order", F.lit("")),
                                    f"^{WHITE_SPACE_CLASS}*([+-]?[0-9]+)", 1)
     shortcut = F.regexp_replace(trim_white(F.lower("shortcut")), "[^a-z0-9_-]", "")
-    return changes.select(
-        "seq", "op", "set_fields", "id", "actor_id", "ts",
-        trim_white("label").alias("c_label"),
-        trim_white("text").alias("c_text"),
-        F.coalesce(null_if_empty(trim_white("category")), F.lit("General")).alias("c_category"),
-        null_if_empty(shortcut).alias("c_shortcut"),
-        sort_digits.alias("_sd"),
-        F.coalesce("enabled", F.lit(False)).alias("c_enabled"),
+    return ChangeRules(
+        key="id",
+        columns=TEMPLATE_COLUMNS,
+        fields={
+            "label": trim_white("label"),
+            "text": trim_white("text"),
+            "category": F.coalesce(null_if_empty(trim_white("category")), F.lit("General")),
+            "shortcut": null_if_empty(shortcut),
+            "sort_order": F.coalesce(sort_digits.try_cast("int"), F.lit(0)),
+            "enabled": F.coalesce("enabled", F.lit(False)),
+        },
+        required=("label", "text"),
+        checked=("label", "text"),
+        targets={"label": ("label", "title"), "text": ("text", "content")},
+        insert_defaults={"category": F.lit("General"), "sort_order": F.lit(0),
+                         "enabled": F.lit(True)},
+        on_insert={"created_by_id": F.col("actor_id"), "created_at": F.col("ts"),
+                   "updated_at": F.col("ts")},
+        updated_at="updated_at",
     )
 
 
 def merge_template_changes(templates: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply the keyed template change feed (insert, insert_if_absent, upsert,
-    update, delete) in ``seq`` order and return the resulting table.
-
-    Presence of each id evolves with its decisive events (a valid insert makes it
-    present, a delete absent); a creation restarts the row; accepted updates then
-    overwrite only the fields they supply, the last write per field winning.  All
-    of it is windows over ``id`` and per-id aggregates, no per-row Python.
-    """
-    ch = _clean_changes(drop_copies(changes))
-    ch = ch.withColumn("c_sort_order", F.coalesce(F.expr("try_cast(_sd as int)"), F.lit(0))) \
-        .drop("_sd")
-    initial = templates.select("id", F.lit(True).alias("_initial"))
-    ch = ch.join(initial, "id", "left").withColumn("_initial", F.coalesce("_initial", F.lit(False)))
-    label_ok = _supplied("label") & F.coalesce(F.col("c_label") != "", F.lit(False))
-    text_ok = _supplied("text") & F.coalesce(F.col("c_text") != "", F.lit(False))
-    valid_insert = F.col("op").isin(*INSERT_OPS) & label_ok & text_ok
-    decisive = F.when(F.col("op") == "delete", F.lit(False)).when(valid_insert, F.lit(True))
-    w = Window.partitionBy("id").orderBy("seq")
-    before = F.last(decisive, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    ch = ch.withColumn("_present_before", F.coalesce(before, F.col("_initial")))
-    creation = valid_insert & ~F.col("_present_before")
-    bad_update = (_supplied("label") & ~label_ok) | (_supplied("text") & ~text_ok)
-    update = (((F.col("op") == "update") | (F.col("op") == "upsert")) & F.col("_present_before")
-              & (F.size("set_fields") > 0) & ~bad_update)
-    ch = ch.withColumn("_creation", creation).withColumn("_update", update) \
-        .withColumn("_decisive", decisive)
-    base_seq = F.max(F.when(F.col("_creation"), F.col("seq"))).over(Window.partitionBy("id"))
-    ch = ch.withColumn("_base_seq", base_seq)
-    after_base = F.col("_base_seq").isNull() | (F.col("seq") > F.col("_base_seq"))
-    live_update = F.col("_update") & after_base
-
-    def last_write(field: str, value: Column) -> Column:
-        return F.max_by(F.struct(value.alias("v")),
-                        F.when(live_update & _supplied(field), F.col("seq")))
-
-    agg = ch.groupBy("id").agg(
-        F.max_by(F.col("_decisive"), F.when(F.col("_decisive").isNotNull(), F.col("seq")))
-        .alias("_final_decisive"),
-        F.first("_initial").alias("_initial"),
-        F.max_by(F.struct(
-            F.col("c_label").alias("label"), F.col("c_text").alias("text"),
-            F.when(_supplied("category"), F.col("c_category")).otherwise(F.lit("General"))
-            .alias("category"),
-            F.when(_supplied("shortcut"), F.col("c_shortcut")).alias("shortcut"),
-            F.when(_supplied("sort_order"), F.col("c_sort_order")).otherwise(F.lit(0))
-            .alias("sort_order"),
-            F.when(_supplied("enabled"), F.col("c_enabled")).otherwise(F.lit(True))
-            .alias("enabled"),
-            F.col("actor_id").alias("created_by_id"), F.col("ts").alias("ts")),
-            F.when(F.col("_creation"), F.col("seq"))).alias("_created"),
-        last_write("label", F.col("c_label")).alias("_w_label"),
-        last_write("text", F.col("c_text")).alias("_w_text"),
-        last_write("category", F.col("c_category")).alias("_w_category"),
-        last_write("shortcut", F.col("c_shortcut")).alias("_w_shortcut"),
-        last_write("sort_order", F.col("c_sort_order")).alias("_w_sort_order"),
-        last_write("enabled", F.col("c_enabled")).alias("_w_enabled"),
-        F.max_by(F.col("ts"), F.when(live_update, F.col("seq"))).alias("_w_updated_at"),
-    )
-    present = F.coalesce("_final_decisive", "_initial")
-    agg = agg.filter(present)
-    base = agg.join(templates, "id", "left")
-
-    def base_value(c: str) -> Column:
-        created = {
-            "label": F.col("_created.label"), "text": F.col("_created.text"),
-            "title": F.col("_created.label"), "content": F.col("_created.text"),
-            "category": F.col("_created.category"), "shortcut": F.col("_created.shortcut"),
-            "sort_order": F.col("_created.sort_order"), "enabled": F.col("_created.enabled"),
-            "created_by_id": F.col("_created.created_by_id"),
-            "created_by_tag": F.lit(None).cast("string"),
-            "created_at": F.col("_created.ts"), "updated_at": F.col("_created.ts"),
-        }[c]
-        return F.when(F.col("_created").isNotNull(), created).otherwise(F.col(c))
-
-    def overlay(c: str, w: str) -> Column:
-        return F.when(F.col(w).isNotNull(), F.col(w + ".v")).otherwise(base_value(c))
-
-    return base.select(
-        "id",
-        overlay("label", "_w_label").alias("label"),
-        overlay("text", "_w_text").alias("text"),
-        overlay("title", "_w_label").alias("title"),
-        overlay("content", "_w_text").alias("content"),
-        overlay("category", "_w_category").alias("category"),
-        overlay("shortcut", "_w_shortcut").alias("shortcut"),
-        overlay("sort_order", "_w_sort_order").cast("int").alias("sort_order"),
-        overlay("enabled", "_w_enabled").alias("enabled"),
-        base_value("created_by_id").alias("created_by_id"),
-        base_value("created_by_tag").alias("created_by_tag"),
-        base_value("created_at").alias("created_at"),
-        F.coalesce("_w_updated_at", base_value("updated_at")).alias("updated_at"),
-    ).unionByName(templates.join(ch.select("id").distinct(), "id", "left_anti")
-                  .select(*TEMPLATE_COLUMNS))
+    """Apply the panel's keyed template change feed in ``seq`` order and return the
+    resulting table."""
+    return merge_changes(templates, changes, template_change_rules())

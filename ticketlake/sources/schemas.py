@@ -95,6 +95,21 @@ AI_FAQ = _struct(
     ("created_at", TS), ("updated_at", TS),
 )
 
+AI_CHANNELS = _struct(
+    ("id", L), ("channel_id", S), ("channel_name", S), ("enabled", B),
+    ("created_at", TS), ("updated_at", TS),
+)
+
+# Keyed change feeds of panel edits to the lookups, in ``seq`` order.
+FAQ_CHANGES = _struct(
+    ("seq", L), ("op", S), ("set_fields", T.ArrayType(S)), ("id", L), ("title", S),
+    ("content", S), ("category", S), ("enabled", B), ("actor_id", S), ("ts", TS),
+)
+AI_CHANNEL_CHANGES = _struct(
+    ("seq", L), ("op", S), ("set_fields", T.ArrayType(S)), ("channel_id", S),
+    ("channel_name", S), ("enabled", B), ("actor_id", S), ("ts", TS),
+)
+
 BANNED_USERS = _struct(("user_id", S), ("reason", S), ("banned_by", S), ("banned_at", TS))
 
 ADMIN_AUDIT_LOGS = _struct(
