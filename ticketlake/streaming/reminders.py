@@ -159,8 +159,6 @@ def reminders_stream(spark: SparkSession, source_dir: str, tickets: DataFrame, c
                      available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start the reminder stream: ``ticket_messages`` files under ``source_dir``
     (plus clock ticks under ``clock_dir``) to ``out_dir/reminders``."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     msgs = read_stream(spark, source_dir, "ticket_messages", schemas.TICKET_MESSAGES,
                        max_files_per_trigger)
     # Event time for the watermark is the zone-less time read as UTC, so watermark

@@ -13,6 +13,15 @@ from ..sources.tables import table_path
 BATCH_COLUMN = "batch_id"
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB: de-duplication keys and per-ticket state
+    grow with the data, beyond what the in-memory default should hold."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def stream_path(path: str) -> str:
     """File-stream path for a table given as a folder or a single Parquet file.
 
@@ -26,6 +35,7 @@ def stream_path(path: str) -> str:
 def read_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` under ``data_dir`` with its declared schema."""
+    use_rocksdb_state(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
