@@ -3,7 +3,8 @@ and rate-limit and cooldown verdicts placed by event time.
 
 Verdict streams are exact whatever the arrival order: each micro-batch appends its
 new events to a history table and refolds only the tail of every key it touched,
-starting from the state recorded with that key's last earlier verdict.  Results
+starting from the state recorded with that key's last earlier verdict.  History
+and verdicts are clustered by event time, so a batch reads only recent rows.  Results
 go to an upsert log (one folder per batch, overwritten on replay); the current
 table is the latest row per key.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import epoch_micros
+from ..functions.columns import epoch_micros, ntz_literal
 from ..operators import actions as act
 from ..operators import throttling as th
 from ..sources import schemas
@@ -88,7 +89,11 @@ def current_tickets(spark: SparkSession, tickets: DataFrame, out_dir: str) -> Da
 
 # ---- verdicts by event time ------------------------------------------------------
 
-_DAY = T.StructField("day", T.DateType())
+def _write_by_time(df: DataFrame, path: str, batch_id: int) -> None:
+    """A batch's rows clustered by event time, so readers skip files and row
+    groups by their ``ts`` statistics."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    write_batch(df.repartitionByRange(parts, "ts").sortWithinPartitions("ts"), path, batch_id)
 
 
 def _refold(spark: SparkSession, new: DataFrame, batch_id: int, out_dir: str,
@@ -98,10 +103,10 @@ def _refold(spark: SparkSession, new: DataFrame, batch_id: int, out_dir: str,
 
     ``fold(events)`` folds events that carry the key's starting state in
     ``init_cols`` (column name -> verdict column holding that state).  History and
-    verdicts are partitioned by day, and each batch reads only the days from
-    ``span_ms`` before its earliest event: repeats share their original's time, a
-    key's tail starts at its earliest new event, and a state older than one span
-    resets anyway.
+    verdicts are stored clustered by event time, and each batch reads only rows
+    from ``span_ms`` before its earliest event: repeats share their original's
+    time, a key's tail starts at its earliest new event, and a state older than
+    one span resets anyway.
     """
     hist_path, verdict_path = f"{out_dir}/history", f"{out_dir}/verdict_log"
     new = new.dropDuplicates([order]).cache()
@@ -109,32 +114,31 @@ def _refold(spark: SparkSession, new: DataFrame, batch_id: int, out_dir: str,
     if earliest is None:
         new.unpersist()
         return
-    low_day = F.lit((earliest - timedelta(milliseconds=span_ms)).date())
-    history = read_log(spark, hist_path, event_schema, [_DAY]).filter(F.col("day") >= low_day)
+    since = ntz_literal(earliest - timedelta(milliseconds=span_ms))
+    history = read_log(spark, hist_path, event_schema).filter(F.col("ts") >= since)
     seen = history.filter(F.col("batch_id") < batch_id).select(order)
-    fresh = new.join(seen, order, "left_anti").withColumn("day", F.to_date("ts"))
-    write_batch(fresh.select(*event_schema.fieldNames(), "day"), hist_path, batch_id, ["day"])
+    fresh = new.join(seen, order, "left_anti")
+    _write_by_time(fresh.select(*event_schema.fieldNames()), hist_path, batch_id)
     new.unpersist()
-    history = read_log(spark, hist_path, event_schema, [_DAY]).filter(
-        (F.col("day") >= low_day) & (F.col("batch_id") <= batch_id))
+    history = read_log(spark, hist_path, event_schema).filter(
+        (F.col("ts") >= since) & (F.col("batch_id") <= batch_id))
     fresh = history.filter(F.col("batch_id") == batch_id)
     t_us = epoch_micros("ts")
     position = F.struct(t_us.alias("t"), F.col(order).alias("o"))
     starts = fresh.groupBy(key).agg(F.min(position).alias("_start"))
-    verdicts = read_log(spark, verdict_path, verdict_schema, [_DAY]).filter(
-        (F.col("day") >= low_day) & (F.col("batch_id") < batch_id))
-    previous = latest_per_key(verdicts, [order]).drop("batch_id", "day")
+    verdicts = read_log(spark, verdict_path, verdict_schema).filter(
+        (F.col("ts") >= since) & (F.col("batch_id") < batch_id))
+    previous = latest_per_key(verdicts, [order]).drop("batch_id")
     prior = (previous.join(starts, key)
              .filter(position < F.col("_start"))
              .groupBy(key).agg(F.max_by(F.struct(*[F.col(v).alias(c) for c, v in init_cols.items()]),
                                         position).alias("_init")))
-    tail = (history.drop("batch_id", "day").join(starts, key)
+    tail = (history.drop("batch_id").join(starts, key)
             .filter(position >= F.col("_start"))
             .drop("_start")
             .join(prior, key, "left")
             .select("*", *[F.col(f"_init.{c}").alias(c) for c in init_cols]).drop("_init"))
-    out = fold(tail).select(*verdict_schema.fieldNames()).withColumn("day", F.to_date("ts"))
-    write_batch(out, verdict_path, batch_id, ["day"])
+    _write_by_time(fold(tail).select(*verdict_schema.fieldNames()), verdict_path, batch_id)
 
 
 RATE_EVENT_SCHEMA = T.StructType([
@@ -198,5 +202,5 @@ def cooldown_stream(spark: SparkSession, source_dir: str, out_dir: str,
 def current_verdicts(spark: SparkSession, out_dir: str, key: str,
                      schema: T.StructType) -> DataFrame:
     """Latest verdict per key from a verdict stream's upsert log."""
-    return latest_per_key(read_log(spark, f"{out_dir}/verdict_log", schema, [_DAY]), [key]) \
-        .drop("batch_id", "day")
+    return latest_per_key(read_log(spark, f"{out_dir}/verdict_log", schema), [key]) \
+        .drop("batch_id")
