@@ -39,8 +39,10 @@ def test_nightly_snapshot_equals_composed_steps(spark, table_dir):
 def test_closing_run_covers_settled_tickets(spark, table_dir):
     out_dir = tempfile.mkdtemp(prefix="closing-")
     notices = state.closing(spark, table_dir, out_dir)
-    settled = spark.read.parquet(f"{out_dir}/tickets").filter("settled")
+    settled = spark.read.parquet(f"{out_dir}/settled")
     ids = {r.id for r in settled.collect()}
+    assert spark.read.parquet(f"{out_dir}/tickets").columns == read_table(
+        spark, table_dir, "tickets").columns
     assert {r.ticket_id for r in notices.collect()} <= ids
     docs = spark.read.parquet(f"{out_dir}/transcripts")
     assert {r.ticket_id for r in docs.collect()} == ids

@@ -72,10 +72,15 @@ def apply_priority_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_closed(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF,
                    days: int = 7) -> DataFrame:
-    out = maintenance.archive_closed(read_table(spark, data_dir, "tickets"), as_of, days)
-    written = step(spark, new_run_dir(spark, "archive") + "/tickets",
-                   lambda: out.select(*TICKET_COLUMNS, "archived"))
-    return written.select("id", "status", "archived")
+    """Writes the new tickets snapshot and the ids archived by this run; returns
+    every ticket's status with whether this run archived it."""
+    out_dir = new_run_dir(spark, "archive")
+    flagged = maintenance.archive_closed(read_table(spark, data_dir, "tickets"), as_of, days)
+    archived = step(spark, f"{out_dir}/archived_ids",
+                    lambda: flagged.filter("archived").select("id"))
+    snapshot = step(spark, f"{out_dir}/tickets", lambda: flagged.select(*TICKET_COLUMNS))
+    return snapshot.join(archived.withColumn("archived", F.lit(True)), "id", "left") \
+        .select("id", "status", F.coalesce("archived", F.lit(False)).alias("archived"))
 
 
 def purge_tickets(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF,
@@ -106,14 +111,27 @@ def settled_snapshot(tickets: DataFrame, channels: DataFrame, as_of: datetime) -
     return maintenance.settle_close_requests(tickets, channels, as_of)
 
 
+SETTLED_COLUMNS = ["id", "channel_exists", "status", "closed_by", "closed_by_id", "closed_at",
+                   "pending_close"]
+
+
+def settle(spark: SparkSession, tickets: DataFrame, channels: DataFrame, out_dir: str,
+           as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    """Write the settled tickets snapshot and the rows closed by this run; return
+    both (read back from their tables)."""
+    flagged = settled_snapshot(tickets, channels, as_of)
+    closed = step(spark, f"{out_dir}/settled", lambda: flagged.filter("settled")
+                  .select(*SETTLED_COLUMNS))
+    snapshot = step(spark, f"{out_dir}/tickets", lambda: flagged.select(*TICKET_COLUMNS))
+    return snapshot, closed
+
+
 def settle_close_requests(spark: SparkSession, data_dir: str,
                           as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    settled = settled_snapshot(read_table(spark, data_dir, "tickets"),
-                               read_table(spark, data_dir, "ticket_channels"), as_of)
-    written = step(spark, new_run_dir(spark, "settle") + "/tickets",
-                   lambda: settled.select(*TICKET_COLUMNS, "channel_exists", "settled"))
-    return written.filter("settled").select("id", "channel_exists", "status", "closed_by",
-                                            "closed_by_id", "closed_at", "pending_close")
+    _, closed = settle(spark, read_table(spark, data_dir, "tickets"),
+                       read_table(spark, data_dir, "ticket_channels"),
+                       new_run_dir(spark, "settle"), as_of)
+    return closed
 
 
 def reply_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,12 +168,11 @@ def closing(spark: SparkSession, data_dir: str, out_dir: str,
             as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Settle pending close requests, then write the settled snapshot, the closing
     notices and the transcripts (txt and json) of the tickets closed in this run."""
-    settled = step(spark, f"{out_dir}/tickets", lambda: settled_snapshot(
-        read_table(spark, data_dir, "tickets"), read_table(spark, data_dir, "ticket_channels"),
-        as_of).select(*TICKET_COLUMNS, "settled"))
-    closed_now = settled.filter("settled").select(*TICKET_COLUMNS)
+    snapshot, closed = settle(spark, read_table(spark, data_dir, "tickets"),
+                              read_table(spark, data_dir, "ticket_channels"), out_dir, as_of)
+    closed_now = snapshot.join(closed.select("id"), "id", "left_semi")
     messages = read_table(spark, data_dir, "ticket_messages")
-    thread = messages.join(closed_now.select(F.col("id").alias("ticket_id")), "ticket_id",
+    thread = messages.join(closed.select(F.col("id").alias("ticket_id")), "ticket_id",
                            "left_semi")
     docs = tr.transcript_documents(closed_now, thread)
     write_table(docs, f"{out_dir}/transcripts", partition_by=["format"])
