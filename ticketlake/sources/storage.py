@@ -4,17 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from .tables import write_table
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` (a file or a folder) exists on the session's file system."""
+    try:
+        spark.read.format("binaryFile").load(path).schema
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return False
+        raise
+    return True
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a table write to ``path`` finished (its success marker exists)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return bool(marker.getFileSystem(conf).exists(marker))
+    return path_exists(spark, path + "/_SUCCESS")
 
 
 def step(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.storage import path_exists
 from ..sources.tables import table_path
 
 BATCH_COLUMN = "batch_id"
@@ -58,13 +59,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int,
     writer.parquet(batch_folder(path, batch_id))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
-
-
 def read_log(spark: SparkSession, path: str, schema: T.StructType,
              partitions: list[T.StructField] | None = None) -> DataFrame:
     """Every row of a batch-folder log, with ``batch_id`` (and any further
