@@ -25,12 +25,20 @@ from . import DEFAULT_AS_OF
 TICKET_COLUMNS = [f.name for f in TICKETS.fields]
 
 
+def _load_checked(spark: SparkSession, checked, out_dir: str, name: str) -> DataFrame:
+    """Write the rows set aside and the validated snapshot of one load.  The
+    validation runs once: its tagged result is a step table both are cut from."""
+    tagged = step(spark, f"{out_dir}/{name}_checked", lambda: checked.tagged)
+    write_table(tagged.filter(F.col("reason").isNotNull()), f"{out_dir}/{name}_quarantine")
+    return step(spark, f"{out_dir}/{name}", lambda: tagged.filter(F.col("reason").isNull())
+                .drop("reason"))
+
+
 def load_validated_tickets(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Typed, validated tickets snapshot written to ``out_dir/tickets`` with its
     quarantine in ``out_dir/tickets_quarantine``."""
     checked = validate_tickets(read_table(spark, data_dir, "tickets"))
-    write_table(checked.quarantine, f"{out_dir}/tickets_quarantine")
-    return step(spark, f"{out_dir}/tickets", lambda: checked.rows)
+    return _load_checked(spark, checked, out_dir, "tickets")
 
 
 def load_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +46,10 @@ def load_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_ticket_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    out_dir = new_run_dir(spark, "load_ticket_messages")
     checked = validate_ticket_messages(read_table(spark, data_dir, "ticket_messages"),
                                        read_table(spark, data_dir, "tickets"))
-    write_table(checked.quarantine, f"{out_dir}/ticket_messages_quarantine")
-    return step(spark, f"{out_dir}/ticket_messages", lambda: checked.rows)
+    return _load_checked(spark, checked, new_run_dir(spark, "load_ticket_messages"),
+                         "ticket_messages")
 
 
 def conform_ticket_schema(spark: SparkSession, data_dir: str) -> DataFrame:

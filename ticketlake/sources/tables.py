@@ -54,19 +54,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 @dataclass
 class Validated:
-    """A validated snapshot and the rows set aside from it, with a reason column."""
+    """A validated snapshot and the rows set aside from it, with a reason column;
+    ``tagged`` is every input row with its ``reason`` (NULL for kept rows)."""
 
     rows: DataFrame
     quarantine: DataFrame
+    tagged: DataFrame
 
 
-def _split_by_key(df: DataFrame, key: str, reason: F.Column) -> Validated:
+def _split(df: DataFrame, columns: list[str], reason: F.Column) -> Validated:
     """Split rows on a computed ``reason`` (NULL = keep)."""
-    tagged = df.withColumn("_reason", reason)
-    rows = tagged.filter(F.col("_reason").isNull()).drop("_reason")
-    quarantine = tagged.filter(F.col("_reason").isNotNull()) \
-        .withColumnRenamed("_reason", "reason")
-    return Validated(rows, quarantine)
+    tagged = df.select(*columns, reason.alias("reason"))
+    return Validated(tagged.filter(F.col("reason").isNull()).drop("reason"),
+                     tagged.filter(F.col("reason").isNotNull()), tagged)
 
 
 def _key_counts(df: DataFrame, key: str) -> DataFrame:
@@ -83,9 +83,7 @@ def validate_tickets(tickets: DataFrame) -> Validated:
         .when(trim_white("id") == "", F.lit("blank id"))
         .when(F.col("_key_count") > 1, F.lit("repeated id"))
     )
-    out = _split_by_key(joined, "id", reason)
-    cols = tickets.columns
-    return Validated(out.rows.select(*cols), out.quarantine.select(*cols, "reason"))
+    return _split(joined, tickets.columns, reason)
 
 
 def validate_ticket_messages(messages: DataFrame, tickets: DataFrame) -> Validated:
@@ -105,9 +103,7 @@ def validate_ticket_messages(messages: DataFrame, tickets: DataFrame) -> Validat
         .when(F.col("ticket_id").isNull(), F.lit("missing ticket"))
         .when(F.col("_known").isNull(), F.lit("unknown ticket"))
     )
-    out = _split_by_key(joined, "id", reason)
-    cols = messages.columns
-    return Validated(out.rows.select(*cols), out.quarantine.select(*cols, "reason"))
+    return _split(joined, messages.columns, reason)
 
 
 def conform_schema(df: DataFrame, target: T.StructType, defaults: dict) -> DataFrame:
