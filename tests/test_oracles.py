@@ -21,6 +21,7 @@ CASES = {
     "user_profiles": (reporting.user_profiles, stats.USER_PROFILES_SQL),
     "open_ticket_counts": (reporting.open_ticket_counts, stats.OPEN_TICKET_COUNTS_SQL),
     "backlog_by_day": (reporting.backlog_by_day, stats.BACKLOG_BY_DAY_SQL),
+    "message_load_by_hour": (reporting.message_load_by_hour, stats.MESSAGE_LOAD_BY_HOUR_SQL),
     "last_message": (reporting.last_message, conversations.LAST_MESSAGE_SQL),
     "first_staff_replies": (reporting.first_staff_replies, conversations.FIRST_STAFF_REPLIES_SQL),
     "conversation_slice": (reporting.conversation_slice, conversations.CONVERSATION_SLICE_SQL),

@@ -118,6 +118,22 @@ def backlog_by_day(tickets: DataFrame, as_of: datetime) -> DataFrame:
         .alias("backlog"))
 
 
+def message_load_by_hour(messages: DataFrame) -> DataFrame:
+    """Messages per ISO weekday (1 = Monday) and hour of day, split into customer
+    and staff messages, with the number of distinct tickets active in the slot:
+    the load profile used to plan staffing.  Hash aggregates only."""
+    weekday = (F.pmod(F.dayofweek("sent_at") + 5, F.lit(7)) + 1).cast("int")
+    staff = F.coalesce(F.col("is_staff"), F.lit(False))
+    return (messages.filter(F.col("sent_at").isNotNull())
+            .groupBy(weekday.alias("weekday"), F.hour("sent_at").cast("int").alias("hour"))
+            .agg(F.count_if(~staff).alias("customer_messages"),
+                 F.count_if(staff).alias("staff_messages"),
+                 F.count_distinct("ticket_id").alias("tickets"))
+            .select("weekday", "hour",
+                    *[F.col(c).cast("long").alias(c)
+                      for c in ("customer_messages", "staff_messages", "tickets")]))
+
+
 def staff_performance(tickets: DataFrame) -> DataFrame:
     """Per staff id: tickets claimed, of those CLOSED, average rating (0 counts,
     2 decimals) and the latest close time of any of their tickets."""
@@ -250,6 +266,15 @@ SELECT cal.date,
 FROM cal
 """
 
+MESSAGE_LOAD_BY_HOUR_SQL = """
+SELECT CAST(isodow(sent_at) AS INTEGER) AS weekday, CAST(hour(sent_at) AS INTEGER) AS hour,
+       count(*) FILTER (WHERE NOT coalesce(is_staff, false)) AS customer_messages,
+       count(*) FILTER (WHERE coalesce(is_staff, false)) AS staff_messages,
+       count(DISTINCT ticket_id) AS tickets
+FROM ticket_messages WHERE sent_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
 OPEN_TICKET_COUNTS_SQL = """
 SELECT created_by_id, count(*) AS open_count, count(*) >= 5 AS at_quota
 FROM tickets WHERE status IN ('open', 'Öppen') AND created_by_id IS NOT NULL

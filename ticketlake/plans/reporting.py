@@ -46,6 +46,10 @@ def backlog_by_day(spark: SparkSession, data_dir: str,
     return stats.backlog_by_day(_tickets(spark, data_dir), as_of)
 
 
+def message_load_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.message_load_by_hour(_messages(spark, data_dir))
+
+
 def staff_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.staff_performance(_tickets(spark, data_dir))
 
