@@ -24,6 +24,8 @@ CASES = {
     "message_load_by_hour": (reporting.message_load_by_hour, stats.MESSAGE_LOAD_BY_HOUR_SQL),
     "last_message": (reporting.last_message, conversations.LAST_MESSAGE_SQL),
     "first_staff_replies": (reporting.first_staff_replies, conversations.FIRST_STAFF_REPLIES_SQL),
+    "staff_response_times": (reporting.staff_response_times,
+                             conversations.STAFF_RESPONSE_TIMES_SQL),
     "conversation_slice": (reporting.conversation_slice, conversations.CONVERSATION_SLICE_SQL),
     "page_messages": (reporting.page_messages, conversations.PAGE_MESSAGES_SQL),
     "page_tickets": (reporting.page_tickets, listing.PAGE_TICKETS_SQL),

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import epoch_micros, ntz_from_epoch_micros, ntz_literal
+from ..functions.columns import epoch_micros, ntz_from_epoch_micros, ntz_literal, rounded_mean
 
 
 _SHIFT = "CAST(100000000000000000000 AS DECIMAL(38,0))"   # 10^20
@@ -98,6 +98,64 @@ def first_staff_replies(tickets: DataFrame, messages: DataFrame) -> DataFrame:
                     "recorded_first_response_at"))
 
 
+def staff_reply_waits(messages: DataFrame) -> DataFrame:
+    """Every staff message that answers a waiting customer (the message before it
+    in the ticket, by (sent_at, id), is a customer's), with ``waiting_since``: the
+    first message of that unanswered customer run.
+
+    Worked per (ticket, day) so a ticket holding a large share of all messages is
+    split over many tasks: within a day a window finds the runs, and a run that
+    began on an earlier day is traced over one summary row per (ticket, day).
+    """
+    m = messages.filter(F.col("sent_at").isNotNull() & F.col("id").isNotNull()).select(
+        "ticket_id", "id", "author_id", "sent_at",
+        F.coalesce(F.col("is_staff"), F.lit(False)).alias("_staff"),
+        F.to_date("sent_at").alias("_day"))
+    in_day = Window.partitionBy("ticket_id", "_day").orderBy("sent_at", "id")
+    m = m.withColumn("_prev", F.lag("_staff").over(in_day))
+    m = m.withColumn("_run", F.last(F.when(~F.col("_staff") & F.col("_prev"), F.col("sent_at")),
+                                    ignorenulls=True)
+                     .over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    position = _packed_position("sent_at", "id", "_staff")
+    days = m.groupBy("ticket_id", "_day").agg(
+        F.max_by(F.col("_staff"), position).alias("_last_staff"),
+        F.max_by(F.col("_run"), position).alias("_end_run"),
+        F.min("sent_at").alias("_first"))
+    by_day = Window.partitionBy("ticket_id").orderBy("_day")
+    days = days.withColumn("_prev_last_staff", F.lag("_last_staff").over(by_day))
+    # Start of the customer run still open at the end of each day, where one is.
+    own = (F.when(F.col("_last_staff"), F.lit(None))
+           .when(F.col("_end_run").isNotNull(), F.col("_end_run"))
+           .when(F.coalesce(F.col("_prev_last_staff"), F.lit(True)), F.col("_first")))
+    days = days.withColumn("_open_end", F.when(~F.col("_last_staff"), F.last(own, ignorenulls=True)
+                                                .over(by_day.rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow))))
+    days = days.withColumn("_carry", F.when(F.col("_prev_last_staff") == F.lit(False),
+                                            F.lag("_open_end").over(by_day)))
+    joined = m.join(days.select("ticket_id", "_day", "_prev_last_staff", "_carry", "_first"),
+                    ["ticket_id", "_day"])
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_last_staff"))
+    since = F.coalesce(F.col("_run"), F.when(F.col("_prev_last_staff") == F.lit(False),
+                                             F.col("_carry")).otherwise(F.col("_first")))
+    return (joined.filter(F.col("_staff") & (prev == F.lit(False)))
+            .select("ticket_id", F.col("id").alias("message_id"), "author_id", "sent_at",
+                    since.alias("waiting_since")))
+
+
+def staff_response_times(messages: DataFrame) -> DataFrame:
+    """Per staff member and day of the reply: replies to waiting customers, their
+    mean wait in whole minutes (1 decimal, rounded half away from zero) and the
+    longest wait."""
+    waits = staff_reply_waits(messages).withColumn(
+        "_w", F.timestamp_diff("MINUTE", F.col("waiting_since"), F.col("sent_at")))
+    agg = waits.groupBy(F.col("author_id").alias("staff_id"), F.to_date("sent_at").alias("date")) \
+        .agg(F.count(F.lit(1)).alias("replies"), F.sum("_w").alias("_s"),
+             F.max("_w").alias("max_wait_minutes"))
+    return agg.select("staff_id", "date", F.col("replies").cast("long").alias("replies"),
+                      rounded_mean(F.col("_s"), F.col("replies"), 1).alias("avg_wait_minutes"),
+                      F.col("max_wait_minutes").cast("long").alias("max_wait_minutes"))
+
+
 def _message_struct():
     return F.struct("sent_at", "id", "author_id", "author_tag", "is_staff",
                     "content", "attachments")
@@ -229,6 +287,33 @@ SELECT t.id AS ticket_id, t.opened_at, r.id AS first_reply_id, r.sent_at AS firs
 FROM tickets t LEFT JOIN r ON r.ticket_id = t.id AND r.rn = 1
 """
 
+STAFF_RESPONSE_TIMES_SQL = """
+WITH m AS (
+  SELECT ticket_id, id, author_id, sent_at, coalesce(is_staff, false) AS staff,
+         lag(coalesce(is_staff, false)) OVER (PARTITION BY ticket_id ORDER BY sent_at, id) AS prev
+  FROM ticket_messages WHERE sent_at IS NOT NULL AND id IS NOT NULL),
+s AS (
+  SELECT *, sum(CASE WHEN staff THEN 1 ELSE 0 END)
+              OVER (PARTITION BY ticket_id ORDER BY sent_at, id) AS staff_seen
+  FROM m),
+r AS (
+  SELECT s.*, min(CASE WHEN NOT staff THEN sent_at END)
+              OVER (PARTITION BY ticket_id, staff_seen) AS run_start
+  FROM s),
+w AS (
+  SELECT r.author_id, r.sent_at,
+         CAST(trunc((epoch_us(r.sent_at) - epoch_us(p.run_start)) / 60000000.0) AS BIGINT) AS wait
+  FROM r JOIN r p ON p.ticket_id = r.ticket_id AND p.staff_seen = r.staff_seen - 1
+                 AND p.run_start IS NOT NULL
+  WHERE r.staff AND r.prev = false
+  QUALIFY row_number() OVER (PARTITION BY r.ticket_id, r.id ORDER BY p.sent_at) = 1)
+SELECT author_id AS staff_id, CAST(sent_at AS DATE) AS date, count(*) AS replies,
+       CASE WHEN count(*) > 0 THEN sign(sum(wait)) * ((2 * abs(sum(wait)) * 10 + count(*))
+            // (2 * count(*))) / 10.0 END AS avg_wait_minutes,
+       max(wait) AS max_wait_minutes
+FROM w GROUP BY 1, 2
+"""
+
 PAGE_MESSAGES_SQL = """
 WITH n AS (
   SELECT ticket_id, id, sent_at,

@@ -70,6 +70,10 @@ def first_staff_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return conv.first_staff_replies(_tickets(spark, data_dir), _messages(spark, data_dir))
 
 
+def staff_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conv.staff_response_times(_messages(spark, data_dir))
+
+
 def ticket_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return conv.ticket_detail(_tickets(spark, data_dir), _messages(spark, data_dir),
                               read_table(spark, data_dir, "ticket_logs"))
