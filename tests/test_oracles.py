@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same, duck, rows_of, sql_rows
-from ticketlake.operators import admission, conversations, listing, maintenance, notices, stats
+from ticketlake.operators import (
+    actions, admission, conversations, listing, maintenance, notices, stats,
+)
 from ticketlake.plans import admission as admission_jobs
 from ticketlake.plans import ingest as ingest_jobs
 from ticketlake.plans import reporting, state
@@ -35,6 +37,7 @@ CASES = {
     "screen_ticket_requests": (admission_jobs.screen_ticket_requests,
                                admission.SCREEN_TICKET_REQUESTS_SQL),
     "archive_closed": (state.archive_closed, maintenance.ARCHIVE_CLOSED_SQL),
+    "reopened_tickets": (state.reopened_tickets, actions.REOPENED_TICKETS_SQL),
     "settle_close_requests": (state.settle_close_requests, maintenance.SETTLE_CLOSE_REQUESTS_SQL),
     "closure_notices": (state.closure_notices, notices.CLOSURE_NOTICES_SQL),
     "ingest_audit_events": (ingest_jobs.ingest_audit_events, ingest.INGEST_AUDIT_EVENTS_SQL),

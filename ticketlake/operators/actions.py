@@ -9,11 +9,11 @@ per-ticket sort of the whole log and no sequential replay.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import (
-    CLOSED_STATUSES, STATUS_CLOSED, first_filled, is_archived, is_closed,
+    CLOSED_STATUSES, OPEN_STATUSES, STATUS_CLOSED, first_filled, is_archived, is_closed,
     null_if_empty, trim_white, truncate_to_second,
 )
 from ..sources.schemas import TICKETS
@@ -120,6 +120,67 @@ def apply_ticket_actions(tickets: DataFrame, actions: DataFrame) -> DataFrame:
     return overlay_writes(tickets, last_writes(acts))
 
 
+def reopened_tickets(actions: DataFrame) -> DataFrame:
+    """Tickets reopened after being closed, from the status writes of the action
+    log in (ts, seq) order: per ticket, the number of reopenings (an OPEN status
+    written right after a CLOSED one), the whole minutes spent closed before each
+    (from the first of the closing writes in a row), summed, and the last reopening.
+
+    Status writes are a small slice of the log, so one window per ticket over
+    them is cheap even for a ticket with many other actions.
+    """
+    acts = unique_actions(actions).filter(F.col("ticket_id").isNotNull())
+    writes = acts.filter(((F.col("kind") == "update") & _filled("status")) |
+                         (F.col("kind") == "close")).select(
+        "ticket_id", "ts", "seq",
+        F.when(F.col("kind") == "close", F.lit(STATUS_CLOSED)).otherwise(F.col("status"))
+        .alias("_status"))
+    closed = F.col("_status").isin(*CLOSED_STATUSES)
+    w = Window.partitionBy("ticket_id").orderBy("ts", "seq")
+    writes = writes.withColumn("_closed", closed) \
+        .withColumn("_prev_closed", F.lag("_closed").over(w))
+    writes = writes.withColumn("_since", F.last(
+        F.when(F.col("_closed") & ~F.coalesce(F.col("_prev_closed"), F.lit(False)), F.col("ts")),
+        ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    writes = writes.withColumn("_closed_since", F.lag("_since").over(w))
+    reopen = writes.filter(F.col("_status").isin(*OPEN_STATUSES) &
+                           (F.col("_prev_closed") == F.lit(True)))
+    return reopen.groupBy("ticket_id").agg(
+        F.count(F.lit(1)).alias("reopens"),
+        F.sum(F.timestamp_diff("MINUTE", F.col("_closed_since"), F.col("ts"))).alias("_m"),
+        F.max("ts").alias("last_reopened_at")).select(
+        "ticket_id", F.col("reopens").cast("long").alias("reopens"),
+        F.col("_m").cast("long").alias("minutes_closed"), "last_reopened_at")
+
+
+# Reference SQL (DuckDB), used to test ``reopened_tickets``.
+REOPENED_TICKETS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM ticket_actions WHERE ticket_id IS NOT NULL),
+w AS (
+  SELECT ticket_id, ts, seq, CASE WHEN kind = 'close' THEN 'Stängd' ELSE status END AS st
+  FROM a WHERE kind = 'close' OR (kind = 'update' AND coalesce(status, '') <> '')),
+x AS (
+  SELECT *, st IN ('closed', 'Stängd') AS c,
+         sum(CASE WHEN st IN ('closed', 'Stängd') THEN 0 ELSE 1 END)
+           OVER (PARTITION BY ticket_id ORDER BY ts, seq) AS grp,
+         lag(st IN ('closed', 'Stängd')) OVER (PARTITION BY ticket_id ORDER BY ts, seq) AS pc
+  FROM w),
+y AS (
+  SELECT x.*, min(CASE WHEN c THEN ts END) OVER (PARTITION BY ticket_id, grp) AS run_start,
+         lag(grp) OVER (PARTITION BY ticket_id ORDER BY ts, seq) AS prev_grp
+  FROM x),
+r AS (
+  SELECT y.ticket_id, y.ts,
+         (SELECT min(z.run_start) FROM y z
+          WHERE z.ticket_id = y.ticket_id AND z.grp = y.prev_grp) AS since
+  FROM y WHERE st IN ('open', 'Öppen') AND pc)
+SELECT ticket_id, count(*) AS reopens,
+       sum(CAST(trunc((epoch_us(ts) - epoch_us(since)) / 60000000.0) AS BIGINT)) AS minutes_closed,
+       max(ts) AS last_reopened_at
+FROM r GROUP BY ticket_id
+"""
+
+
 def action_logs(actions: DataFrame) -> DataFrame:
     """Staff log rows and audit actions produced by the action log, one per
     producing action (keyed by its seq)."""

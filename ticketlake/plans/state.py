@@ -63,6 +63,10 @@ def apply_ticket_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return step(spark, new_run_dir(spark, "ticket_state") + "/tickets", lambda: out)
 
 
+def reopened_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.reopened_tickets(read_table(spark, data_dir, "ticket_actions"))
+
+
 def action_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.action_logs(read_table(spark, data_dir, "ticket_actions"))
 
