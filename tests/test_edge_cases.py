@@ -250,3 +250,18 @@ def test_ai_channel_change_feed(spark):
     out = {r.channel_id: r for r in merge_ai_channel_changes(channels, feed).collect()}
     assert (out["c1"].id, out["c1"].channel_name, out["c1"].enabled) == (1, "helpdesk", True)
     assert (out["c2"].id, out["c2"].channel_name, out["c2"].enabled) == (None, "unknown", False)
+
+
+def test_reopen_counts_time_from_first_close(spark):
+    acts = _frame(spark, schemas.TICKET_ACTIONS, [
+        {"seq": 1, "ticket_id": "a", "kind": "close", "source": "bot", "ts": datetime(2025, 7, 1, 10)},
+        {"seq": 2, "ticket_id": "a", "kind": "update", "source": "panel", "status": "closed",
+         "ts": datetime(2025, 7, 1, 11)},
+        {"seq": 3, "ticket_id": "a", "kind": "update", "source": "panel", "status": "Öppen",
+         "ts": datetime(2025, 7, 1, 12, 30)},
+        {"seq": 4, "ticket_id": "a", "kind": "update", "source": "panel", "status": "open",
+         "ts": datetime(2025, 7, 1, 13)},
+        {"seq": 5, "ticket_id": "b", "kind": "update", "source": "panel", "status": "open",
+         "ts": datetime(2025, 7, 1, 13)}])
+    out = actions.reopened_tickets(acts).collect()
+    assert [(r.ticket_id, r.reopens, r.minutes_closed) for r in out] == [("a", 1, 150)]
