@@ -8,6 +8,7 @@ outside ASCII or a leading apostrophe take the library's full path.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import unicodedata
@@ -58,10 +59,12 @@ class WordIds:
     def _learn(self, pieces: list[str]) -> None:
         if not pieces:
             return
+        gc.disable()  # many small lists and no cycles: collections would only walk them
         tokenize, known, ids = self.tokenizer.model.tokenize, self.known, self.ids
         for piece, characters in zip(pieces, self._spelled(pieces)):
             known[piece] = len(ids)
             ids.append([t.id for t in tokenize(characters)])
+        gc.enable()
 
     def _piece_sizes(self, pieces: list[str]) -> np.ndarray:
         """How many tokens each piece has."""
