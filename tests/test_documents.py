@@ -13,17 +13,21 @@ from ticketlake.sources.tables import read_table
 
 
 def test_html_pages_escape_and_cover_every_message(spark, table_dir):
-    pages = {r.ticket_id: r.body for r in transcripts.transcripts_html(spark, table_dir).collect()}
+    pages = transcripts.transcripts_html(spark, table_dir).collect()
     msgs = models.table(table_dir, "ticket_messages")
     counts = msgs.groupby("ticket_id").size().to_dict()
     staff = msgs[msgs.is_staff.eq(True)].groupby("ticket_id").size().to_dict()
-    assert len(pages) == len(models.table(table_dir, "tickets"))
-    for tid, body in pages.items():
-        assert body.count('<div class="msg ') == counts.get(tid, 0)
-        assert body.count('<div class="msg staff">') == staff.get(tid, 0)
+    found, by_staff = {}, {}
+    for page in pages:
+        found[page.ticket_id] = found.get(page.ticket_id, 0) + page.body.count("<li class=")
+        by_staff[page.ticket_id] = by_staff.get(page.ticket_id, 0) + page.body.count('<li class="staff">')
         # Outside tags there is no raw markup from the data.
-        text = re.sub(r"<[^<>]*>", "", body.split("</style>", 1)[1])
+        text = re.sub(r"<[^<>]*>", "", page.body.split("</style>", 1)[1])
         assert "<" not in text and ">" not in text
+    tickets = models.table(table_dir, "tickets").id
+    assert found == {t: counts.get(t, 0) for t in tickets}
+    assert by_staff == {t: staff.get(t, 0) for t in tickets}
+    assert len({(p.ticket_id, p.day) for p in pages}) == len(pages)
 
 
 def test_archive_keeps_last_messages_of_closed_tickets(spark, table_dir):
@@ -35,9 +39,8 @@ def test_archive_keeps_last_messages_of_closed_tickets(spark, table_dir):
     for tid, d in docs.items():
         n = min(counts.get(tid, 0), 2000)
         assert d.message_count == n
-        suffix = "message" if n == 1 else "messages"
-        assert f"End of transcript — {n} {suffix}" in d.text
-        assert d.text.count("\n[") + d.text.startswith("[") >= n or n == 0
+        assert f"* Messages kept: {n}\n" in d.text
+        assert d.html.count("<li class=") == n
 
 
 def test_priority_classifier_beats_constant_on_holdout(spark, data_root):

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.json import string_field, strict_json
 from ..functions.columns import (
     CLOSED_STATUSES, OPEN_STATUSES, STATUS_CLOSED, first_filled, is_archived, is_closed,
     null_if_empty, trim_white, truncate_to_second,
@@ -248,10 +249,8 @@ def parse_priority_answer(raw: Column) -> Column:
     JSON object whose priority says so; anything else is 'normal'."""
     cleaned = trim_white(F.replace(F.replace(raw, F.lit("```json"), F.lit("")),
                                    F.lit("```"), F.lit("")))
-    is_object = cleaned.startswith("{") & cleaned.endswith("}")
-    value = F.get_json_object(cleaned, "$.priority")
-    return F.when(is_object & value.isin("low", "urgent"), value) \
-        .otherwise(F.lit("normal"))
+    value = string_field(strict_json(cleaned), "priority")
+    return F.when(value.isin("low", "urgent"), value).otherwise(F.lit("normal"))
 
 
 def apply_priority_responses(actions: DataFrame, tickets: DataFrame) -> DataFrame:

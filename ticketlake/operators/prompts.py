@@ -110,23 +110,23 @@ def draft_prompts(tickets: DataFrame, messages: DataFrame, faq: DataFrame,
                   templates: DataFrame) -> DataFrame:
     """A reply-draft request per OPEN ticket from its recent conversation window,
     the FAQ and the reply templates."""
-    window = conversation_slice(messages, 80, 20).withColumn("line", message_line())
-    lines = _joined_lines(window, "position")
     open_t = tickets.filter(is_open())
+    asked = messages.join(open_t.select(F.col("id").alias("ticket_id")), "ticket_id", "left_semi")
+    window = conversation_slice(asked, 80, 20).withColumn("line", message_line())
+    lines = _joined_lines(window, "position")
     staged = open_t.join(lines.withColumnRenamed("ticket_id", "id"), "id", "left")
     transcript = F.when(F.col("transcript").isNull(), F.lit(NO_MESSAGES)).otherwise(F.col("transcript"))
     staged = staged.select(
         "id", "subject", "category", "type", "description", transcript.alias("transcript"),
         faq_digest(faq).alias("faq"), template_digest(templates).alias("templates"))
     text = F.concat(
-        F.lit("Subject: "), or_empty("subject"),
-        F.lit("\nCategory: "), or_empty(first_filled("category", "type")),
-        F.lit("\nDescription: "), or_empty("description"),
-        F.lit("\n\nConversation so far:\n"), F.col("transcript"),
-        F.lit("\n\nKnowledge base:\n"), F.col("faq"),
-        F.lit("\n\nSaved reply templates:\n"), F.col("templates"),
-        F.lit("\n\nWrite a staff reply that can be posted in the ticket as it is. Do not "
-              "close the ticket unless the customer says the problem is solved."))
+        F.lit("Draft the next message that our support desk sends to this customer.\n\n<request topic='"),
+        or_empty(first_filled("category", "type")), F.lit("'>\n"), or_empty("subject"), F.lit("\n"),
+        or_empty("description"), F.lit("\n</request>\n<messages>\n"), F.col("transcript"),
+        F.lit("\n</messages>\n<facts>\n"), F.col("faq"),
+        F.lit("\n</facts>\n<phrases>\n"), F.col("templates"),
+        F.lit("\n</phrases>\n\nAnswer in the customer's language, rely on the facts, reuse a phrase "
+              "where it fits, and ask for whatever is still missing."))
     return staged.select(F.col("id").alias("ticket_id"), "transcript", "faq", "templates",
                          *_request(text, 350, 0.45))
 

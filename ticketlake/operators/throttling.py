@@ -214,7 +214,7 @@ def rate_limit_verdicts(requests: DataFrame, window_ms: int = RATE_WINDOW_MS) ->
     """Verdict per request to a rate-limited panel route, keyed by client address
     and route: ``count`` within the key's current window, ``allowed``,
     ``remaining`` (at least 0) and ``reset_at``."""
-    reqs = limited_requests(drop_copies(requests))
+    reqs = limited_requests(drop_copies(requests.select("id", "ip", "path", "ts")))
     return verdict_columns(fixed_window_counts(reqs, F.col("limit_key"), window_ms, "id"))
 
 

@@ -113,8 +113,10 @@ def purge_tickets(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
         after = a if after is None else after.unionByName(a)
     n_before = before.groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
     n_after = after.groupBy("table_name").agg(F.count(F.lit(1)).alias("k"))
-    return n_before.join(n_after, "table_name", "left").select(
-        "table_name", (F.col("n") - F.coalesce("k", F.lit(0))).cast("long").alias("deleted"),
+    names = spark.createDataFrame([(name,) for name in tables], "table_name string")
+    return names.join(n_before, "table_name", "left").join(n_after, "table_name", "left").select(
+        "table_name",
+        (F.coalesce("n", F.lit(0)) - F.coalesce("k", F.lit(0))).cast("long").alias("deleted"),
         F.coalesce("k", F.lit(0)).cast("long").alias("kept"))
 
 
@@ -161,8 +163,7 @@ def nightly_snapshot(spark: SparkSession, data_dir: str, out_dir: str,
     """Load with quarantine, apply all actions, settle close requests, archive old
     closed tickets.  Each step's output is a table under ``out_dir``; rerunning
     with the same ``out_dir`` after a stop resumes after the last finished step."""
-    loaded = step(spark, f"{out_dir}/1_loaded",
-                  lambda: validate_tickets(read_table(spark, data_dir, "tickets")).rows)
+    loaded = load_validated_tickets(spark, data_dir, f"{out_dir}/1_loaded")
     applied = step(spark, f"{out_dir}/2_applied", lambda: act.apply_ticket_actions(
         loaded, read_table(spark, data_dir, "ticket_actions")))
     settled = step(spark, f"{out_dir}/3_settled", lambda: settled_snapshot(

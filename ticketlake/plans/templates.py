@@ -31,7 +31,8 @@ def backfill_template_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_template_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tp.conform_and_backfill(_templates(spark, data_dir))
+    # the extract's own columns, so that a missing one is told from one that holds NULLs
+    return tp.conform_and_backfill(spark.read.parquet(f"{data_dir.rstrip('/')}/reply_templates.parquet"))
 
 
 def resolve_templates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import throttling as th
 from ..sources.tables import read_table
@@ -14,7 +15,9 @@ def rate_limit_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def login_limit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return th.login_limit_report(th.rate_limit_verdicts(read_table(spark, data_dir, "http_requests")))
+    requests = read_table(spark, data_dir, "http_requests")
+    login = requests.filter(th.limited_route(F.col("path")) == "/api/login")
+    return th.login_limit_report(th.rate_limit_verdicts(login))
 
 
 def cooldown_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,19 +129,6 @@ def conform_templates(df: DataFrame) -> DataFrame:
     return conform_schema(df, schemas.REPLY_TEMPLATES, schemas.TEMPLATE_DEFAULTS)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
-
-    For CPU-heavy per-row stages (regex masking, rendering) on inputs stored as a
-    few large files.  Inputs already split into at least as many partitions as
-    there are cores are returned unchanged, so large tables add no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def drop_copies(df: DataFrame) -> DataFrame:
     """Drop redelivered copies of events.
 
@@ -151,9 +138,3 @@ def drop_copies(df: DataFrame) -> DataFrame:
     plan a sort-based aggregate over every text column.
     """
     return df.distinct()
-
-
-def first_per_key(df: DataFrame, key: str, order: list) -> DataFrame:
-    """One row per ``key``: the first by ``order``."""
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
