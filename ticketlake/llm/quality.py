@@ -116,7 +116,7 @@ def fit_threshold(docs: DataFrame, labelled: DataFrame, weights: Column) -> floa
     """The score that :data:`KEEP_GOOD` of the labelled good documents reach."""
     good = word_hashes(docs.join(F.broadcast(labelled.where("good")), "doc_id", "left_semi"))
     cut = good.select(score(weights).alias("score")).agg(
-        F.percentile("score", F.lit(1 - KEEP_GOOD))).first()[0]
+        F.percentile_approx("score", 1 - KEEP_GOOD, LABELLED)).first()[0]
     return float("-inf") if cut is None else cut
 
 
