@@ -131,8 +131,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     nothing.  Other columns are ignored.
     """
     labelled = labelled_sample(labels)
-    weights = fit_weights(docs, labelled)
-    threshold = fit_threshold(docs, labelled, weights)
+    # the threshold comes from good documents that the weights have not seen, like most others
+    half = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(2)) == 0
+    weights = fit_weights(docs, labelled.where(half))
+    threshold = fit_threshold(docs, labelled.where(~half), weights)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (text_measures(docs).withColumn("score", score(weights)).drop("hashes")
             .withColumn("base_failed", failed)
