@@ -104,6 +104,12 @@ def distinct_pieces(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, pa.
     return coded.indices.to_numpy(zero_copy_only=False), coded.dictionary
 
 
+def distinct_numbers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, in order of appearance, and the index of each value among them."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
+
+
 def space_led_cuts(data: np.ndarray, ends: np.ndarray, spaces: np.ndarray = IS_SPACE) -> np.ndarray:
     """Cut all texts before each run of blanks: pieces are a run of blanks with the word after it."""
     blank = spaces[data]

@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .blocks import LOWER, blocks, span_hashes, word_bounds
+from .blocks import LOWER, blocks, distinct_numbers, span_hashes, word_bounds
 from .graphs import written
 
-BLOCK_DOCUMENTS = 8_192
+BLOCK_DOCUMENTS = 4_096
 #: Key of the token that ends every text, and the bit that tells words from grams.
 END = -1
 _WORD = np.uint64(1 << 63)
@@ -65,13 +65,13 @@ def _counted(docs: DataFrame) -> DataFrame:
                 for a, b in pieces:
                     data, ends = block.data[block.ends[a]:block.ends[b]], block.ends[a:b + 1] - block.ends[a]
                     words, bounds = text_words(data, ends)
-                    keys += [text_grams(data, ends).astype(np.int64), words]
+                    keys += [text_grams(data, ends), words]
                     weights += [np.repeat(learn[a:b], np.diff(ends)), np.repeat(learn[a:b], np.diff(bounds))]
                 for found, weight in ((keys[::2], weights[::2]), (keys[1::2], weights[1::2])):
-                    key, code = np.unique(np.concatenate(found), return_inverse=True)
+                    key, code = distinct_numbers(np.concatenate(found))
                     n = np.bincount(code, np.concatenate(weight), minlength=len(key)).astype(np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(key), group, np.int64)), pa.array(key), pa.array(n)],
+                        [pa.array(np.full(len(key), group, np.int64)), pa.array(key.astype(np.int64)), pa.array(n)],
                         ["block", "key", "n"])
 
     return docs.mapInArrow(count, "block bigint, key bigint, n bigint")
@@ -142,9 +142,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
         base = lambda n: np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
         for block in blocks(rows.combine_chunks().to_batches()):
             words, bounds = text_words(block.data, block.ends)
+            words, each = distinct_numbers(words)
             at = np.searchsorted(keys, words)
-            n = np.where(keys[at] == words, values[at], 0.0)
-            grams, code = np.unique(text_grams(block.data, block.ends), return_inverse=True)
+            n = np.where(keys[at] == words, values[at], 0.0)[each]
+            grams, code = distinct_numbers(text_grams(block.data, block.ends))
             costs = values[np.searchsorted(keys, grams.astype(np.int64))][code]
             per = lambda x, cuts: np.diff(np.append(0, np.cumsum(x))[cuts])
             out.append(pa.table({
