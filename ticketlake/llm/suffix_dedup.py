@@ -131,6 +131,8 @@ def _pieces(docs: DataFrame, runs: DataFrame) -> DataFrame:
         for batch in batches:
             for doc_id, text, runs in zip(batch.column("doc_id").to_pylist(),
                                           batch.column("text").to_pylist(), batch.column("runs")):
+                if not runs.is_valid:
+                    continue
                 start, count, key, hot = (runs.values.field(i).to_numpy(zero_copy_only=False)
                                           for i in range(4))
                 if hot.any():
@@ -146,7 +148,8 @@ def _pieces(docs: DataFrame, runs: DataFrame) -> DataFrame:
                              pa.binary())], ["key", "doc_id", "start", "piece"])
 
     grouped = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "key", "hot")).alias("runs"))
-    return docs.join(grouped, "doc_id").mapInArrow(cut, "key bigint, doc_id bigint, start int, piece binary")
+    # a left join, as when the documents are cut: both then read one shuffle of the texts
+    return docs.join(grouped, "doc_id", "left").mapInArrow(cut, "key bigint, doc_id bigint, start int, piece binary")
 
 
 def _later_copies(pieces: pa.Table) -> pa.RecordBatch:
