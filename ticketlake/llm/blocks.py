@@ -33,7 +33,7 @@ class Block(NamedTuple):
     ends: np.ndarray
 
 
-def blocks(batches: Iterable[pa.RecordBatch], limit: int = 4 << 20,
+def blocks(batches: Iterable[pa.RecordBatch], limit: int = 1 << 19,
            column: str = "text") -> Iterator[Block]:
     """The batches' rows in runs of about ``limit`` bytes of text; a null text is empty."""
     for batch in batches:

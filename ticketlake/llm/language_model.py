@@ -140,7 +140,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         keys, values = np.append(keys[order], np.iinfo(np.int64).max), np.append(values[order], 0.0)
         out = []
         base = lambda n: np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
-        for block in blocks(rows.combine_chunks().to_batches()):
+        for block in blocks(rows.combine_chunks().to_batches(), 4 << 20):
             words, bounds = text_words(block.data, block.ends)
             words, each = distinct_numbers(words)
             at = np.searchsorted(keys, words)

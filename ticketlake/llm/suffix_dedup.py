@@ -29,7 +29,7 @@ LENGTH, GRAM = 100, 40
 #: Beyond so many occurrences an anchor's windows are dealt out by their own content.
 HOT = 20_000
 #: Bytes of pieces that a task sorts at once.
-SORTED = 8 << 20
+SORTED = 2 << 20
 _WORDS = LENGTH // 8 + 1
 
 
