@@ -7,13 +7,17 @@ stream functions run continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import new_run_dir
 from ..sources.tables import read_table
 from ..streaming import ingest as si
+from ..streaming import reminders as sr
 from ..streaming import state as ss
 from ..streaming.sinks import run_available
+from . import DEFAULT_AS_OF
 from .ingest import STAFF_ROLE_IDS
 
 
@@ -60,3 +64,9 @@ def stream_cooldown_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     run_available(lambda: ss.cooldown_stream(spark, data_dir, out))
     return ss.current_verdicts(spark, out, "ticket_id", ss.COOLDOWN_VERDICT_SCHEMA).select(
         "ticket_id", "user_id", "ts", "accepted", "wait_seconds")
+
+
+def stream_reminders(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    out = new_run_dir(spark, "stream_reminders")
+    run_available(lambda: sr.reminders_stream(spark, data_dir, out))
+    return sr.current_reminders(spark, read_table(spark, data_dir, "tickets"), out, as_of)

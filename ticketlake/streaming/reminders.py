@@ -1,148 +1,46 @@
 """Continuous stale-ticket reminders over the message stream.
 
-Per ticket, a stateful processor keeps the ticket's opening and closing times
-(seeded from the tickets table as initial state, so tickets without any message
-still get reminders), the messages not yet applied, the newest applied message and
-the last reminder.  Whenever the event-time watermark passes a buffered message
-or the next due reminder, it replays them in time order: a reminder is due at the
-later of (last customer message, or opening) + ``threshold`` and last reminder +
-``cooldown``; a staff message or the close cancels it.  Reminders carry their due
-time, not the processing time.
-
-The watermark only moves with incoming events, so a replay of a finished log ends
-with a clock tick: rows of a ``clock`` stream (one ``ts`` column) advance event
-time without being messages.  Messages that arrive more than ``delay`` behind the
-newest event already seen are dropped as late, as for any watermarked stream; set
-``delay`` to the log's lateness bound.  Within one micro-batch any order is fine.
+A customer message opens a wait that the ticket's next message ends.  During a wait reminders
+fall due at fixed distances from its start, so a message changes only the wait that it falls
+into, however late it arrives.  Each micro-batch appends its messages to a history and logs the
+waits that they open or shorten.  An end only ever moves forward in time as more messages
+arrive, so the earliest logged end of a wait is the right one, whatever the order of arrival.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import datetime
+from datetime import datetime, timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from ..functions.columns import epoch_micros, is_open
+from ..functions.columns import epoch_micros, is_open, ntz_from_epoch_micros, ntz_literal
 from ..sources import schemas
-from .sinks import read_stream
-
-OUTPUT = T.StructType([T.StructField("ticket_id", T.StringType()),
-                       T.StructField("reminder_at", T.TimestampNTZType()),
-                       T.StructField("wait_minutes", T.LongType())])
-CLOCK_SCHEMA = T.StructType([T.StructField("ts", T.TimestampNTZType())])
-_MIN_US = 60_000_000
-
-
-def _us(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
-
-class ReminderProcessor(StatefulProcessor):
-    """Event-time reminder schedule per ticket (see module docstring)."""
-
-    def __init__(self, threshold_min: int, cooldown_min: int, until: datetime | None):
-        self.threshold = threshold_min * _MIN_US
-        self.cooldown = cooldown_min * _MIN_US
-        self.until = None if until is None else _us(until)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.ticket = handle.getValueState(
-            "ticket", "opened_us long, close_us long")
-        self.pending = handle.getListState("pending", "t long, id long, staff boolean")
-        self.current = handle.getValueState(
-            "current", "has_msg boolean, ref_us long, staff boolean, last_rem long")
-
-    def _load(self):
-        cur = self.current.get() if self.current.exists() else None
-        if cur is None:
-            return {"has_msg": False, "ref_us": None, "staff": False, "last_rem": None}
-        return {"has_msg": bool(cur[0]), "ref_us": cur[1], "staff": bool(cur[2]),
-                "last_rem": cur[3]}
-
-    def _due(self, info, cur):
-        if info is None or (cur["has_msg"] and cur["staff"]):
-            return None
-        ref = cur["ref_us"] if cur["has_msg"] else info[0]
-        if ref is None:
-            return None
-        due = ref + self.threshold
-        if cur["last_rem"] is not None:
-            due = max(due, cur["last_rem"] + self.cooldown)
-        if self.until is not None and due > self.until:
-            return None
-        if info[1] is not None and due >= info[1]:
-            return None
-        return due
-
-    def _advance(self, key, watermark_us: int) -> Iterator[pd.DataFrame]:
-        info = self.ticket.get() if self.ticket.exists() else None
-        cur = self._load()
-        pending = sorted((tuple(r) for r in (self.pending.get() or [])),
-                         key=lambda r: (r[0], r[1]))
-        out_t, out_w = [], []
-        while True:
-            nxt = pending[0] if pending and pending[0][0] < watermark_us else None
-            due = self._due(info, cur)
-            if due is not None and due < watermark_us and (nxt is None or due < nxt[0]):
-                ref = cur["ref_us"] if cur["has_msg"] else info[0]
-                out_t.append(due)
-                out_w.append((due - ref) // _MIN_US)
-                cur["last_rem"] = due
-            elif nxt is not None:
-                pending.pop(0)
-                cur.update(has_msg=True, ref_us=nxt[0], staff=bool(nxt[2]))
-            else:
-                break
-        for t in self.handle.listTimers():
-            self.handle.deleteTimer(t)
-        self.pending.clear()
-        if info is not None and info[1] is not None and watermark_us > info[1] and not pending:
-            # Closed and fully replayed up to the close: nothing can fire any more.
-            self.ticket.clear()
-            self.current.clear()
-        else:
-            self.current.update((cur["has_msg"], cur["ref_us"], cur["staff"], cur["last_rem"]))
-            if pending:
-                self.pending.put([(int(t), int(i), bool(b)) for t, i, b in pending])
-            wake = [x for x in (pending[0][0] if pending else None, self._due(info, cur))
-                    if x is not None]
-            if wake:
-                self.handle.registerTimer(min(wake) // 1000 + 1)
-        if out_t:
-            yield pd.DataFrame({
-                "ticket_id": [key[0]] * len(out_t),
-                "reminder_at": pd.to_datetime(pd.Series(out_t, dtype="int64"), unit="us"),
-                "wait_minutes": pd.Series(out_w, dtype="int64")})
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        row = initialState.iloc[0]
-        opened = None if pd.isna(row["opened_at"]) else _us(row["opened_at"])
-        close = None if pd.isna(row["close_at"]) else _us(row["close_at"])
-        self.ticket.update((opened, close))
-        due = self._due((opened, close), self._load())
-        if due is not None:
-            self.handle.registerTimer(due // 1000 + 1)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        for pdf in rows:
-            pdf = pdf[pdf["t"].notna()]
-            if len(pdf):
-                self.pending.appendList([
-                    (int(t), int(i), bool(b) if not pd.isna(b) else False)
-                    for t, i, b in zip(pdf["t"], pdf["id"], pdf["staff"])])
-        yield from self._advance(key, timerValues.getCurrentWatermarkInMs() * 1000)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._advance(key, timerValues.getCurrentWatermarkInMs() * 1000)
-
-    def close(self) -> None:
-        pass
+from .sinks import read_log, read_stream, write_batch
+
+_MINUTE = 60_000_000
+MESSAGE_SCHEMA = T.StructType([schemas.TICKET_MESSAGES[c] for c in
+                                       ("ticket_id", "id", "is_staff", "sent_at")])
+WAIT_SCHEMA = "ticket_id string, id bigint, since timestamp_ntz, until timestamp_ntz"
+
+
+def customer_waits(messages: DataFrame) -> DataFrame:
+    """Waits opened by customer messages: ticket_id, id, since, until (null: still open).
+
+    ``messages`` has ``batch_id`` too; the wait's ``batch_id`` is the later one of the two
+    messages that bound it.  The next message is looked up within a ticket's day, and over the
+    days' first messages, so that a very busy ticket is never sorted whole.
+    """
+    place = F.struct("sent_at", "id", "batch_id")
+    dated = messages.withColumn("day", F.to_date("sent_at"))
+    within = Window.partitionBy("ticket_id", "day").orderBy("sent_at", "id")
+    days = dated.groupBy("ticket_id", "day").agg(F.min(place).alias("first")).select(
+        "ticket_id", "day", F.lead("first").over(Window.partitionBy("ticket_id").orderBy("day")).alias("later"))
+    return (dated.withColumn("next", F.lead(place).over(within)).where("not is_staff")
+            .join(days, ["ticket_id", "day"]).withColumn("next", F.coalesce("next", "later"))
+            .select("ticket_id", "id", F.col("sent_at").alias("since"), F.col("next.sent_at").alias("until"),
+                    F.greatest("batch_id", "next.batch_id").alias("batch_id")))
 
 
 def reminder_tickets(tickets: DataFrame) -> DataFrame:
@@ -150,41 +48,55 @@ def reminder_tickets(tickets: DataFrame) -> DataFrame:
     carry the close time that ends their reminders."""
     return tickets.filter(F.col("opened_at").isNotNull() & F.col("channel_id").isNotNull()) \
         .select(F.col("id").alias("ticket_id"), "opened_at",
-                F.when(~F.coalesce(is_open(), F.lit(False)), F.col("closed_at")).alias("close_at"))
-
-
-def reminders_stream(spark: SparkSession, source_dir: str, tickets: DataFrame, clock_dir: str | None,
-                     out_dir: str, threshold: int = 30, cooldown: int = 30,
-                     until: datetime | None = None, delay: str = "10 minutes",
-                     available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Start the reminder stream: ``ticket_messages`` files under ``source_dir``
-    (plus clock ticks under ``clock_dir``) to ``out_dir/reminders``."""
-    msgs = read_stream(spark, source_dir, "ticket_messages", schemas.TICKET_MESSAGES,
-                       max_files_per_trigger)
-    # Event time for the watermark is the zone-less time read as UTC, so watermark
-    # values and the processor's microseconds agree whatever the session zone.
-    events = msgs.select("ticket_id", F.timestamp_micros(epoch_micros("sent_at")).alias("event_time"),
-                         epoch_micros("sent_at").alias("t"),
-                         "id", F.col("is_staff").alias("staff"))
-    if clock_dir is not None:
-        ticks = spark.readStream.schema(CLOCK_SCHEMA).parquet(clock_dir).select(
-            F.lit(None).cast("string").alias("ticket_id"),
-            F.timestamp_micros(epoch_micros("ts")).alias("event_time"),
-            F.lit(None).cast("long").alias("t"), F.lit(None).cast("long").alias("id"),
-            F.lit(None).cast("boolean").alias("staff"))
-        events = events.unionByName(ticks)
-    # Clock ticks must reach the watermark before they are dropped; a predicate
-    # that also reads the event-time column is not pushed below the watermark.
-    keyed = (events.withWatermark("event_time", delay)
-             .filter(F.col("ticket_id").isNotNull() | F.col("event_time").isNull()))
-    initial = reminder_tickets(tickets).groupBy("ticket_id")
-    out = keyed.groupBy("ticket_id").transformWithStateInPandas(
-        statefulProcessor=ReminderProcessor(threshold, cooldown, until),
-        outputStructType=OUTPUT, outputMode="Append", timeMode="EventTime",
-        initialState=initial, eventTimeColumnName="")
-    writer = (out.writeStream.format("parquet")
-              .option("checkpointLocation", f"{out_dir}/_checkpoints/reminders")
-              .outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime="1 minute")
-    return writer.start(f"{out_dir}/reminders")
+                F.when(~F.coalesce(is_open(), F.lit(False)), F.col("closed_at")).alias("close_at")).distinct()
+
+
+def reminders_stream(spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True,
+                     max_files_per_trigger: int | None = None):
+    """Log the waits of the ``ticket_messages`` stream under ``out_dir`` (see :func:`current_reminders`)."""
+    messages = read_stream(spark, source_dir, "ticket_messages", schemas.TICKET_MESSAGES,
+                           max_files_per_trigger)
+    messages = messages.where("ticket_id is not null and sent_at is not null").select(
+        "ticket_id", "id", F.coalesce("is_staff", F.lit(False)).alias("is_staff"), "sent_at")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out_dir}/messages", batch_id)
+        history = read_log(spark, f"{out_dir}/messages", MESSAGE_SCHEMA).where(F.col("batch_id") <= batch_id)
+        touched = history.where(F.col("batch_id") == batch_id).select("ticket_id").distinct()
+        known = (history.join(touched, "ticket_id", "left_semi")
+                 .groupBy(*MESSAGE_SCHEMA.fieldNames()).agg(F.min("batch_id").alias("batch_id")))
+        write_batch(customer_waits(known).where(F.col("batch_id") == batch_id).drop("batch_id"),
+                    f"{out_dir}/waits", batch_id)
+
+    writer = messages.writeStream.foreachBatch(on_batch).option(
+        "checkpointLocation", f"{out_dir}/_checkpoints/reminders")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def current_reminders(spark: SparkSession, tickets: DataFrame, out_dir: str, as_of: datetime,
+                      threshold: int = 30, cooldown: int = 30) -> DataFrame:
+    """Every reminder due up to ``as_of`` by the messages streamed so far.
+
+    The first one of a wait is due after ``threshold`` minutes, the next ones every ``cooldown``
+    minutes, until a message or the ticket's close.  A ticket without messages waits from its
+    opening.  ``cooldown`` may not exceed ``threshold``: it would reach into the next wait.
+    """
+    if cooldown > threshold:
+        raise ValueError("a cooldown longer than the threshold reaches into the next wait")
+    waits = (spark.read.schema(WAIT_SCHEMA).parquet(f"{out_dir}/waits")
+             .groupBy("ticket_id", "id", "since").agg(F.min("until").alias("until")))
+    first = read_log(spark, f"{out_dir}/messages", MESSAGE_SCHEMA).groupBy("ticket_id").agg(
+        F.min("sent_at").alias("until"))
+    live = reminder_tickets(tickets)
+    waits = waits.join(live, "ticket_id").select("ticket_id", "since", "until", "close_at").unionByName(
+        live.join(first, "ticket_id", "left").select(
+            "ticket_id", F.col("opened_at").alias("since"), "until", "close_at"))
+    end = F.least("until", "close_at", ntz_literal(as_of + timedelta(microseconds=1)))
+    start, pause = threshold * _MINUTE, cooldown * _MINUTE
+    due = waits.select("ticket_id", epoch_micros("since").alias("since"), epoch_micros(end).alias("end")) \
+        .where(F.col("since") + start < F.col("end")) \
+        .select("ticket_id", "since", F.explode(F.sequence(
+            F.col("since") + start, F.col("end") - 1, F.lit(pause).cast("bigint"))).alias("at"))
+    return due.select("ticket_id", ntz_from_epoch_micros("at").alias("reminder_at"),
+                      F.floor((F.col("at") - F.col("since")) / _MINUTE).cast("bigint").alias("wait_minutes"))
