@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .tables import write_table
 
@@ -35,3 +36,20 @@ def step(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> Data
     if not is_committed(spark, path):
         write_table(build(), path)
     return spark.read.parquet(path)
+
+
+def append_new(rows: DataFrame, path: str, key: str, row_id: str | None = None) -> DataFrame:
+    """Append the rows whose ``key`` the table at ``path`` lacks, and return the whole table.
+
+    ``row_id`` names a column of unique numbers, assigned on write, above those in the table.
+    """
+    spark, last = rows.sparkSession, -1
+    if is_committed(spark, path):
+        table = spark.read.parquet(path)
+        rows = rows.join(table.select(key), key, "left_anti").select(*rows.columns)
+        if row_id:
+            last = table.agg(F.coalesce(F.max(row_id), F.lit(-1))).first()[0]
+    if row_id:
+        rows = rows.select((F.monotonically_increasing_id() + F.lit(last + 1)).alias(row_id), "*")
+    rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
