@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .blocks import LOWER, blocks, span_hashes, word_bounds
+from .graphs import written
 from .spans import cut_documents
 
 _SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?"))
@@ -67,8 +68,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """Byte spans (doc_id, start, stop) of runs of repeated units with ``min_words`` words or more."""
     units = corpus_units(docs)
     place = F.struct("doc_id", "start")
-    first = (units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("first < last").select("digest", "first"))
+    # a table of its own, so that Spark can split the join where one digest has very many units
+    first = written(units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                    .where("first < last").select("digest", "first"), "repeated-units")
     repeats = (units.join(first, "digest").where(place > F.col("first"))
                .groupBy("doc_id").agg(F.sort_array(F.collect_list(
                    F.struct("seq", "start", "stop", "words"))).alias("units")))

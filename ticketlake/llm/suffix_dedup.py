@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .blocks import blocks, ragged, span_hashes
+from .graphs import written
 from .spans import cut_documents, merge_spans
 
 LENGTH, GRAM = 100, 40
@@ -193,8 +194,9 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     """Byte spans (doc_id, start, stop) covered by windows that start earlier elsewhere."""
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
     runs = _corpus_anchors(docs)
-    often = runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(
-        "key", (F.col("n") > HOT).alias("hot"))
+    # a table of its own, so that Spark can split the join where one anchor occurs very often
+    often = written(runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(
+        "key", (F.col("n") > HOT).alias("hot")), "anchors")
     pieces = _pieces(docs, runs.join(often, "key"))
 
     def sort(batches) -> Iterator[pa.RecordBatch]:
