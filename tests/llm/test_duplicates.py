@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
-from conftest import PASSAGE
+from conftest import PASSAGE, prose
 
 from ticketlake.llm import decontamination, near_duplicates, passages, suffix_dedup
 
@@ -62,6 +62,19 @@ def test_repeated_passage_goes_from_the_later_document(docs, no_docs):
     assert passages.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_repeated_passage_goes_whole_from_running_text(spark):
+    def plain(seed, words):
+        return re.sub("[.,\\n]", "", prose(seed, words))
+
+    cut = plain(901, 12) + ". " + plain(902, 15) + ". " + plain(903, 12)
+    whole = plain(904, 25)
+    table = [(i, f"{plain(910 + i, 30)} {passage} {plain(920 + i, 30)}")
+             for i, passage in enumerate([cut, cut.upper(), whole, whole, plain(905, 19), plain(905, 19)])]
+    docs = spark.createDataFrame(table, "doc_id bigint, text string")
+    found = {r.doc_id: r.text for r in passages.remove_repeated_passages(docs).collect()}
+    assert found == {i: text if i not in (1, 3) else f"{plain(910 + i, 30)}  {plain(920 + i, 30)}" for i, text in table}
+
+
 def test_passages_are_found_within_the_edit_budget(spark, docs, no_docs):
     changed = PASSAGE[:40] + "#" + PASSAGE[41:200] + PASSAGE[202:]
     benchmark = spark.createDataFrame(

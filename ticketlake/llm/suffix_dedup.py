@@ -87,21 +87,22 @@ def sort_windows(data: np.ndarray, at: np.ndarray, shallow: int = 2) -> tuple[np
         left = left[leaves[ranked]]
 
 
-def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchors(data: np.ndarray, ends: np.ndarray, length: int = LENGTH,
+            gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring windows with the same anchor: first start, number, anchor's hash."""
-    if len(data) < LENGTH:
+    if len(data) < length:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
-    at = np.arange(len(data) - GRAM + 1)
-    hashes = span_hashes(data, at, at + GRAM)
+    at = np.arange(len(data) - gram + 1)
+    hashes = span_hashes(data, at, at + gram)
     low = (hashes & ~np.uint64((1 << 28) - 1)) | at.astype(np.uint64)
-    wide, span = LENGTH - GRAM + 1, 1
+    wide, span = length - gram + 1, 1
     while span < wide:
         step = min(span, wide - span)
         low = np.minimum(low[:-step], low[step:])
         span += step
     anchor = (low & np.uint64((1 << 28) - 1)).astype(np.int64)
     inside = np.zeros(len(anchor), bool)
-    sizes = np.maximum(np.diff(ends) - LENGTH + 1, 0)
+    sizes = np.maximum(np.diff(ends) - length + 1, 0)
     inside[ragged(ends[:-1], sizes)] = True
     text = np.repeat(np.arange(len(ends) - 1), np.diff(ends))[:len(anchor)]
     fresh = np.append(True, (np.diff(anchor) != 0) | (np.diff(text) != 0))
