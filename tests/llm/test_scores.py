@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -37,15 +38,15 @@ def test_byte_model_equals_a_sequential_one(docs, rows, no_docs):
     learned = [t or "" for i, t in rows if i is None or zlib.crc32(str(i).encode()) % 10]
     follow: dict[bytes, Counter] = {}
     for text in learned:
-        data = b"\0\0\0" + text.encode()
-        for at in range(3, len(data)):
-            for size in range(4):
+        data = bytes(5) + text.encode()
+        for at in range(5, len(data)):
+            for size in range(6):
                 follow.setdefault(data[at - size:at], Counter())[data[at]] += 1
 
     def cost(context, symbol):
         total, excluded = 0.0, set()
-        for size in (3, 2, 1, 0):
-            seen = follow.get(context[3 - size:], Counter())
+        for size in (5, 4, 3, 2, 1, 0):
+            seen = follow.get(context[5 - size:], Counter())
             fresh = [s for s in seen if s not in excluded]
             weight = sum(seen[s] for s in fresh) + len(fresh)
             if symbol in seen:
@@ -57,12 +58,25 @@ def test_byte_model_equals_a_sequential_one(docs, rows, no_docs):
 
     found = {r.doc_id: r for r in language_model.score_documents(docs).collect()}
     for i, text in rows:
-        data = b"\0\0\0" + (text or "").encode()
-        assert found[i].score == pytest.approx(sum(cost(data[k - 3:k], data[k]) for k in range(3, len(data))))
+        data = bytes(5) + (text or "").encode()
+        assert found[i].score == pytest.approx(sum(cost(data[k - 5:k], data[k]) for k in range(5, len(data))))
         assert found[i].n_tokens == len(re.findall(r"[^\x20\x09-\x0D]+", text or "")) + 1
     assert language_model.score_documents(no_docs).count() == 0
 
 
+def test_byte_model_beats_word_counts_where_words_follow_each_other(spark):
+    rng, letters, table = random.Random(7), "bcdfghjklmnpqrstvwxz", []
+    for i in range(60):
+        at, words = i % 20, []
+        for _ in range(200):
+            words.append(letters[at] + "an")
+            at = (at * 3 + rng.choice([1, 8])) % 20
+        table.append((i, " ".join(words)))
+    docs = spark.createDataFrame(table, "doc_id bigint, text string")
+    held_out = [r for r in language_model.score_documents(docs).collect() if r.held_out]
+    assert held_out and sum(r.score for r in held_out) > sum(r.base_score for r in held_out) / 2
+
+
 def test_licences_are_told_apart(spark, no_docs):
     notices = ["Released under the MIT License.", "Licensed under the Apache License, Version 2.0.",
                "All rights reserved.", "Licensed under CC BY-NC 4.0."]

@@ -1,10 +1,10 @@
 """Prediction by partial matching over bytes, learned from the corpus and applied to it.
 
-A byte is predicted from the three bytes before it.  If that context never led to the byte, the
-model escapes to the two, the one and then no byte before it, and last to all bytes alike; an
+A byte is predicted from the :data:`CONTEXT` bytes before it.  If they never led to the byte, the
+model escapes to ever fewer bytes before it, to none, and last to all bytes alike; an
 escape costs the share of distinct followers (method C), and symbols that the longer context
 already offered are excluded below it.  Since a context's followers also follow its suffix, the
-probability of a byte depends on its four-byte gram alone.  So the trie is a table of grams,
+probability of a byte depends on the gram that it ends alone.  So the trie is a table of grams,
 and Spark computes every gram's log probability with joins between its levels.
 
 Texts are scored in blocks of :data:`BLOCK_DOCUMENTS` ids: a block asks for its distinct grams
@@ -24,17 +24,19 @@ from .blocks import LOWER, blocks, distinct_numbers, span_hashes, word_bounds
 from .graphs import written
 
 BLOCK_DOCUMENTS = 4_096
+#: Bytes of the longest context.  With the byte after it a gram has six, so keys stay positive.
+CONTEXT = 5
 #: Key of the token that ends every text, and the bit that tells words from grams.
 END = -1
 _WORD = np.uint64(1 << 63)
 
 
 def text_grams(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The four-byte gram that ends at each byte; a text is preceded by zero bytes."""
-    wide, at = data.astype(np.uint32), np.arange(len(data)) - np.repeat(ends[:-1], np.diff(ends))
+    """The gram that ends at each byte; a text is preceded by zero bytes."""
+    wide, at = data.astype(np.uint64), np.arange(len(data)) - np.repeat(ends[:-1], np.diff(ends))
     grams = wide.copy()
-    for back in (1, 2, 3):
-        grams[back:] |= np.where(at[back:] >= back, wide[:-back] << np.uint32(8 * back), np.uint32(0))
+    for back in range(1, CONTEXT + 1):
+        grams[back:] |= np.where(at[back:] >= back, wide[:-back] << np.uint64(8 * back), np.uint64(0))
     return grams
 
 
@@ -78,36 +80,40 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 
 def gram_scores(grams: DataFrame) -> DataFrame:
-    """key and value: the log10 probability of each gram's last byte after its first three.
+    """key and value: the log10 probability of each gram's last byte after the others.
 
     ``grams`` has key and n, its count in the training texts.
     """
     levels = [grams.select("key", "n")]
-    for size in (3, 2, 1):
-        levels.insert(0, levels[0].groupBy(F.col("key").bitwiseAND((1 << 8 * size) - 1).alias("key"))
-                      .agg(F.sum("n").alias("n")))
-    out = grams.select("key")
+    for size in range(CONTEXT, 0, -1):
+        levels.insert(0, written(levels[0].groupBy(F.col("key").bitwiseAND((1 << 8 * size) - 1).alias("key"))
+                                 .agg(F.sum("n").alias("n")), "grams"))
+    # the longest context answers for all grams met in training; only the others escape
+    out = grams.where("n = 0").select("key")
     for k, level in enumerate(levels):
         mask = (1 << 8 * k) - 1
         seen = level.where("n > 0")
         lower = levels[k - 1].select(F.col("key").alias("suffix"), F.col("n").alias("below")) if k else None
         seen = seen.withColumn("suffix", F.col("key").bitwiseAND(mask))
         seen = seen.join(lower, "suffix") if k else seen.withColumn("below", F.lit(0))
-        contexts = seen.groupBy(F.shiftright("key", 8).alias(f"context{k}")).agg(
-            F.sum("n").alias(f"n{k}"), F.count("*").alias(f"d{k}"), F.sum("below").alias(f"e{k}"))
+        contexts = written(seen.groupBy(F.shiftright("key", 8).alias(f"context{k}")).agg(
+            F.sum("n").alias(f"n{k}"), F.count("*").alias(f"d{k}"), F.sum("below").alias(f"e{k}")), "contexts")
         out = (out.withColumn(f"gram{k}", F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1))
                .withColumn(f"context{k}", F.shiftright(f"gram{k}", 8))
                .join(level.select(F.col("key").alias(f"gram{k}"), F.col("n").alias(f"c{k}")), f"gram{k}")
                .join(contexts, f"context{k}", "left"))
     zero = F.lit(0)
     value: Column = -F.log10(F.lit(256) - F.coalesce("d0", zero))
-    for k in range(4):
-        above = (F.coalesce(f"e{k + 1}", zero), F.coalesce(f"d{k + 1}", zero)) if k < 3 else (zero, zero)
+    for k in range(CONTEXT + 1):
+        above = (F.coalesce(f"e{k + 1}", zero), F.coalesce(f"d{k + 1}", zero)) if k < CONTEXT else (zero, zero)
         fresh = F.coalesce(f"d{k}", zero) - above[1]
         total = F.coalesce(f"n{k}", zero) - above[0] + fresh
         value = (F.when(F.col(f"c{k}") > 0, F.log10(F.col(f"c{k}") / total))
                  .when(fresh > 0, F.log10(fresh / total) + value).otherwise(value))
-    return out.select("key", value.alias("value"))
+    met = (grams.where("n > 0").withColumn(f"context{CONTEXT}", F.shiftright("key", 8))
+           .join(contexts, f"context{CONTEXT}"))
+    known = F.log10(F.col("n") / (F.col(f"n{CONTEXT}") + F.col(f"d{CONTEXT}")))
+    return out.select("key", value.alias("value")).unionByName(met.select("key", known.alias("value")))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
