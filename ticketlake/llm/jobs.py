@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from . import (
-    decontamination, language_model, licences, near_duplicates, passages, quality, segmentation,
+    clusters, decontamination, language_model, licences, near_duplicates, passages, quality, segmentation,
     suffix_dedup, token_counts, token_files,
 )
 
@@ -82,3 +82,8 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in all documents, by family."""
     return licences.find_licences(_table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen clusters of the embedding table, with how tight each one is."""
+    return clusters.cluster_vectors(_table(spark, data_dir, "embeddings"))
