@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from . import (
-    clusters, decontamination, language_model, licences, near_duplicates, passages, quality, segmentation,
-    suffix_dedup, token_counts, token_files,
+    clusters, decontamination, language_model, licences, near_duplicates, passages, personal_data,
+    quality, segmentation, suffix_dedup, token_counts, token_files,
 )
 
 
@@ -87,3 +87,15 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen clusters of the embedding table, with how tight each one is."""
     return clusters.cluster_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names addresses, cards and telephones, as counts, a digest and a list."""
+    def listed(spans) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    certain = F.filter("spans", lambda s: s["certain"])
+    return personal_data.find_personal_data(_table(spark, data_dir, "documents")).select(
+        "doc_id", *[F.size(F.filter(certain, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+                    for kind in personal_data.KINDS],
+        F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .blocks import blocks
 from .graphs import written
 
 WORD = re.compile("[a-zÀ-ÿ]+")
@@ -52,12 +53,12 @@ def count_words(docs: DataFrame, letters: int = 5, times: int = 3) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(counts, pa.int64())],
                                               ["word", "n"])
 
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
+        for block in blocks(batches):
+            for text in block.rows.column("text").to_pylist():
                 if text:
                     seen.update(WORD.findall(lower_ascii(text)))
-                if len(seen) > 500_000:
-                    yield rows()
+            if len(seen) > 200_000:
+                yield rows()
         yield rows()
 
     return (docs.select("text").mapInArrow(count, "word string, n bigint")
