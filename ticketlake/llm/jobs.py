@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
@@ -91,11 +91,13 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document names addresses, cards and telephones, as counts, a digest and a list."""
-    def listed(spans) -> F.Column:
+    def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     certain = F.filter("spans", lambda s: s["certain"])
     return personal_data.find_personal_data(_table(spark, data_dir, "documents")).select(
-        "doc_id", *[F.size(F.filter(certain, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
-                    for kind in personal_data.KINDS],
+        "doc_id", *map(count, personal_data.KINDS),
         F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
