@@ -10,7 +10,8 @@ import duckdb
 
 TABLES = ("tickets", "ticket_messages", "ticket_logs", "chat_events", "ticket_actions",
           "http_requests", "ticket_requests", "ticket_channels", "template_changes",
-          "ticket_categories", "reply_templates", "ai_faq")
+          "ticket_categories", "reply_templates", "ai_faq", "ai_channels", "panel_changes",
+          "model_responses", "ticket_ratings")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

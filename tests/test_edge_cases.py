@@ -207,51 +207,6 @@ def test_chat_ingest_lowest_delivery_wins_and_filters(spark):
     assert out["m5"].attachments == '[{"name":"a.png","url":"https://cdn.example.test/a.png","type":""}]'
 
 
-def test_faq_change_feed(spark):
-    from ticketlake.operators.lookups import merge_faq_changes
-
-    t0 = datetime(2025, 1, 1)
-    faq = _frame(spark, schemas.AI_FAQ, [
-        {"id": 1, "title": "Refunds", "content": "Within 14 days", "category": "billing",
-         "enabled": True, "created_at": t0, "updated_at": t0},
-        {"id": 2, "title": "Old", "content": "Gone soon", "category": "general",
-         "enabled": True, "created_at": t0, "updated_at": t0}])
-    feed = _frame(spark, schemas.FAQ_CHANGES, [
-        {"seq": 1, "op": "update", "set_fields": ["content"], "id": 1, "content": "  30 days ",
-         "actor_id": "a", "ts": AS_OF},
-        {"seq": 2, "op": "delete", "set_fields": [], "id": 2, "actor_id": "a", "ts": AS_OF},
-        {"seq": 3, "op": "insert", "set_fields": ["title", "content"], "id": 3, "title": " Hours ",
-         "content": "9-17", "actor_id": "a", "ts": AS_OF},
-        {"seq": 4, "op": "insert", "set_fields": ["title"], "id": 4, "title": "No content",
-         "actor_id": "a", "ts": AS_OF},
-        {"seq": 5, "op": "update", "set_fields": ["enabled"], "id": 3, "enabled": None,
-         "actor_id": "a", "ts": AS_OF + timedelta(hours=1)}])
-    out = {r.id: r for r in merge_faq_changes(faq, feed).collect()}
-    assert set(out) == {1, 3}
-    assert (out[1].content, out[1].updated_at, out[1].title) == ("30 days", AS_OF, "Refunds")
-    assert (out[3].title, out[3].category, out[3].enabled, out[3].created_at, out[3].updated_at) == \
-        ("Hours", "general", False, AS_OF, AS_OF + timedelta(hours=1))
-
-
-def test_ai_channel_change_feed(spark):
-    from ticketlake.operators.lookups import merge_ai_channel_changes
-
-    t0 = datetime(2025, 1, 1)
-    channels = _frame(spark, schemas.AI_CHANNELS, [
-        {"id": 1, "channel_id": "c1", "channel_name": "help", "enabled": False,
-         "created_at": t0, "updated_at": t0}])
-    feed = _frame(spark, schemas.AI_CHANNEL_CHANGES, [
-        {"seq": 1, "op": "upsert", "set_fields": [], "channel_id": " c1 ", "channel_name": "helpdesk",
-         "ts": AS_OF},
-        {"seq": 2, "op": "upsert", "set_fields": [], "channel_id": "c2", "channel_name": "",
-         "ts": AS_OF},
-        {"seq": 3, "op": "update", "set_fields": ["enabled"], "channel_id": "c2", "enabled": False,
-         "ts": AS_OF + timedelta(minutes=1)}])
-    out = {r.channel_id: r for r in merge_ai_channel_changes(channels, feed).collect()}
-    assert (out["c1"].id, out["c1"].channel_name, out["c1"].enabled) == (1, "helpdesk", True)
-    assert (out["c2"].id, out["c2"].channel_name, out["c2"].enabled) == (None, "unknown", False)
-
-
 def test_reopen_counts_time_from_first_close(spark):
     acts = _frame(spark, schemas.TICKET_ACTIONS, [
         {"seq": 1, "ticket_id": "a", "kind": "close", "source": "bot", "ts": datetime(2025, 7, 1, 10)},

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import models
 from ticketlake.operators import templates as tops
-from ticketlake.plans import ingest, prompts, reporting, state, templates
+from ticketlake.plans import admission, ingest, prompts, reporting, state, templates
 from ticketlake.sources.tables import read_table
 
 
@@ -306,6 +306,22 @@ def test_archive_is_idempotent_and_purge_twice_deletes_nothing(spark, table_dir)
     assert maintenance.purge_ids(kept, DEFAULT_AS_OF).count() == 0
 
 
+def test_new_ticket_prompts_carry_the_request(spark, table_dir):
+    categories = models.table(table_dir, "ticket_categories")
+    helped = {c.name for c in categories.itertuples() if c.ai_enabled is not False}
+    asked = models.table(table_dir, "ticket_requests").drop_duplicates("ticket_id").set_index("ticket_id")
+    accepted = {r.ticket_id for r in admission.screen_ticket_requests(spark, table_dir).where("verdict = 'accepted'").collect()}
+    due = {i for i in accepted if asked.loc[i].type in helped}
+    for job, parts, size, heat in ((prompts.first_reply_prompts, ("type", "subject", "description"), 300, 0.6),
+                                   (prompts.priority_prompts, ("subject", "description"), 80, 0.1)):
+        found = {r.ticket_id: r for r in job(spark, table_dir).collect()}
+        assert due and found.keys() == due
+        for i, r in found.items():
+            lines = "\n".join(models.val(asked.loc[i][p]) or "" for p in parts)
+            assert f"\n{lines}\n" in r.user_text and (r.max_tokens, r.temperature) == (size, heat)
+            assert ("JSON" in r.system_text) == (job is prompts.priority_prompts)
+
+
 def test_prompts_have_fixed_parts(spark, table_dir):
     for r in prompts.summary_prompts(spark, table_dir).collect():
         assert r.transcript in r.user_text and r.max_tokens == 300 and r.temperature == 0.4

@@ -17,15 +17,14 @@ from .conversations import conversation_slice, numbered_messages
 from .templates import resolved_label, resolved_text
 
 ASSISTANT_SYSTEM_TEXT = (
-    "You are a friendly, professional assistant for a support team. Answer in the "
-    "customer's language, be concise and concrete, and never promise anything the "
-    "team has not confirmed.")
+    "Role: writer at a customer service desk. Every text is checked by an employee before it "
+    "goes out. Facts come from the material given; ask about anything that is not in it. Match "
+    "the language and tone of the person who wrote in.")
 PRIORITY_SYSTEM_TEXT = (
-    "You rate the urgency of support tickets. Reply with a JSON object only, no "
-    "other text.")
+    "Role: triage at a customer service desk. Output: one JSON object and nothing around it.")
 SUMMARY_SYSTEM_TEXT = (
-    "You write concise summaries of support conversations, in the same language as "
-    "the conversation.")
+    "Role: handover notes for the next shift. Keep them short, neutral and in the language that "
+    "the people in the thread use.")
 NO_MESSAGES = "(no saved messages yet)"
 NO_ENTRIES = "(none)"
 
@@ -61,9 +60,11 @@ def first_reply_prompts(requests: DataFrame) -> DataFrame:
     """A suggested first reply per request: type, subject and description each on
     a line of their own."""
     text = F.concat(
-        F.lit("A customer has just opened a support ticket.\nTicket type:\n"), or_empty("type"),
-        F.lit("\nSubject:\n"), or_empty("subject"), F.lit("\nMessage:\n"), or_empty("description"),
-        F.lit("\n\nPlease suggest a helpful first response to the customer."))
+        F.lit("<form>\n"), or_empty("type"), F.lit("\n"), or_empty("subject"), F.lit("\n"),
+        or_empty("description"),
+        F.lit("\n</form>\nThis form came in a minute ago and nobody has answered yet. Compose the "
+              "opening answer: show that the request is understood, give the first step that "
+              "helps, and name the details still needed to solve it."))
     return requests.select("ticket_id", F.lit(ASSISTANT_SYSTEM_TEXT).alias("system_text"),
                            *_request(text, 300, 0.6))
 
@@ -71,9 +72,10 @@ def first_reply_prompts(requests: DataFrame) -> DataFrame:
 def priority_prompts(requests: DataFrame) -> DataFrame:
     """An urgency classification request per new ticket."""
     text = F.concat(
-        F.lit("Subject:\n"), or_empty("subject"), F.lit("\nMessage:\n"), or_empty("description"),
-        F.lit('\n\nAnswer with JSON of the form {"priority": "low|normal|urgent", '
-              '"reason": "one sentence"}.'))
+        F.lit("<form>\n"), or_empty("subject"), F.lit("\n"), or_empty("description"),
+        F.lit("\n</form>\nDecide how long this can wait. Key `priority`: `urgent` if harm grows by "
+              "the hour, `low` if next week is soon enough, `normal` for all else. Key `reason`: "
+              "one sentence on what decided it."))
     return requests.select("ticket_id", F.lit(PRIORITY_SYSTEM_TEXT).alias("system_text"),
                            *_request(text, 80, 0.1))
 
@@ -120,7 +122,7 @@ def draft_prompts(tickets: DataFrame, messages: DataFrame, faq: DataFrame,
         "id", "subject", "category", "type", "description", transcript.alias("transcript"),
         faq_digest(faq).alias("faq"), template_digest(templates).alias("templates"))
     text = F.concat(
-        F.lit("Draft the next message that our support desk sends to this customer.\n\n<request topic='"),
+        F.lit("<request topic='"),
         or_empty(first_filled("category", "type")), F.lit("'>\n"), or_empty("subject"), F.lit("\n"),
         or_empty("description"), F.lit("\n</request>\n<messages>\n"), F.col("transcript"),
         F.lit("\n</messages>\n<facts>\n"), F.col("faq"),
@@ -136,7 +138,9 @@ def summary_prompts(messages: DataFrame, first: int = 50) -> DataFrame:
     messages by (sent_at, id)."""
     head = numbered_messages(messages, first).withColumn("line", message_line())
     lines = _joined_lines(head, "position")
-    text = F.concat(F.lit("Summarise this support conversation in 3-5 bullet points:\n\n"),
-                    F.col("transcript"))
+    text = F.concat(
+        F.lit("<thread>\n"), F.col("transcript"),
+        F.lit("\n</thread>\nA colleague takes this over without reading it. Note what the customer "
+              "wants, what has been done and what is still open, as 3-5 bullet points."))
     return lines.select("ticket_id", F.lit(SUMMARY_SYSTEM_TEXT).alias("system_text"),
                         "transcript", *_request(text, 300, 0.4))

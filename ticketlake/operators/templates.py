@@ -15,7 +15,7 @@ from ..functions.columns import WHITE_SPACE_CLASS, first_filled, null_if_empty,
 from ..functions.text import contains_folded, fold_case_accents
 from ..sources.schemas import REPLY_TEMPLATES
 from ..sources.tables import conform_templates
-from .changes import ChangeRules, merge_changes
+from .changes import ChangeRules, judged_changes, merge_changes
 
 TEMPLATE_COLUMNS = [f.name for f in REPLY_TEMPLATES.fields]
 
@@ -152,3 +152,9 @@ def merge_template_changes(templates: DataFrame, changes: DataFrame) -> DataFram
     """Apply the panel's keyed template change feed in ``seq`` order and return the
     resulting table."""
     return merge_changes(templates, changes, template_change_rules())
+
+
+def rejected_template_changes(templates: DataFrame, changes: DataFrame) -> DataFrame:
+    """seq and reason of the changes that lack the label or the text they need."""
+    judged = judged_changes(templates, changes, template_change_rules())
+    return judged.where("_rejected").select("seq", F.lit("label or text missing").alias("reason"))

@@ -96,18 +96,25 @@ AI_FAQ = _struct(
 )
 
 AI_CHANNELS = _struct(
-    ("id", L), ("channel_id", S), ("channel_name", S), ("enabled", B),
-    ("created_at", TS), ("updated_at", TS),
+    ("channel_id", S), ("channel_name", S), ("enabled", B), ("created_at", TS), ("updated_at", TS),
+)
+
+# Panel edits of categories, FAQ entries, AI channels and tickets, in ``seq`` order.
+PANEL_CHANGES = _struct(
+    ("seq", L), ("target", S), ("op", S), ("set_fields", T.ArrayType(S)), ("category_id", L),
+    ("faq_id", L), ("channel_id", S), ("ticket_id", S), ("name", S), ("emoji", S),
+    ("description", S), ("discord_category_id", S), ("color", S), ("sort_order", I),
+    ("enabled", B), ("ai_enabled", B), ("title", S), ("content", S), ("category", S),
+    ("channel_name", S), ("role", S), ("actor_id", S), ("ts", TS),
 )
 
-# Keyed change feeds of panel edits to the lookups, in ``seq`` order.
-FAQ_CHANGES = _struct(
-    ("seq", L), ("op", S), ("set_fields", T.ArrayType(S)), ("id", L), ("title", S),
-    ("content", S), ("category", S), ("enabled", B), ("actor_id", S), ("ts", TS),
+MODEL_RESPONSES = _struct(
+    ("id", L), ("ticket_id", S), ("kind", S), ("content", S), ("finish_reason", S), ("created_at", TS),
 )
-AI_CHANNEL_CHANGES = _struct(
-    ("seq", L), ("op", S), ("set_fields", T.ArrayType(S)), ("channel_id", S),
-    ("channel_name", S), ("enabled", B), ("actor_id", S), ("ts", TS),
+
+TICKET_RATINGS = _struct(
+    ("id", L), ("ticket_id", S), ("user_id", S), ("staff_id", S), ("rating", I),
+    ("dm_message_id", S), ("rated_at", TS), ("created_at", TS),
 )
 
 BANNED_USERS = _struct(("user_id", S), ("reason", S), ("banned_by", S), ("banned_at", TS))
@@ -130,6 +137,10 @@ TABLES: dict[str, T.StructType] = {
     "ticket_categories": TICKET_CATEGORIES,
     "reply_templates": REPLY_TEMPLATES,
     "ai_faq": AI_FAQ,
+    "ai_channels": AI_CHANNELS,
+    "panel_changes": PANEL_CHANGES,
+    "model_responses": MODEL_RESPONSES,
+    "ticket_ratings": TICKET_RATINGS,
 }
 
 # Column defaults of the current schemas, used when an older extract lacks a column.
