@@ -300,9 +300,7 @@ def test_archive_is_idempotent_and_purge_twice_deletes_nothing(spark, table_dir)
     assert twice.filter("archived").count() == 0
     counts = {r.table_name: (r.deleted, r.kept) for r in state.purge_tickets(spark, table_dir).collect()}
     assert counts["tickets"][0] + counts["tickets"][1] == len(models.table(table_dir, "tickets"))
-    ids = maintenance.purge_ids(t, DEFAULT_AS_OF)
-    kept = maintenance.purge_tickets(t, read_table(spark, table_dir, "ticket_messages"),
-                                     read_table(spark, table_dir, "ticket_logs"), ids)["tickets"]
+    kept = maintenance.purge_tickets(t, maintenance.purge_ids(t, DEFAULT_AS_OF))["tickets"]
     assert maintenance.purge_ids(kept, DEFAULT_AS_OF).count() == 0
 
 

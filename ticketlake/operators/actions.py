@@ -89,7 +89,7 @@ def column_writes(actions: DataFrame) -> DataFrame:
         "last_reminder_at": at,
     }
     return actions.select(
-        "ticket_id", "ts", "seq",
+        "ticket_id", "ts", "seq", "actor_id",
         *[w(conds[c], values[c], dtype).alias(c) for c, dtype in WRITABLE.items()])
 
 
@@ -116,9 +116,32 @@ def overlay_writes(tickets: DataFrame, latest: DataFrame) -> DataFrame:
 
 def apply_ticket_actions(tickets: DataFrame, actions: DataFrame) -> DataFrame:
     """Current tickets: the snapshot with every column's last write applied.
-    Actions on unknown tickets are ignored; untouched columns keep their values."""
-    acts = unique_actions(actions).filter(F.col("ticket_id").isNotNull())
-    return overlay_writes(tickets, last_writes(acts))
+    Actions on unknown tickets are ignored; untouched columns keep their values.
+    Redelivered copies need no removal: writing a value twice changes nothing."""
+    return overlay_writes(tickets, last_writes(actions.filter(F.col("ticket_id").isNotNull())))
+
+
+def ticket_field_history(tickets: DataFrame, actions: DataFrame) -> DataFrame:
+    """Every change of a ticket's status, priority or claim, with the value before and after it.
+
+    Each value is compared with the write before it, the first with the snapshot; writes that
+    leave the value as it was are not listed.  So a field's rows form a chain from the snapshot
+    to the current value.  Only the three fields' writes are sorted, per ticket and field; a
+    redelivered copy follows its original and is a write without effect.
+    """
+    fields = ("status", "priority", "claimed_by")
+    writes = column_writes(actions.filter(F.col("ticket_id").isNotNull()))
+    listed = writes.select("ticket_id", "ts", "seq", "actor_id", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f).alias("new")) for f in fields]))).filter("new is not null")
+    start = tickets.select(F.col("id").alias("ticket_id"), F.create_map(*[
+        x for f in fields for x in (F.lit(f), F.col(f))]).alias("start"))
+    order = Window.partitionBy("ticket_id", "field").orderBy("ts", "seq")
+    before = F.lag("new").over(order)
+    chain = listed.join(start, "ticket_id").withColumn(
+        "old_value", F.when(before.isNull(), F.col("start")[F.col("field")]).otherwise(before["v"]))
+    return chain.filter(~F.col("old_value").eqNullSafe(F.col("new.v"))).select(
+        "seq", "field", "ticket_id", "old_value", F.col("new.v").alias("new_value"), "actor_id",
+        truncate_to_second("ts").alias("changed_at"))
 
 
 def reopened_tickets(actions: DataFrame) -> DataFrame:

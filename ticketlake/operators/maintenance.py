@@ -63,14 +63,18 @@ def purge_ids(tickets: DataFrame, as_of: datetime, days: int = 90) -> DataFrame:
         .select(F.col("id").alias("ticket_id")).distinct()
 
 
-def purge_tickets(tickets: DataFrame, messages: DataFrame, logs: DataFrame,
-                  ids: DataFrame) -> dict[str, DataFrame]:
-    """Kept rows of each table after deleting the given tickets with their
-    messages and logs (audit rows are never touched)."""
+def delete_requests(tickets: DataFrame, changes: DataFrame) -> DataFrame:
+    """Ids of existing tickets whose deletion an admin asked for in the panel."""
+    asked = changes.filter("target = 'ticket' and op = 'delete' and role = 'admin'").select("ticket_id").distinct()
+    return asked.join(tickets.select(F.col("id").alias("ticket_id")), "ticket_id", "left_semi")
+
+
+def purge_tickets(tickets: DataFrame, ids: DataFrame, **children: DataFrame) -> dict[str, DataFrame]:
+    """Kept rows of each table after deleting the given tickets with their rows in the tables
+    ``children`` (by name).  Rows of other or no tickets stay, and audit rows are never touched."""
     return {
-        "tickets": tickets.join(ids.withColumnRenamed("ticket_id", "id"), "id", "left_anti"),
-        "ticket_messages": messages.join(ids, "ticket_id", "left_anti"),
-        "ticket_logs": logs.join(ids, "ticket_id", "left_anti"),
+        "tickets": tickets.join(ids.withColumnRenamed("ticket_id", "id"), "id", "left_anti").select(*tickets.columns),
+        **{name: rows.join(ids, "ticket_id", "left_anti").select(*rows.columns) for name, rows in children.items()},
     }
 
 

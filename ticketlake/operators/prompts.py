@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import first_filled, is_open, or_empty
+from ..functions.columns import first_filled, is_open, or_empty, trim_white
 from .conversations import conversation_slice, numbered_messages
 from .templates import resolved_label, resolved_text
 
@@ -144,3 +144,20 @@ def summary_prompts(messages: DataFrame, first: int = 50) -> DataFrame:
               "wants, what has been done and what is still open, as 3-5 bullet points."))
     return lines.select("ticket_id", F.lit(SUMMARY_SYSTEM_TEXT).alias("system_text"),
                         "transcript", *_request(text, 300, 0.4))
+
+
+def collect_model_answers(first_replies: DataFrame, summaries: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every prompt (ticket_id) of either kind with the answer the model gave, if it gave one.
+
+    The answer is the latest response that holds any text, trimmed; ``attempts`` counts all of them.
+    Prompts without an answer have NULL there and can be sent again.
+    """
+    prompts = first_replies.select("ticket_id", F.lit("first_reply").alias("kind")).unionByName(
+        summaries.select("ticket_id", F.lit("summary").alias("kind")))
+    text = trim_white("content")
+    given = responses.groupBy("ticket_id", "kind").agg(
+        F.count("*").alias("attempts"),
+        F.max_by(F.struct("id", text.alias("answer")), F.when(text != "", F.struct("created_at", "id"))).alias("best"))
+    return prompts.join(given, ["ticket_id", "kind"], "left").select(
+        "ticket_id", "kind", F.col("best.id").alias("response_id"), F.col("best.answer").alias("answer"),
+        F.coalesce("attempts", F.lit(0)).alias("attempts"))

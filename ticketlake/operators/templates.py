@@ -158,3 +158,36 @@ def rejected_template_changes(templates: DataFrame, changes: DataFrame) -> DataF
     """seq and reason of the changes that lack the label or the text they need."""
     judged = judged_changes(templates, changes, template_change_rules())
     return judged.where("_rejected").select("seq", F.lit("label or text missing").alias("reason"))
+
+
+def spoken_text(c: str) -> Column:
+    """Text in lower case with each run of white space as one blank and none at the ends."""
+    return F.trim(F.regexp_replace(F.lower(c), WHITE_SPACE_CLASS + "+", " "))
+
+
+def template_candidates(messages: DataFrame, templates: DataFrame, tickets: int = 3) -> DataFrame:
+    """Staff answers sent in ``tickets`` or more tickets whose text no template holds.
+
+    Case and spacing do not matter.  Spark first reduces the messages to distinct pairs of text
+    and ticket, and of text and author, so an answer that makes up much of the log is counted
+    from partial counts rather than gathered.
+    """
+    answers = messages.where("is_staff").select(
+        spoken_text("content").alias("text"), "ticket_id", "author_id", "sent_at").where("text <> ''")
+    held = templates.select(F.explode(F.array(spoken_text("text"), spoken_text("content"))).alias("text"))
+    return (answers.groupBy("text").agg(F.count_distinct("ticket_id").alias("tickets"),
+                                        F.count_distinct("author_id").alias("staff"), F.max("sent_at").alias("last_sent"))
+            .where(F.col("tickets") >= tickets).join(held, "text", "left_anti"))
+
+
+# Reference SQL (DuckDB), used to test ``template_candidates``.
+TEMPLATE_CANDIDATES_SQL = r"""
+WITH held AS (SELECT unnest([text, content]) AS t FROM reply_templates),
+spoken AS (
+  SELECT trim(regexp_replace(lower(t), '[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')) AS text,
+         ticket_id, author_id, sent_at, stored
+  FROM (SELECT content AS t, ticket_id, author_id, sent_at, false AS stored FROM ticket_messages WHERE is_staff
+        UNION ALL SELECT t, NULL, NULL, NULL, true FROM held))
+SELECT text, count(DISTINCT ticket_id) AS tickets, count(DISTINCT author_id) AS staff, max(sent_at) AS last_sent
+FROM spoken WHERE text <> '' GROUP BY text HAVING count(DISTINCT ticket_id) >= 3 AND NOT bool_or(stored)
+"""

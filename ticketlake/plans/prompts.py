@@ -36,3 +36,11 @@ def summary_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priority_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.priority_classifier(read_table(spark, data_dir, "tickets"))
+
+
+def collect_model_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored model answers beside the prompts they belong to, the unanswered ones included."""
+    # a summary is asked for every ticket with messages; its text is not needed here
+    return prompts.collect_model_answers(
+        _ai_requests(spark, data_dir), read_table(spark, data_dir, "ticket_messages").select("ticket_id").distinct(),
+        read_table(spark, data_dir, "model_responses"))

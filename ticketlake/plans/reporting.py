@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import conversations as conv
-from ..operators import listing, stats
+from ..operators import listing, similar, stats
 from ..sources.tables import read_table
 from . import DEFAULT_AS_OF
 
@@ -116,3 +116,7 @@ def reminders_due(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
     return listing.reminders_due(_tickets(spark, data_dir), _messages(spark, data_dir),
                                  read_table(spark, data_dir, "ticket_channels"), as_of,
                                  threshold, cooldown)
+
+
+def similar_solved_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similar.similar_solved_tickets(read_table(spark, data_dir, "tickets"))

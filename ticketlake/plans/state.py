@@ -4,7 +4,9 @@ table write a new snapshot under the session's shared folder."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -94,30 +96,40 @@ def archive_closed(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT
         .select("id", "status", F.coalesce("archived", F.lit(False)).alias("archived"))
 
 
+def _delete_tickets(spark: SparkSession, data_dir: str, job: str, children: list[str],
+                    choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """New snapshots of the tickets and their child tables without the tickets that ``choose``
+    names, and how many rows each table lost and kept."""
+    tables = {name: read_table(spark, data_dir, name) for name in ("tickets", *children)}
+    out_dir = new_run_dir(spark, job)
+    ids = step(spark, f"{out_dir}/deleted_ids", lambda: choose(tables["tickets"]))
+    kept = maintenance.purge_tickets(ids=ids, **tables)
+    counts = []
+    for name, rows in kept.items():
+        snapshot = step(spark, f"{out_dir}/{name}", lambda rows=rows: rows)
+        before = tables[name].agg(F.count("*")).scalar()
+        counts.append(snapshot.agg(F.count("*").alias("kept")).select(
+            F.lit(name).alias("table_name"), (before - F.col("kept")).alias("deleted"), "kept"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def purge_tickets(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF,
                   days: int = 90) -> DataFrame:
-    tickets = read_table(spark, data_dir, "tickets")
-    tables = {"tickets": tickets,
-              "ticket_messages": read_table(spark, data_dir, "ticket_messages"),
-              "ticket_logs": read_table(spark, data_dir, "ticket_logs")}
-    out_dir = new_run_dir(spark, "purge")
-    ids = step(spark, f"{out_dir}/purged_ids",
-               lambda: maintenance.purge_ids(tickets, as_of, days))
-    kept = maintenance.purge_tickets(*tables.values(), ids)
-    before = after = None
-    for name, df in kept.items():
-        written = step(spark, f"{out_dir}/{name}", lambda df=df: df)
-        b = tables[name].select(F.lit(name).alias("table_name"))
-        a = written.select(F.lit(name).alias("table_name"))
-        before = b if before is None else before.unionByName(b)
-        after = a if after is None else after.unionByName(a)
-    n_before = before.groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
-    n_after = after.groupBy("table_name").agg(F.count(F.lit(1)).alias("k"))
-    names = spark.createDataFrame([(name,) for name in tables], "table_name string")
-    return names.join(n_before, "table_name", "left").join(n_after, "table_name", "left").select(
-        "table_name",
-        (F.coalesce("n", F.lit(0)) - F.coalesce("k", F.lit(0))).cast("long").alias("deleted"),
-        F.coalesce("k", F.lit(0)).cast("long").alias("kept"))
+    """Delete tickets archived long ago, with their messages and logs."""
+    return _delete_tickets(spark, data_dir, "purge", ["ticket_messages", "ticket_logs"],
+                           lambda tickets: maintenance.purge_ids(tickets, as_of, days))
+
+
+def delete_requested_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the tickets that admins asked to delete, with their messages, logs and ratings."""
+    changes = read_table(spark, data_dir, "panel_changes")
+    return _delete_tickets(spark, data_dir, "deletions", ["ticket_messages", "ticket_logs", "ticket_ratings"],
+                           lambda tickets: maintenance.delete_requests(tickets, changes))
+
+
+def ticket_field_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.ticket_field_history(read_table(spark, data_dir, "tickets"),
+                                    read_table(spark, data_dir, "ticket_actions"))
 
 
 def settled_snapshot(tickets: DataFrame, channels: DataFrame, as_of: datetime) -> DataFrame:

@@ -48,3 +48,7 @@ def merge_template_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "reply_templates") + "/table"
     write_table(merged, path)
     return spark.read.parquet(path)
+
+
+def template_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tp.template_candidates(read_table(spark, data_dir, "ticket_messages"), _templates(spark, data_dir))
