@@ -84,3 +84,23 @@ def test_passages_are_found_within_the_edit_budget(spark, docs, no_docs):
     assert found == {(3, 1): 0, (4, 1): 0, (3, 2): 3, (4, 2): 3}
     assert decontamination.find_passages(no_docs, benchmark).count() == 0
     assert decontamination.find_passages(docs, benchmark.where("false")).count() == 0
+
+
+def test_a_repeated_row_is_the_same_document(docs, rows):
+    """Rows delivered twice lose nothing to themselves and change nothing for the others."""
+    twice = docs.unionByName(docs.where("doc_id in (0, 3, 5, 13)"))
+    for remove in (suffix_dedup.remove_repeated_strings, passages.remove_repeated_passages):
+        once = {r.doc_id: r.text for r in remove(docs).collect()}
+        again = remove(twice).collect()
+        assert len(again) == len(once) + 4 and all(r.text == once[r.doc_id] for r in again)
+    once = {r.doc_id: r for r in near_duplicates.near_duplicates(docs).collect()}
+    again = near_duplicates.near_duplicates(twice).collect()
+    assert len(again) == len(once) + 4 and all(r == once[r.doc_id] for r in again)
+
+
+def test_large_groups_of_short_texts_are_counted_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_MEMBERS", 7)
+    base = prose(77, 60).split(" ")
+    table = [(i, " ".join(base[:i] + [f"word{i}"] + base[i + 1:])) for i in range(60)]
+    docs = spark.createDataFrame(table, "doc_id bigint, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicates(docs, 3, 85).collect()} == {0}

@@ -145,7 +145,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
         order = np.argsort(keys)
         keys, values = np.append(keys[order], np.iinfo(np.int64).max), np.append(values[order], 0.0)
         out = []
-        base = lambda n: np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
+
+        def base(n: np.ndarray) -> np.ndarray:
+            return np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
+
+        def per(x: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+            return np.diff(np.append(0, np.cumsum(x))[cuts])
+
         for block in blocks(rows.combine_chunks().to_batches(), 4 << 20):
             words, bounds = text_words(block.data, block.ends)
             words, each = distinct_numbers(words)
@@ -153,7 +159,6 @@ def score_documents(docs: DataFrame) -> DataFrame:
             n = np.where(keys[at] == words, values[at], 0.0)[each]
             grams, code = distinct_numbers(text_grams(block.data, block.ends))
             costs = values[np.searchsorted(keys, grams.astype(np.int64))][code]
-            per = lambda x, cuts: np.diff(np.append(0, np.cumsum(x))[cuts])
             out.append(pa.table({
                 "doc_id": block.rows.column("doc_id"), "held_out": block.rows.column("held_out"),
                 "n_tokens": np.diff(bounds) + 1, "n_known": per(n > 0, bounds) + (ends > 0),

@@ -34,8 +34,8 @@ BASE, RATE = 1.001, 20.0
 #: Estimates this far below the threshold rule a pair out: over five standard deviations.
 MARGIN = 0.25
 
-#: Shingles of a group's part that is compared within one task.
-PART_SHINGLES = 1_000_000
+#: Shingles and members of a group's part that is compared within one task.
+PART_SHINGLES, PART_MEMBERS = 1_000_000, 2_000
 
 _SALTS = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64))
 _FACTORS, _SHIFTS = _SALTS[:REGISTERS] | np.uint64(1), _SALTS[REGISTERS:]
@@ -76,7 +76,10 @@ def likely_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray,
     u = (size_a / (size_a + size_b))[:, None]
     grid = np.linspace(0, 1, 101)[None]
     j = np.minimum(grid, np.minimum(u / (1 - u), (1 - u) / u) * (1 - 1e-9))
-    step = lambda x: -np.log1p(-x * (BASE - 1) / BASE) / np.log(BASE)
+
+    def step(x: np.ndarray) -> np.ndarray:
+        return -np.log1p(-x * (BASE - 1) / BASE) / np.log(BASE)
+
     up, down = step(np.clip(u - (1 - u) * j, 1e-9, 1)), step(np.clip(1 - u - u * j, 1e-9, 1))
     fit = more * np.log(up) + less * np.log(down) + same * np.log(np.maximum(1 - up - down, 1e-9))
     return j[np.arange(len(j)), fit.argmax(1)]
@@ -122,16 +125,17 @@ def _plausible(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFr
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of documents whose full shingle sets reach ``percent`` similarity."""
+    def shingles(text: bytes) -> np.ndarray:
+        return next(shingle_sets(np.frombuffer(text, np.uint8), np.array([0, len(text)]), size))
+
     def verify(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep, last, known = [], None, None
             for a, left, right in zip(batch.column("a").to_pylist(), batch.column("text_a").to_pylist(),
                                       batch.column("text_b").to_pylist()):
-                of = lambda t: next(shingle_sets(
-                    np.frombuffer(t, np.uint8), np.array([0, len(t)]), size))
                 if a != last:
-                    last, known = a, of(left)
-                other = of(right)
+                    last, known = a, shingles(left)
+                other = shingles(right)
                 shared = len(np.intersect1d(known, other, assume_unique=True))
                 keep.append(100 * shared >= percent * (len(known) + len(other) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -165,13 +169,15 @@ def _links(texts: list[bytes], size: int, percent: int) -> np.ndarray:
 def links_within_groups(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between the members (id, size, component) of each hub ``a`` in different components.
 
-    A group is dealt into parts of about :data:`PART_SHINGLES` shingles, and each pair of parts
+    A group is dealt into parts of about :data:`PART_SHINGLES` shingles and at most about
+    :data:`PART_MEMBERS` members, whose pairs a task counts in one matrix, and each pair of parts
     is counted by itself, so no task holds more than two parts and only links come out.
     """
     groups = (members.groupBy("a").agg(F.min("component").alias("one"), F.max("component").alias("two"),
-                                       F.sum("size").alias("total"))
+                                       F.sum("size").alias("total"), F.count("*").alias("members"))
               .where("one < two")
-              .select("a", F.ceil(F.col("total") / PART_SHINGLES).cast("int").alias("parts")))
+              .select("a", F.ceil(F.greatest(F.col("total") / PART_SHINGLES, F.col("members") / PART_MEMBERS))
+                      .cast("int").alias("parts")))
     part = F.pmod(F.xxhash64("id"), "parts")
     dealt = (members.join(groups, "a")
              .select("a", "id", "component", part.alias("part"),

@@ -162,9 +162,10 @@ def _later_copies(pieces: pa.Table) -> pa.RecordBatch:
     sizes = np.diff(np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:][:len(texts) + 1]).astype(np.int64)
     # of equal pieces the earliest stands for all; the others are copies from end to end
     coded = texts.dictionary_encode().indices.to_numpy()
-    order, fresh = _sorted_by(coded, doc_id, start)
+    order, moved = _sorted_by(coded, doc_id, start)
     fresh = np.append(True, np.diff(coded[order]) != 0)
-    own, copies = order[fresh], order[~fresh]
+    # rows that repeat a document have its pieces again at the same place: no copies of themselves
+    own, copies = order[fresh], order[~fresh & moved]
     data = np.frombuffer(b"".join(texts.take(pa.array(own)).to_pylist()) + bytes(8), np.uint8)
     ends = np.cumsum(sizes[own])
     counts = sizes[own] - LENGTH + 1
@@ -229,7 +230,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     Earlier means in a document with a smaller id, or further ahead in the same one.  Strings are
     judged on the input and may overlap.  Returns doc_id, text (the remaining bytes, binary),
     n_bytes (before), n_removed and removed (maximal removed runs with original offsets), one
-    row per input row.  A null text is empty; rows without an id stay whole and repeat nothing.
+    row per input row.  A null text is empty; rows without an id stay whole and repeat nothing; a row
+    that repeats another one is the same document and keeps and loses the same bytes.
     Other columns are ignored.
     """
     return cut_documents(docs, repeated_strings(docs))
