@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import date
 
 import pyarrow.parquet as pq
 
@@ -13,7 +14,7 @@ from ticketlake.plans.ingest import STAFF_ROLE_IDS
 from ticketlake.sources.tables import read_table
 from ticketlake.streaming import ingest as si
 from ticketlake.streaming import state as ss
-from ticketlake.streaming.sinks import run_available
+from ticketlake.streaming.sinks import run_available, upsert_parts
 
 PARTS = 4
 
@@ -88,7 +89,7 @@ def test_ticket_state_stream(spark, table_dir):
 def test_rate_limit_stream(spark, table_dir):
     out = _replay(spark, table_dir, "http_requests",
                   lambda s, o: ss.rate_limit_stream(spark, s, o, max_files_per_trigger=1))
-    got = ss.current_verdicts(spark, out, "id", ss.RATE_VERDICT_SCHEMA).select(
+    got = spark.read.parquet(f"{out}/verdicts").select(
         "id", "limit_key", "max_count", "count", "allowed", "remaining", "reset_at")
     assert rows_of(got) == rows_of(throttling.rate_limit_verdicts(spark, table_dir))
 
@@ -96,6 +97,23 @@ def test_rate_limit_stream(spark, table_dir):
 def test_cooldown_stream(spark, table_dir):
     out = _replay(spark, table_dir, "ticket_requests",
                   lambda s, o: ss.cooldown_stream(spark, s, o, max_files_per_trigger=1))
-    got = ss.current_verdicts(spark, out, "ticket_id", ss.COOLDOWN_VERDICT_SCHEMA).select(
+    got = spark.read.parquet(f"{out}/verdicts").select(
         "ticket_id", "user_id", "ts", "accepted", "wait_seconds")
     assert rows_of(got) == rows_of(throttling.cooldown_verdicts(spark, table_dir))
+
+
+def test_a_repeated_batch_leaves_each_key_once(spark, tmp_path):
+    """A stop between writing a batch and publishing it, and the repeat after it."""
+    path, schema = str(tmp_path / "table"), "id long, v string"
+    kept = spark.createDataFrame([], schema).schema
+
+    def batch(number, rows):
+        upsert_parts(lambda: spark.createDataFrame([(*r, date(2025, 1, r[0])) for r in rows], schema + ", day date"),
+                     path, kept, "id", "day", number)
+
+    batch(0, [(1, "a"), (2, "a"), (3, "a")])
+    batch(1, [(2, "b"), (4, "b")])
+    untouched = sorted((tmp_path / "table" / "day=2025-01-01").iterdir())
+    batch(1, [(2, "b"), (4, "b")])
+    assert rows_of(spark.read.parquet(path).select("id", "v")) == [(1, "a"), (2, "b"), (3, "a"), (4, "b")]
+    assert sorted((tmp_path / "table" / "day=2025-01-01").iterdir()) == untouched

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.storage import path_exists
+from ..sources.storage import path_exists, step
 from ..sources.tables import table_path
 
 BATCH_COLUMN = "batch_id"
@@ -63,6 +63,35 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.schema(full).parquet(path)
 
 
+def read_parts(spark: SparkSession, path: str, schema: T.StructType, part: str) -> DataFrame:
+    """The table kept by :func:`upsert_parts`, also before its first batch."""
+    full = T.StructType([*schema.fields, T.StructField(part, T.DateType())])
+    return spark.read.schema(full).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], full)
+
+
+def upsert_parts(rows: Callable[[], DataFrame], path: str, schema: T.StructType, key: str, part: str,
+                 batch_id: int) -> None:
+    """Put one batch's ``rows`` into the table at ``path``, which holds each ``key`` once.
+
+    The table is partitioned by the date ``part``, which never changes for a key.  Only the parts
+    that the rows fall into are written anew: their other rows and the batch's go to a folder of
+    the batch first and then replace the parts in one commit.  A batch that is repeated after a
+    stop publishes that folder again, whatever state the parts were left in.
+    """
+    spark = SparkSession.active()
+
+    def merged() -> DataFrame:
+        new = rows()
+        touched = [day for day, in new.select(part).distinct().collect()]  # calendar days
+        old = read_parts(spark, path, schema, part).where(F.col(part).isin(touched))
+        return old.join(new.select(key), key, "left_anti").unionByName(new)
+
+    staged = step(spark, batch_folder(path + "_batches", batch_id), merged)
+    # rebalancing makes one file of a small part and several of a large one
+    (staged.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(part).parquet(path))
+
+
 def latest_per_key(log: DataFrame, key: list[str]) -> DataFrame:
     """Current rows of an upsert log: for each key the row of the latest batch."""
     w = Window.partitionBy(*key).orderBy(F.col(BATCH_COLUMN).desc())

@@ -4,9 +4,8 @@ and rate-limit and cooldown verdicts placed by event time.
 Verdict streams are exact whatever the arrival order: each micro-batch appends its
 new events to a history table and refolds only the tail of every key it touched,
 starting from the state recorded with that key's last earlier verdict.  History
-and verdicts are clustered by event time, so a batch reads only recent rows.  Results
-go to an upsert log (one folder per batch, overwritten on replay); the current
-table is the latest row per key.
+is clustered and verdicts are partitioned by event time, so a batch reads only recent
+rows.  The verdict table holds each event once: a batch rewrites the days it touches.
 """
 
 from __future__ import annotations
@@ -21,8 +20,11 @@ from ..functions.columns import epoch_micros, ntz_literal
 from ..operators import actions as act
 from ..operators import throttling as th
 from ..sources import schemas
+from ..sources.storage import step
 from ..sources.tables import read_table
-from .sinks import latest_per_key, read_log, read_stream, write_batch
+from .sinks import (
+    batch_folder, latest_per_key, read_log, read_parts, read_stream, upsert_parts, write_batch,
+)
 
 MESSAGE_COLUMNS = ["seq", "ticket_id", "author_id", "author_tag", "is_staff", "discord_msg_id",
                    "content", "attachments", "sent_at"]
@@ -99,7 +101,8 @@ def _write_by_time(df: DataFrame, path: str, batch_id: int) -> None:
 def _refold(spark: SparkSession, new: DataFrame, batch_id: int, out_dir: str,
             event_schema: T.StructType, key: str, order: str, fold, init_cols: dict,
             verdict_schema: T.StructType, span_ms: int) -> None:
-    """Append ``new`` events to the history and refold the touched keys' tails.
+    """Append ``new`` events to the history, refold the touched keys' tails and put the
+    verdicts into their table.
 
     ``fold(events)`` folds events that carry the key's starting state in
     ``init_cols`` (column name -> verdict column holding that state).  History and
@@ -108,7 +111,7 @@ def _refold(spark: SparkSession, new: DataFrame, batch_id: int, out_dir: str,
     time, a key's tail starts at its earliest new event, and a state older than
     one span resets anyway.
     """
-    hist_path, verdict_path = f"{out_dir}/history", f"{out_dir}/verdict_log"
+    hist_path, verdict_path = f"{out_dir}/history", f"{out_dir}/verdicts"
     new = new.dropDuplicates([order]).cache()
     earliest = new.agg(F.min("ts")).first()[0]
     if earliest is None:
@@ -120,25 +123,28 @@ def _refold(spark: SparkSession, new: DataFrame, batch_id: int, out_dir: str,
     fresh = new.join(seen, order, "left_anti")
     _write_by_time(fresh.select(*event_schema.fieldNames()), hist_path, batch_id)
     new.unpersist()
-    history = read_log(spark, hist_path, event_schema).filter(
-        (F.col("ts") >= since) & (F.col("batch_id") <= batch_id))
-    fresh = history.filter(F.col("batch_id") == batch_id)
-    t_us = epoch_micros("ts")
-    position = F.struct(t_us.alias("t"), F.col(order).alias("o"))
-    starts = fresh.groupBy(key).agg(F.min(position).alias("_start"))
-    verdicts = read_log(spark, verdict_path, verdict_schema).filter(
-        (F.col("ts") >= since) & (F.col("batch_id") < batch_id))
-    previous = latest_per_key(verdicts, [order]).drop("batch_id")
-    prior = (previous.join(starts, key)
-             .filter(position < F.col("_start"))
-             .groupBy(key).agg(F.max_by(F.struct(*[F.col(v).alias(c) for c, v in init_cols.items()]),
-                                        position).alias("_init")))
-    tail = (history.drop("batch_id").join(starts, key)
-            .filter(position >= F.col("_start"))
-            .drop("_start")
-            .join(prior, key, "left")
-            .select("*", *[F.col(f"_init.{c}").alias(c) for c in init_cols]).drop("_init"))
-    _write_by_time(fold(tail).select(*verdict_schema.fieldNames()), verdict_path, batch_id)
+    position = F.struct(epoch_micros("ts").alias("t"), F.col(order).alias("o"))
+
+    def refolded() -> DataFrame:
+        history = read_log(spark, hist_path, event_schema).filter(
+            (F.col("ts") >= since) & (F.col("batch_id") <= batch_id))
+        starts = history.filter(F.col("batch_id") == batch_id).groupBy(key).agg(F.min(position).alias("_start"))
+        previous = read_parts(spark, verdict_path, verdict_schema, "day").filter(
+            (F.col("day") >= F.to_date(since)) & (F.col("ts") >= since))
+        prior = (previous.join(starts, key)
+                 .filter(position < F.col("_start"))
+                 .groupBy(key).agg(F.max_by(F.struct(*[F.col(v).alias(c) for c, v in init_cols.items()]),
+                                            position).alias("_init")))
+        tail = (history.drop("batch_id").join(starts, key)
+                .filter(position >= F.col("_start"))
+                .drop("_start")
+                .join(prior, key, "left")
+                .select("*", *[F.col(f"_init.{c}").alias(c) for c in init_cols]).drop("_init"))
+        # written first, as the days it touches are looked up before the rows are used
+        return step(spark, batch_folder(f"{out_dir}/refolded", batch_id), lambda: fold(tail).select(
+            *verdict_schema.fieldNames(), F.to_date("ts").alias("day")))
+
+    upsert_parts(refolded, verdict_path, verdict_schema, order, "day", batch_id)
 
 
 RATE_EVENT_SCHEMA = T.StructType([
@@ -197,10 +203,3 @@ def cooldown_stream(spark: SparkSession, source_dir: str, out_dir: str,
                 fold, {"_init_last_us": "_last_us"}, COOLDOWN_VERDICT_SCHEMA, cooldown_ms)
 
     return _start(requests, f"{out_dir}/_checkpoints/cooldown", on_batch, available_now)
-
-
-def current_verdicts(spark: SparkSession, out_dir: str, key: str,
-                     schema: T.StructType) -> DataFrame:
-    """Latest verdict per key from a verdict stream's upsert log."""
-    return latest_per_key(read_log(spark, f"{out_dir}/verdict_log", schema), [key]) \
-        .drop("batch_id")
