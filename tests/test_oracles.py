@@ -10,7 +10,7 @@ from ticketlake.operators import (
 )
 from ticketlake.plans import admission as admission_jobs
 from ticketlake.plans import ingest as ingest_jobs
-from ticketlake.plans import reporting, state
+from ticketlake.plans import reporting, state, streams
 from ticketlake.sources import ingest
 
 CASES = {
@@ -40,6 +40,7 @@ CASES = {
     "reopened_tickets": (state.reopened_tickets, actions.REOPENED_TICKETS_SQL),
     "settle_close_requests": (state.settle_close_requests, maintenance.SETTLE_CLOSE_REQUESTS_SQL),
     "closure_notices": (state.closure_notices, notices.CLOSURE_NOTICES_SQL),
+    "ticket_events": (streams.ticket_events, listing.TICKET_EVENTS_SQL),
     "ingest_audit_events": (ingest_jobs.ingest_audit_events, ingest.INGEST_AUDIT_EVENTS_SQL),
 }
 

@@ -9,12 +9,13 @@ from datetime import date
 import pyarrow.parquet as pq
 
 from helpers import rows_of
-from ticketlake.plans import ingest, state, throttling
+from ticketlake.operators import listing
+from ticketlake.plans import DEFAULT_AS_OF, ingest, state, throttling
 from ticketlake.plans.ingest import STAFF_ROLE_IDS
 from ticketlake.sources.tables import read_table
 from ticketlake.streaming import ingest as si
 from ticketlake.streaming import state as ss
-from ticketlake.streaming.sinks import run_available, upsert_parts
+from ticketlake.streaming.sinks import run_available, upsert_parts, write_in_time_order
 
 PARTS = 4
 
@@ -117,3 +118,20 @@ def test_a_repeated_batch_leaves_each_key_once(spark, tmp_path):
     batch(1, [(2, "b"), (4, "b")])
     assert rows_of(spark.read.parquet(path).select("id", "v")) == [(1, "a"), (2, "b"), (3, "a"), (4, "b")]
     assert sorted((tmp_path / "table" / "day=2025-01-01").iterdir()) == untouched
+
+
+def test_a_stream_over_the_event_log_sees_ascending_times(spark, small_dir, tmp_path):
+    events = listing.ticket_events(read_table(spark, small_dir, "tickets"), read_table(spark, small_dir, "ticket_messages"), DEFAULT_AS_OF)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_in_time_order(events, str(tmp_path / "events"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    seen = []
+
+    def note(batch, _):
+        seen.append(batch.selectExpr("min(ts)", "max(ts)", "max_by(event, ts)").first())
+
+    stream = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "events"))
+    run_available(lambda: stream.writeStream.foreachBatch(note).trigger(availableNow=True)
+                  .option("checkpointLocation", str(tmp_path / "state")).start())
+    assert len(seen) > 3 and seen[-1][2] == "tick"
+    assert all(a[1] <= b[0] for a, b in zip(seen, seen[1:]))

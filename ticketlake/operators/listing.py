@@ -1,14 +1,16 @@
-"""Ticket list views: filter, paging, and customers waiting for a staff reply."""
+"""Ticket list views: filter, paging, customers waiting for a staff reply, and the event log."""
 
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import (
-    STATUS_ALIASES, display_number, first_filled, is_open, ntz_literal, wait_label, whole_minutes,
+    STATUS_ALIASES, col, display_number, first_filled, is_open, ntz_literal, wait_label,
+    whole_minutes,
 )
 from ..functions.text import contains_folded
 from .conversations import latest_messages
@@ -141,6 +143,27 @@ def reminders_due(tickets: DataFrame, messages: DataFrame, channels: DataFrame,
     )
 
 
+def ticket_events(tickets: DataFrame, messages: DataFrame, as_of: datetime) -> DataFrame:
+    """Openings, closings and messages as one log, and a tick of the clock a day after ``as_of``.
+
+    Continuous jobs run on it; the tick lets everything that is due by ``as_of`` happen.  Things without
+    a time are no events, and a ticket that is open again was not closed.
+    """
+    def event(rows: DataFrame, name: str, source: Column, ticket: str | Column, time: str | Column,
+              is_staff: Column = F.lit(None)) -> DataFrame:
+        return rows.select(F.lit(name).alias("event"), source.cast("string").alias("source_id"),
+                           col(ticket).cast("string").alias("ticket_id"), is_staff.cast("boolean").alias("is_staff"),
+                           col(time).alias("ts")).where("ts is not null")
+
+    reopened = F.coalesce(is_open(), F.lit(False))
+    clock = tickets.sparkSession.range(1)
+    return reduce(DataFrame.unionByName, [
+        event(tickets, "opened", F.col("id"), "id", "opened_at"),
+        event(tickets.where(~reopened), "closed", F.col("id"), "id", "closed_at"),
+        event(messages, "message", F.col("id"), "ticket_id", "sent_at", F.coalesce("is_staff", F.lit(False))),
+        event(clock, "tick", F.lit("clock"), F.lit(None), ntz_literal(as_of + timedelta(days=1)))])
+
+
 # Reference SQL (DuckDB) with the default parameters of the jobs, used to test the
 # operators above.
 PAGE_TICKETS_SQL = """
@@ -194,3 +217,13 @@ WHERE coalesce(since, TIMESTAMP '1970-01-01 00:00:00')
   AND (last_reminder_at IS NULL
        OR last_reminder_at <= TIMESTAMP '2025-07-06 23:59:59' - INTERVAL 30 MINUTE)
 """
+
+TICKET_EVENTS_SQL = """
+SELECT 'opened' AS event, id AS source_id, id AS ticket_id, CAST(NULL AS BOOLEAN) AS is_staff, opened_at AS ts
+FROM tickets WHERE opened_at IS NOT NULL
+UNION ALL SELECT 'closed', id, id, NULL, closed_at FROM tickets
+WHERE closed_at IS NOT NULL AND coalesce(status, '') NOT IN ('open', 'Öppen')
+UNION ALL SELECT 'message', CAST(id AS VARCHAR), ticket_id, coalesce(is_staff, false), sent_at
+FROM ticket_messages WHERE sent_at IS NOT NULL
+UNION ALL SELECT 'tick', 'clock', NULL, NULL, TIMESTAMP '2025-07-07 23:59:59'
+"""

@@ -11,16 +11,25 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import listing
 from ..session import new_run_dir
 from ..sources.tables import read_table
 from ..streaming import ingest as si
 from ..streaming import reminders as sr
 from ..streaming import state as ss
-from ..streaming.sinks import run_available
+from ..streaming.sinks import run_available, write_in_time_order
 from . import DEFAULT_AS_OF
 from .ingest import STAFF_ROLE_IDS
 
 
+def ticket_events(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The desk's event log, written so that a stream over it reads the events in their order."""
+    path = new_run_dir(spark, "ticket_events") + "/events"
+    write_in_time_order(listing.ticket_events(read_table(spark, data_dir, "tickets"),
+                                              read_table(spark, data_dir, "ticket_messages"), as_of), path)
+    return spark.read.parquet(path)
+
+
 def stream_chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "stream_chat_messages")
     run_available(lambda: si.chat_messages_stream(spark, data_dir, out, STAFF_ROLE_IDS))

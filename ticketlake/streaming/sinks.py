@@ -92,6 +92,24 @@ def upsert_parts(rows: Callable[[], DataFrame], path: str, schema: T.StructType,
      .partitionBy(part).parquet(path))
 
 
+def write_in_time_order(events: DataFrame, path: str, time: str = "ts") -> None:
+    """Write ``events`` so that a file stream over ``path`` reads them by ascending ``time``.
+
+    Spark sorts the rows across all files in parallel.  File streams take the oldest file first, and
+    tasks finish in any order, so the files are then dated in the order of their contents.  The file
+    system must allow that, as local disks and HDFS do.
+    """
+    spark = events.sparkSession
+    events.orderBy(time).write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    parts = sorted((f for f in files.listStatus(folder) if f.getPath().getName().startswith("part-")),
+                   key=lambda f: f.getPath().getName())
+    last = max((f.getModificationTime() for f in parts), default=0)
+    for place, part in enumerate(reversed(parts)):
+        files.setTimes(part.getPath(), last - 10 * place, -1)
+
+
 def latest_per_key(log: DataFrame, key: list[str]) -> DataFrame:
     """Current rows of an upsert log: for each key the row of the latest batch."""
     w = Window.partitionBy(*key).orderBy(F.col(BATCH_COLUMN).desc())
