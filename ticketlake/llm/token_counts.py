@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .blocks import IS_SPACE, blocks, distinct_pieces
-from .word_ids import WordIds
+from .word_ids import WordIds, shared_word_ids
 
 
 _WIDE_LEAD = np.zeros(256, bool)
@@ -133,7 +133,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> Dat
     tokenizer_json = open(tokenizer_path, encoding="utf-8").read()
 
     def count(batches) -> Iterator[pa.RecordBatch]:
-        words_of = WordIds(tokenizer_json)
+        words_of = shared_word_ids(tokenizer_json)
         for block in blocks(batches, 8 << 20):
             data, ends, owner = block.data, block.ends, None
             texts = pc.fill_null(block.rows.column("text"), "")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .blocks import Block, blocks, distinct_pieces, ragged, space_led_cuts
-from .word_ids import WordIds
+from .word_ids import WordIds, shared_word_ids
 
 #: Ids per independently coded run.
 RUN = 240
@@ -132,7 +132,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str,
     def encode(batches) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        words_of = WordIds(tokenizer_json)
+        words_of = shared_word_ids(tokenizer_json)
         part = TaskContext.get().partitionId()
         for piece, block in enumerate(blocks(batches, 8 << 20)):
             ids, sizes = encode_block(words_of, block, end_id)

@@ -12,10 +12,10 @@ import gc
 import json
 import os
 import unicodedata
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import regex
 
 #: Characters that stand for the 256 bytes in byte-level vocabularies: printable bytes stand
 #: for themselves, the others for the code points from 256 on, in order.
@@ -23,7 +23,7 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _rest = iter(range(256, 512))
 BYTE_CHARACTERS = {b: b if b in _PRINTABLE else next(_rest) for b in range(256)}
 
-#: How many word pieces a task remembers; beyond it the memory starts afresh.
+#: How many word pieces are remembered; beyond it the memory starts afresh.
 REMEMBERED = 400_000
 
 _SUFFIXES = "'s|'t|'re|'ve|'m|'ll|'d"
@@ -34,6 +34,7 @@ class WordIds:
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import regex
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -128,3 +129,9 @@ class WordIds:
             starts[i], counts[i] = len(ids), len(more)
             ids += more
         return np.array(ids, np.uint32), starts, counts
+
+
+@lru_cache(maxsize=1)
+def shared_word_ids(tokenizer_json: str) -> WordIds:
+    """The tokenizer with its memory of word pieces, one for all tasks that a Python worker runs."""
+    return WordIds(tokenizer_json)
