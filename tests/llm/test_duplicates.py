@@ -82,6 +82,9 @@ def test_passages_are_found_within_the_edit_budget(spark, docs, no_docs):
         "item_id bigint, text string")
     found = {(r.doc_id, r.item_id): r.edits for r in decontamination.find_passages(docs, benchmark).collect()}
     assert found == {(3, 1): 0, (4, 1): 0, (3, 2): 3, (4, 2): 3}
+    short = spark.createDataFrame([(1, "Two Words"), (2, "wo words"), (3, "one"), (4, "12 345"), (5, "e"), (6, "")], "item_id int, text string")
+    texts = docs.where("doc_id between 7 and 14")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_passages(texts, short).collect()} == {(10, 3), (11, 1), (14, 4)}
     assert decontamination.find_passages(no_docs, benchmark).count() == 0
     assert decontamination.find_passages(docs, benchmark.where("false")).count() == 0
 
@@ -104,3 +107,18 @@ def test_large_groups_of_short_texts_are_counted_in_parts(spark, monkeypatch):
     table = [(i, " ".join(base[:i] + [f"word{i}"] + base[i + 1:])) for i in range(60)]
     docs = spark.createDataFrame(table, "doc_id bigint, text string")
     assert {r.component_id for r in near_duplicates.near_duplicates(docs, 3, 85).collect()} == {0}
+
+
+def test_banded_alignment_equals_the_full_matrix():
+    rng = np.random.default_rng(1)
+    for _ in range(300):
+        passage = rng.integers(0, 3, rng.integers(1, 12)).astype(np.uint8)
+        region = rng.integers(0, 3, rng.integers(0, 20)).astype(np.uint8)
+        row = [0] * (len(region) + 1)
+        for done, symbol in enumerate(passage, 1):
+            fresh = [done]
+            for at, other in enumerate(region):
+                fresh.append(min(row[at] + (symbol != other), row[at + 1] + 1, fresh[at] + 1))
+            row = fresh
+        found = decontamination.align(passage, region, 2, 40)
+        assert (found and found[0]) == (min(row) if min(row) <= 2 else None)

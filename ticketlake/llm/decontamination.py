@@ -36,29 +36,50 @@ def grams(data: np.ndarray) -> np.ndarray:
     return np.ndarray((len(data) - Q + 1,), "<u8", np.ascontiguousarray(data), strides=(1,)).copy()
 
 
-def align(passage: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int] | None:
-    """Fewest edits that turn the passage into a part of the region, and where that part ends."""
-    steps = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, np.int64)
-    for done, symbol in enumerate(passage.tolist(), 1):
-        fresh = np.empty_like(row)
-        fresh[0] = done
-        fresh[1:] = np.minimum(row[:-1] + (region != symbol), row[1:] + 1)
-        row = np.minimum.accumulate(fresh - steps) + steps
-        if done % 32 == 0 and row.min() > budget:
+def align(passage: np.ndarray, region: np.ndarray, budget: int, band: int) -> tuple[int, int] | None:
+    """Fewest edits that turn the passage into a part of the region, and where that part ends.
+
+    Only alignments near the first ``band`` diagonals are tried: each row of the matrix holds them alone.
+    What lies around the region equals no symbol, so edits there cost as much as leaving symbols out.
+    """
+    band += budget
+    padded = np.full(max(len(passage) + band, budget + len(region)), -1, np.int16)
+    padded[budget:budget + len(region)] = region
+    steps, row = np.arange(band), np.zeros(band + 1, np.int64)
+    row[-1] = len(passage) + 1  # beyond the band
+    for at, symbol in enumerate(passage.tolist()):
+        fresh = np.minimum(row[:-1] + (padded[at:at + band] != symbol), row[1:] + 1)
+        row[:-1] = np.minimum.accumulate(fresh - steps) + steps
+        if at % 32 == 31 and row.min() > budget:
             return None
-    end = int(row.argmin())
-    return (int(row[end]), end) if row[end] <= budget else None
+    best = int(row.argmin())
+    return (int(row[best]), min(max(len(passage) + best - budget, 0), len(region))) if row[best] <= budget else None
+
+
+_IN_WORD = np.array([chr(c).isalnum() or c > 127 for c in range(256)])
+
+
+def whole_words(passage: bytes, text: bytes, at: int = 0, stop: int | None = None) -> int:
+    """Where ``passage`` starts in ``text[at:stop]`` without cutting a word of the text, or -1."""
+    at = text.find(passage, at, stop)
+    while at >= 0:
+        end = at + len(passage)
+        if not (at and _IN_WORD[text[at - 1]] and _IN_WORD[text[at]]) and \
+                not (end < len(text) and _IN_WORD[text[end]] and _IN_WORD[text[end - 1]]):
+            return at
+        at = text.find(passage, at + 1, stop)
+    return -1
 
 
 class Passages:
     """The q-grams of a block of passages, with what each passage allows."""
 
-    def __init__(self, items: list[tuple[int, bytes]], edits: float):
+    def __init__(self, items: list[tuple[int, bytes]], edits: float, short: int):
         self.ids = [i for i, _ in items]
         self.texts = [LOWER[np.frombuffer(t, np.uint8)] for _, t in items]
         sizes = np.array([len(t) for t in self.texts], np.int64)
-        self.budget = (sizes * edits).astype(np.int64)
+        self.short = sizes < short
+        self.budget = np.where(self.short, 0, sizes * edits).astype(np.int64)
         self.least = np.maximum(1, sizes + 1 - Q - Q * self.budget)
         self.width = int(self.budget.max(initial=0)) + 1
         found = [grams(t) for t in self.texts]
@@ -75,6 +96,8 @@ class Passages:
     def bands(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, passage and first diagonal of every band that holds enough shared q-grams."""
         none = np.zeros(0, np.int64)
+        if not len(self.keys):
+            return none, none, none
         codes = grams(data)
         at = np.flatnonzero(self.slots[codes * _SPREAD >> _SLOT_BITS])
         spot = np.minimum(np.searchsorted(self.keys, codes[at]), len(self.keys) - 1)
@@ -104,30 +127,39 @@ class Passages:
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for text, item, diagonal in zip(*(x.tolist() for x in self.bands(data, ends))):
             passage, budget = self.texts[item], int(self.budget[item])
-            if best.get((text, item), (1,))[0] == 0:
+            if self.short[item] or best.get((text, item), (1,))[0] == 0:
+                if self.short[item]:
+                    best.setdefault((text, item), (-1, -1))  # looked for below
                 continue
             start = max(int(ends[text]), diagonal - budget)
-            stop = min(int(ends[text + 1]), diagonal + 2 * self.width + len(passage) + budget)
-            region = data[start:stop]
+            last = diagonal + 2 * self.width + budget
+            region = data[start:min(int(ends[text + 1]), last + len(passage))]
             exact = region.tobytes().find(passage.tobytes())
-            found = (0, exact + len(passage)) if exact >= 0 else align(passage, region, budget)
+            found = (0, exact + len(passage)) if exact >= 0 else align(passage, region, budget, last - start)
             if found:
                 match = found[0], start + found[1] - int(ends[text])
                 best[text, item] = min(match, best.get((text, item), match))
-        return best
+        # short passages must be there as they are; those without a q-gram are looked for in every text
+        tiny = [i for i, t in enumerate(self.texts) if len(t) < Q]
+        asked = [pair for pair, match in best.items() if match[0] < 0]
+        for text, item in [*asked, *((t, i) for t in range(len(ends) - 1) for i in tiny)]:
+            whole, passage = data[ends[text]:ends[text + 1]].tobytes(), self.texts[item].tobytes()
+            at = whole_words(passage, whole)
+            best[text, item] = (0, at + len(passage)) if at >= 0 else (-1, -1)
+        return {pair: match for pair, match in best.items() if match[0] >= 0}
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, edits: float = 0.05,
-                  min_bytes: int = 50) -> DataFrame:
+                  short: int = 50) -> DataFrame:
     """Which documents hold which benchmark passages, up to ``edits`` edits per byte.
 
     ``benchmark`` has item_id and text.  Returns doc_id, item_id, edits (fewest over all
     places) and stop (byte offset where that match ends), one row per document and passage;
-    letters A-Z match their lower case.  Passages shorter than ``min_bytes`` are too common to
-    mean a leak and are not searched.  Null texts hold nothing and match nothing; repeated
+    letters A-Z match their lower case.  Passages of fewer than ``short`` bytes count only where they
+    stand unchanged and cut no word.  Null and empty texts hold nothing and match nothing; repeated
     rows of ``docs`` give repeated rows, repeated passages do not.  Other columns are ignored.
     """
-    items = (benchmark.where(F.octet_length("text") >= min_bytes)
+    items = (benchmark.where(F.octet_length("text") > 0)
              .select(F.col("item_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
              .distinct())
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -135,11 +167,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edits: float = 0.05,
     found = []
     for part in range(parts):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        passages = Passages([(r.item_id, bytes(r.text)) for r in some.collect()], edits)
+        passages = Passages([(r.item_id, bytes(r.text)) for r in some.collect()], edits, short)
 
         def search(batches, passages=passages) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches):
-                if not len(passages.keys):
+                if not passages.ids:
                     return
                 matches = passages.find(LOWER[block.data], block.ends)
                 ids = block.rows.column("doc_id").take(pa.array([t for t, _ in matches], pa.int64()))
