@@ -6,7 +6,7 @@ import pytest
 
 from helpers import assert_same, duck, rows_of, sql_rows
 from ticketlake.operators import (
-    actions, admission, conversations, listing, maintenance, notices, stats,
+    actions, admission, conversations, listing, maintenance, notices, service, stats,
 )
 from ticketlake.plans import admission as admission_jobs
 from ticketlake.plans import ingest as ingest_jobs
@@ -41,6 +41,9 @@ CASES = {
     "settle_close_requests": (state.settle_close_requests, maintenance.SETTLE_CLOSE_REQUESTS_SQL),
     "closure_notices": (state.closure_notices, notices.CLOSURE_NOTICES_SQL),
     "ticket_events": (streams.ticket_events, listing.TICKET_EVENTS_SQL),
+    "repeat_contacts": (reporting.repeat_contacts, service.REPEAT_CONTACTS_SQL),
+    "time_to_close": (reporting.time_to_close, service.TIME_TO_CLOSE_SQL),
+    "remove_double_messages": (state.remove_double_messages, maintenance.DOUBLE_MESSAGES_SQL),
     "ingest_audit_events": (ingest_jobs.ingest_audit_events, ingest.INGEST_AUDIT_EVENTS_SQL),
 }
 

@@ -1,6 +1,6 @@
 """Ticket urgency classifier trained on the desk's own labelled tickets.
 
-Text features (hashed words of subject and description, plus the tag customers
+Text features (words of subject and description, plus the tag customers
 put in front of a subject, such as 'akut:' or 'feedback -') feed a class-weighted,
 L1-regularised multinomial logistic regression in Spark ML, so training and
 scoring are distributed like any other stage.  Tickets whose id ends in 0-3 are
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,37 +33,37 @@ def subject_prefix() -> Column:
     """The tag customers put before ':' or ' - ' at the start of a subject
     ('akut: ...', 'feedback - ...'), lower-cased, as a one-token array."""
     prefix = F.regexp_extract(F.lower(F.coalesce("subject", F.lit(""))),
-                              "^([^:]{1,30}?)\\s*(:|\\s-\\s)", 1)
+                              "^([^:]+?)\\s*(:|\\s-\\s)", 1)
     return F.when(prefix != "", F.array(F.concat(F.lit("prefix:"), prefix))) \
         .otherwise(F.array().cast("array<string>"))
 
 
 def labelled(tickets: DataFrame) -> DataFrame:
+    """Tickets with their label as a number and their tokens: every word, the subject's tag, and
+    one token that all have, so that tickets without words are told apart by the rest."""
     label = F.when(F.col("priority") == "low", 0.0).when(F.col("priority") == "normal", 1.0) \
         .when(F.col("priority") == "urgent", 2.0)
-    return (tickets.withColumn("label", label).withColumn("text", priority_text())
-            .withColumn("prefix_tokens", subject_prefix()))
+    words = F.filter(F.split(priority_text(), "[^\\p{L}\\p{N}!?]+"), lambda w: w != "")
+    return tickets.withColumn("label", label).withColumn(
+        "tokens", F.concat(F.array(F.lit(" ")), words, subject_prefix()))
 
 
 def _pipeline() -> Pipeline:
-    words = RegexTokenizer(inputCol="text", outputCol="words", pattern="[^\\p{L}\\p{N}!?]+")
-    tf_words = HashingTF(inputCol="words", outputCol="tf_words", numFeatures=1 << 12, binary=True)
-    tf_prefix = HashingTF(inputCol="prefix_tokens", outputCol="tf_prefix", numFeatures=1 << 10,
-                          binary=True)
-    features = VectorAssembler(inputCols=["tf_words", "tf_prefix"], outputCol="features")
+    # the vocabulary is that of the training tickets, up to Spark's bound of 262,144 words
+    words = CountVectorizer(inputCol="tokens", outputCol="features", binary=True)
     lr = LogisticRegression(family="multinomial", weightCol="weight", maxIter=30,
                             regParam=0.03, elasticNetParam=1.0)
-    return Pipeline(stages=[words, tf_words, tf_prefix, features, lr])
+    return Pipeline(stages=[words, lr])
 
 
 def train_priority_model(tickets: DataFrame) -> PipelineModel:
     """Fit on labelled, non-holdout tickets with inverse-frequency class weights."""
     train = labelled(tickets).filter(F.col("label").isNotNull() & ~is_holdout("id"))
-    freq = train.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
-    total = train.select(F.count(F.lit(1))).scalar()
-    classes = freq.select(F.count(F.lit(1))).scalar()
-    weighted = train.join(freq, "label").withColumn(
-        "weight", (total / (classes * F.col("_n"))).cast("double"))
+    counts = dict(train.groupBy("label").count().collect())  # three labels
+    weight = F.lit(None).cast("double")
+    for label, n in counts.items():
+        weight = F.when(F.col("label") == label, sum(counts.values()) / (len(counts) * n)).otherwise(weight)
+    weighted = train.withColumn("weight", weight)
     return _pipeline().fit(weighted)
 
 

@@ -78,6 +78,17 @@ def purge_tickets(tickets: DataFrame, ids: DataFrame, **children: DataFrame) ->
     }
 
 
+def double_messages(messages: DataFrame) -> DataFrame:
+    """Chat messages stored more than once: id, ticket_id and the id of the row that stays, the lowest.
+
+    Rows without a chat id, such as replies still to be sent, are nobody's copies.
+    """
+    chat = messages.filter(F.col("discord_msg_id").rlike("^[0-9]+\\z")).select("id", "ticket_id", "discord_msg_id")
+    key = ["ticket_id", "discord_msg_id"]
+    repeated = chat.groupBy(*key).agg(F.min("id").alias("kept_id"), F.count("*").alias("n")).filter("n > 1")
+    return chat.join(repeated, key).filter("id <> kept_id").select("id", "ticket_id", "kept_id")
+
+
 # Reference SQL (DuckDB) with the report instant 2025-07-06 23:59:59, used to test
 # the operators above.
 ARCHIVE_CLOSED_SQL = """
@@ -99,3 +110,10 @@ FROM tickets t LEFT JOIN (SELECT DISTINCT channel_id FROM ticket_channels) c
   ON c.channel_id = t.channel_id
 WHERE t.pending_close AND t.channel_id IS NOT NULL
 """
+
+DOUBLE_MESSAGES_SQL = """
+SELECT id, ticket_id, kept_id
+FROM (SELECT id, ticket_id, min(id) OVER (PARTITION BY ticket_id, discord_msg_id) AS kept_id
+      FROM ticket_messages WHERE regexp_full_match(discord_msg_id, '[0-9]+'))
+WHERE id <> kept_id
+"""

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import conversations as conv
-from ..operators import listing, similar, stats
+from ..operators import listing, service, similar, stats
 from ..sources.tables import read_table
 from . import DEFAULT_AS_OF
 
@@ -120,3 +120,11 @@ def reminders_due(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
 
 def similar_solved_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar.similar_solved_tickets(read_table(spark, data_dir, "tickets"))
+
+
+def repeat_contacts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return service.repeat_contacts(_tickets(spark, data_dir), as_of)
+
+
+def time_to_close(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return service.time_to_close(_tickets(spark, data_dir), as_of)

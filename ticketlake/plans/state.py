@@ -127,6 +127,14 @@ def delete_requested_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
                            lambda tickets: maintenance.delete_requests(tickets, changes))
 
 
+def remove_double_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the message log without messages stored twice, and return the rows left out."""
+    messages, out_dir = read_table(spark, data_dir, "ticket_messages"), new_run_dir(spark, "double_messages")
+    removed = step(spark, f"{out_dir}/removed", lambda: maintenance.double_messages(messages))
+    step(spark, f"{out_dir}/ticket_messages", lambda: messages.join(removed, "id", "left_anti").select(*messages.columns))
+    return removed
+
+
 def ticket_field_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.ticket_field_history(read_table(spark, data_dir, "tickets"),
                                     read_table(spark, data_dir, "ticket_actions"))
