@@ -1,4 +1,4 @@
-"""Spelling variants against a comparison of all pairs of words."""
+"""Spelling variants against a comparison of all pairs of words.  All words are made up for the tests."""
 
 from __future__ import annotations
 
