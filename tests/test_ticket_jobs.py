@@ -1,4 +1,7 @@
-"""Field history, deletions, template candidates, model answers and similar tickets against direct versions."""
+"""Field history, deletions, template candidates, model answers and similar tickets against direct versions.
+
+Messages, answers and descriptions written here are made up for the tests.
+"""
 
 from __future__ import annotations
 
