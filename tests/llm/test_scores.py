@@ -56,11 +56,21 @@ def test_byte_model_equals_a_sequential_one(docs, rows, no_docs):
             excluded |= set(seen)
         return total - math.log10(256 - len(excluded))
 
+    def split(text):
+        lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        return [*re.findall(r"[^\x20\x09-\x0D]+", lowered), None]
+
+    seen = Counter(t for text in learned for t in split(text))
     found = {r.doc_id: r for r in language_model.score_documents(docs).collect()}
     for i, text in rows:
         data = bytes(5) + (text or "").encode()
         assert found[i].score == pytest.approx(sum(cost(data[k - 5:k], data[k]) for k in range(5, len(data))))
-        assert found[i].n_tokens == len(re.findall(r"[^\x20\x09-\x0D]+", text or "")) + 1
+        tokens = split(text)
+        assert found[i].held_out == (i is not None and zlib.crc32(str(i).encode()) % 10 == 0)
+        assert (found[i].n_tokens, found[i].n_known) == (len(tokens), sum(t in seen for t in tokens))
+        assert found[i].train_tokens == seen.total()
+        assert found[i].base_score == pytest.approx(sum(
+            math.log10((seen[t] + 0.1) / (seen.total() + 0.1 * (len(seen) + 1))) for t in tokens))
     assert language_model.score_documents(no_docs).count() == 0
 
 
