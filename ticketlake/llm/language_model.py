@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from .blocks import LOWER, Block, blocks, distinct_numbers, span_hashes, word_bounds
 from .graphs import written
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Bytes of the longest context.
 CONTEXT = 5
 #: A gram's key is its part (10 bits), its context from the nearest byte to the farthest, and its
@@ -41,12 +41,20 @@ WORD_PARTS = 1 << 10
 
 def text_grams(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Key of the gram that ends at each byte; a text is preceded by zero bytes."""
-    wide, at = data.astype(np.uint64), np.arange(len(data)) - np.repeat(ends[:-1], np.diff(ends))
-    grams = wide.copy()
+    wide = data.astype(np.uint64)
+    grams, sizes = wide.copy(), np.diff(ends)
     for back in range(1, CONTEXT + 1):
-        grams[back:] |= np.where(at[back:] >= back, wide[:-back] << np.uint64(48 - 8 * back), np.uint64(0))
-    part = ((grams >> np.uint64(32)) * np.uint64(40503) & np.uint64(0xFFFF)) >> np.uint64(6)
-    return grams | part << np.uint64(48)
+        shift = np.uint64(48 - 8 * back)
+        grams[back:] |= wide[:-back] << shift
+        for first in range(back):  # bytes that belong to the text before
+            grams[ends[:-1][sizes > first] + first] &= ~(_LAST << shift)
+    np.right_shift(grams, np.uint64(32), out=wide)
+    wide *= np.uint64(40503)
+    wide &= np.uint64(0xFFFF)
+    wide >>= np.uint64(6)
+    wide <<= np.uint64(48)
+    grams |= wide
+    return grams
 
 
 def text_words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +76,7 @@ class Indexed(NamedTuple):
 def indexed(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, list[Indexed]]:
     """The distinct keys of a block's texts in ascending order, and the texts with their places."""
     found, runs = [np.zeros(0, np.uint64)], []
-    for texts in blocks(batches, 4 << 20):
+    for texts in blocks(batches, 2 << 20):
         words, bounds = text_words(texts.data, texts.ends)
         for keys in (text_grams(texts.data, texts.ends), words):
             keys, code = distinct_numbers(keys)
