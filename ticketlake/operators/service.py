@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import epoch_micros, is_archived, is_closed, is_open, ntz_literal, whole_minutes
+from .actions import parse_priority_answer, unique_actions
 
 
 def repeat_contacts(tickets: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
@@ -33,6 +34,26 @@ def repeat_contacts(tickets: DataFrame, as_of: datetime, days: int = 7) -> DataF
         "share", F.col("followed") / F.col("solved"))
 
 
+def priority_answer_review(actions: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per category, how often staff left the model's last urgency answer alone and what they chose instead.
+
+    ``decided`` is the priority that staff set last after the answer, as stored; NULL if they set none.
+    One aggregate a ticket finds both: if staff's last choice came before the answer, none came after.
+    """
+    at = F.struct("ts", "seq")
+    answer = F.col("kind") == "ai_priority"
+    choice = F.col("kind").isin("priority", "update") & (F.coalesce("priority", F.lit("")) != "")
+    last = unique_actions(actions).where(F.col("ticket_id").isNotNull() & (answer | choice)).groupBy("ticket_id").agg(
+        F.max(F.when(answer, at)).alias("answered_at"), F.max_by("text", F.when(answer, at)).alias("raw"),
+        F.max(F.when(choice, at)).alias("chosen_at"), F.max_by("priority", F.when(choice, at)).alias("chosen"))
+    reviewed = last.where("answered_at is not null").join(
+        tickets.select(F.col("id").alias("ticket_id"), "category"), "ticket_id")
+    return reviewed.groupBy(
+        "category", parse_priority_answer(F.col("raw")).alias("answered"),
+        F.when(F.col("chosen_at") > F.col("answered_at"), F.col("chosen")).alias("decided")).agg(
+        F.count("*").alias("tickets"))
+
+
 def time_to_close(tickets: DataFrame, as_of: datetime) -> DataFrame:
     """Per category, the minutes after which half and nine tenths of the tickets are closed.
 

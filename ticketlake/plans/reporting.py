@@ -7,7 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import conversations as conv
-from ..operators import listing, service, similar, stats
+from ..operators import accounts, admission, listing, service, similar, stats, word_index
+from ..session import new_run_dir
 from ..sources.tables import read_table
 from . import DEFAULT_AS_OF
 
@@ -128,3 +129,18 @@ def repeat_contacts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAUL
 
 def time_to_close(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return service.time_to_close(_tickets(spark, data_dir), as_of)
+
+
+def priority_answer_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.priority_answer_review(read_table(spark, data_dir, "ticket_actions"), _tickets(spark, data_dir))
+
+
+def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.linked_accounts(_tickets(spark, data_dir), read_table(spark, data_dir, "ticket_requests"),
+                                    admission.current_bans(read_table(spark, data_dir, "ticket_actions")))
+
+
+def conversation_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the word index of all conversations and returns it."""
+    index = word_index.conversation_index(_tickets(spark, data_dir), read_table(spark, data_dir, "ticket_messages"))
+    return word_index.write_index(index, f"{new_run_dir(spark, 'conversation-index')}/words")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import ntz_literal
 from ..operators import actions as act
-from ..operators import deliveries, maintenance, notices, stats
+from ..operators import anonymise, deliveries, maintenance, notices, stats
 from ..operators import transcripts as tr
 from ..session import new_run_dir
 from ..sources.schemas import TICKETS
@@ -235,3 +235,15 @@ def refresh_dashboard(tickets: DataFrame, out_dir: str, as_of: datetime, k: int
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(read_table(spark, data_dir, "tickets"),
                              new_run_dir(spark, "dashboard"), DEFAULT_AS_OF)
+
+
+def anonymised_copy(spark: SparkSession, data_dir: str, secret: str = "desk:") -> DataFrame:
+    """Writes the desk's four tables without personal data; returns the messages with their customers.
+
+    One secret gives a person one pseudonym in all tables and runs. Keep it to yourself: who knows
+    it can find a person's pseudonym.
+    """
+    out_dir = new_run_dir(spark, "anonymised")
+    copies = {name: step(spark, f"{out_dir}/{name}", lambda name=name: anonymise.anonymised(
+        read_table(spark, data_dir, name), name, secret)) for name in anonymise.PEOPLE}
+    return anonymise.messages_with_customers(copies["ticket_messages"], copies["tickets"])
