@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,6 +54,39 @@ def priority_answer_review(actions: DataFrame, tickets: DataFrame) -> DataFrame:
         F.count("*").alias("tickets"))
 
 
+def ticket_forecast(tickets: DataFrame, today: date, days: int = 14, weeks: int = 4) -> DataFrame:
+    """Expected new tickets per day and category for the ``days`` after ``today``, and a test on the last ones.
+
+    A category's mean a day over the ``weeks`` before is weighted by how busy the weekday is for the
+    whole desk, as single categories have too few tickets to tell. The last ``days`` up to ``today``
+    are forecast from what came before them only, beside what came (``actual``).
+    """
+    def lit(day: date):
+        return F.lit(day.isoformat()).cast("date")
+
+    start, span = today - timedelta(days=days - 1), 7 * weeks
+    counts = tickets.where("opened_at is not null").groupBy(
+        "category", F.to_date("opened_at").alias("day")).agg(F.count("*").alias("n"))
+    rows = None
+    for first in (start, today + timedelta(days=1)):
+        before = counts.where((F.col("day") >= lit(first - timedelta(days=span))) & (F.col("day") < lit(first)))
+        means = before.groupBy("category").agg((F.sum("n") / span).alias("mean"))
+        weekdays = before.groupBy(F.weekday("day").alias("weekday")).agg(F.sum("n").alias("on_weekday"))
+        total = F.sum("on_weekday").over(Window.partitionBy())  # of seven rows
+        busy = weekdays.select("weekday", (7 * F.col("on_weekday") / total).alias("factor"))
+        ahead = tickets.select("category").distinct().withColumn(
+            "day", F.explode(F.sequence(lit(first), lit(first + timedelta(days=days - 1)))))
+        part = (ahead.withColumn("weekday", F.weekday("day")).join(busy, "weekday", "left").alias("a")
+                .join(means.alias("m"), F.col("a.category").eqNullSafe(F.col("m.category")), "left")
+                .select("day", "a.category", F.coalesce(F.col("mean") * F.col("factor"), F.lit(0.0)).alias("expected")))
+        rows = part if rows is None else rows.unionByName(part)
+    came = counts.where((F.col("day") >= lit(start)) & (F.col("day") <= lit(today)))
+    return rows.alias("r").join(came.alias("c"), F.col("r.category").eqNullSafe(F.col("c.category"))
+                                & (F.col("r.day") == F.col("c.day")), "left").select(
+        "r.day", "r.category", "expected",
+        F.when(F.col("r.day") <= lit(today), F.coalesce("n", F.lit(0))).cast("bigint").alias("actual"))
+
+
 def time_to_close(tickets: DataFrame, as_of: datetime) -> DataFrame:
     """Per category, the minutes after which half and nine tenths of the tickets are closed.
 

@@ -135,6 +135,10 @@ def priority_answer_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.priority_answer_review(read_table(spark, data_dir, "ticket_actions"), _tickets(spark, data_dir))
 
 
+def ticket_forecast(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return service.ticket_forecast(_tickets(spark, data_dir), as_of.date())
+
+
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.linked_accounts(_tickets(spark, data_dir), read_table(spark, data_dir, "ticket_requests"),
                                     admission.current_bans(read_table(spark, data_dir, "ticket_actions")))
