@@ -96,3 +96,9 @@ def test_licences_are_told_apart(spark, no_docs):
     found = {r.doc_id: r.family for r in licences.find_licences(docs).collect() if r.family != "unknown"}
     assert found == {i: ["mit", "apache", "reserved", "cc-by-nc"][i % 4] for i in range(20)}
     assert licences.find_licences(docs.where("doc_id > 98")).count() == 0
+
+
+def test_quality_is_learned_from_every_labelled_document(spark):
+    labels = spark.range(12_000).selectExpr("id AS doc_id", "1 AS quality", "int(id % 4 = 0) AS toxic")
+    labelled = quality.labelled_documents(labels)
+    assert (labelled.count(), labelled.where("good").count()) == (12_000, 9_000)

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 65_536
-#: Labelled documents that the target counts and the threshold are fitted on.
-LABELLED = 10_000
+#: The threshold's rank among the good documents is right to one part in so many.
+RANKS = 100_000
 #: Share of good labelled documents that the threshold must keep.
 KEEP_GOOD = 0.99
 
@@ -80,13 +80,12 @@ def ngrams() -> Column:
     return F.concat("hashes", _runs(2))
 
 
-def labelled_sample(labels: DataFrame) -> DataFrame:
-    """doc_id and good of at most :data:`LABELLED` labelled documents, the same at each run."""
+def labelled_documents(labels: DataFrame) -> DataFrame:
+    """doc_id and good of every labelled document."""
     return (labels.where("doc_id is not null")
             .groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
             .agg((F.min(F.coalesce("quality", F.lit(0))) - F.max(F.coalesce("toxic", F.lit(0))) > 0)
-                 .alias("good"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED))
+                 .alias("good")))
 
 
 def fit_weights(docs: DataFrame, labelled: DataFrame) -> Column:
@@ -116,7 +115,7 @@ def fit_threshold(docs: DataFrame, labelled: DataFrame, weights: Column) -> floa
     """The score that :data:`KEEP_GOOD` of the labelled good documents reach."""
     good = word_hashes(docs.join(F.broadcast(labelled.where("good")), "doc_id", "left_semi"))
     cut = good.select(score(weights).alias("score")).agg(
-        F.percentile_approx("score", 1 - KEEP_GOOD, LABELLED)).first()[0]
+        F.percentile_approx("score", 1 - KEEP_GOOD, RANKS)).first()[0]
     return float("-inf") if cut is None else cut
 
 
@@ -130,7 +129,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     input row; a null or empty text fails.  Without good labelled documents the ratio rejects
     nothing.  Other columns are ignored.
     """
-    labelled = labelled_sample(labels)
+    labelled = labelled_documents(labels)
     # the threshold comes from good documents that the weights have not seen, like most others
     half = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(2)) == 0
     weights = fit_weights(docs, labelled.where(half))
