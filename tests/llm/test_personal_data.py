@@ -6,7 +6,9 @@ import random
 import re
 
 from conftest import prose
+from pyspark.sql import functions as F
 
+from ticketlake.llm import personal_data
 from ticketlake.llm.personal_data import KINDS, certain_spans, find_personal_data, passes_luhn
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
@@ -72,3 +74,19 @@ def test_proposals_are_learned_from_certain_spans(spark):
     assert added[1000] == ["(555) 123-4567"] and not any(added[i] for i in (1002, 1003, 1004, 1005))
     assert find_personal_data(docs.where("false")).count() == 0
     assert all(not r.spans for r in find_personal_data(docs.where("doc_id > 1001")).collect())
+
+
+def test_trees_learn_from_every_labelled_proposal(spark, monkeypatch):
+    trained_on = []
+
+    class Trees(personal_data.GBTClassifier):
+        def fit(self, rows):
+            trained_on.append(rows.count())
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Trees)
+    table = spark.range(60_000).selectExpr(
+        "id AS row", "array(struct(3 AS kind, 0 AS start, 9 AS stop, int(id % 2) AS label, array(double(id % 2)) AS features)) AS proposed")
+    personal_data._accepted(table)
+    half = table.where(F.pmod(F.xxhash64(F.lit(0), "row"), F.lit(2)) != 0).count()
+    assert trained_on == [half]

@@ -5,8 +5,8 @@ generators also propose whatever looks similar, such as addresses with national
 numbers without a country code or short card numbers.  Gradient-boosted trees judge those by
 their format and by the words around them.  The trees learn from the corpus itself: a proposal on
 top of a certain span of its kind is right; one on a span of another kind, a date or a number with
-a wrong check digit is not.  Labelled proposals that the trees have not seen set, for each kind,
-the score from which on a proposal is accepted.
+a wrong check digit is not.  One half of all labelled proposals trains the trees; the other half,
+which they have not seen, sets for each kind the score from which on a proposal is accepted.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ from .graphs import written
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL, IP, CARD, PHONE = range(4)
-#: At most about so many labelled proposals train the trees, chosen evenly over the corpus.
-TRAINED_ON = 20_000
 #: Share of accepted proposals that must be right among labelled ones held out from training.
 PRECISION = 0.98
 
@@ -150,13 +148,11 @@ def _accepted(table: DataFrame) -> DataFrame | None:
     """row and added: the unlabelled proposals that the trees accept; None without examples of both kinds."""
     every = table.select("row", F.inline("proposed"))
     labelled = every.where("label >= 0")
-    sizes = dict(labelled.groupBy("label").count().collect())
-    if len(sizes) < 2:
+    if labelled.select("label").distinct().count() < 2:
         return None
-    draw = F.pmod(F.xxhash64("row", "start"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    examples = written(labelled.where(draw < 2.0 * TRAINED_ON / sum(sizes.values())).select(
+    examples = written(labelled.select(
         "kind", F.col("label").cast("double").alias("label"), array_to_vector("features").alias("features"),
-        (F.pmod(F.xxhash64("start", "row"), F.lit(2)) == 0).alias("held_out")), "examples").coalesce(4)
+        (F.pmod(F.xxhash64("start", "row"), F.lit(2)) == 0).alias("held_out")), "examples")
     training = examples.where("not held_out")
     if training.select("label").distinct().count() < 2:
         return None
