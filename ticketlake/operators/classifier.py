@@ -48,11 +48,24 @@ def labelled(tickets: DataFrame) -> DataFrame:
         "tokens", F.concat(F.array(F.lit(" ")), words, subject_prefix()))
 
 
-def _pipeline() -> Pipeline:
-    # the vocabulary is that of the training tickets, up to Spark's bound of 262,144 words
-    words = CountVectorizer(inputCol="tokens", outputCol="features", binary=True)
+#: Strength of the L1 penalty.
+PENALTY = 0.03
+
+
+def rarest_word(tickets: int, heaviest: float) -> int:
+    """In how many of ``tickets`` a word must occur before the model can give it any weight.
+
+    A word in the share p of the (weighted) tickets pulls on its standardised weight with
+    2 * sqrt(p) at most.  Below the penalty the weight stays exactly zero, so leaving such words
+    out changes no prediction, and the model no longer grows with every new misspelling.
+    """
+    return int(tickets * PENALTY ** 2 / 4 / heaviest) + 1
+
+
+def _pipeline(least: int) -> Pipeline:
+    words = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=least)
     lr = LogisticRegression(family="multinomial", weightCol="weight", maxIter=30,
-                            regParam=0.03, elasticNetParam=1.0)
+                            regParam=PENALTY, elasticNetParam=1.0)
     return Pipeline(stages=[words, lr])
 
 
@@ -60,11 +73,13 @@ def train_priority_model(tickets: DataFrame) -> PipelineModel:
     """Fit on labelled, non-holdout tickets with inverse-frequency class weights."""
     train = labelled(tickets).filter(F.col("label").isNotNull() & ~is_holdout("id"))
     counts = dict(train.groupBy("label").count().collect())  # three labels
+    total = sum(counts.values())
+    weights = {label: total / (len(counts) * n) for label, n in counts.items()}
     weight = F.lit(None).cast("double")
-    for label, n in counts.items():
-        weight = F.when(F.col("label") == label, sum(counts.values()) / (len(counts) * n)).otherwise(weight)
+    for label, w in weights.items():
+        weight = F.when(F.col("label") == label, w).otherwise(weight)
     weighted = train.withColumn("weight", weight)
-    return _pipeline().fit(weighted)
+    return _pipeline(rarest_word(total, max(weights.values(), default=1.0))).fit(weighted)
 
 
 def predict_priority(model: PipelineModel, tickets: DataFrame) -> DataFrame:
