@@ -18,6 +18,7 @@ from helpers import assert_same, norm, rows_of
 from ticketlake.functions.graphs import linked_groups
 from ticketlake.operators import accounts, anonymise, word_index
 from ticketlake.plans import admission, reporting, state
+from ticketlake.sources.tables import read_table
 
 
 def _groups(links):
@@ -121,3 +122,12 @@ def test_names_in_log_details_are_left_out(spark):
     row = anonymise.anonymised(log, "ticket_logs", "s").first().asDict()
     assert "staff_tag" not in row and "kim" not in row["details"] and "123456789012345678" not in row["details"]
     assert '"claimed_by_tag":null,"claimed_by":"p-' in row["details"]
+
+
+def test_word_index_has_more_parts_for_more_text(spark, small_dir, monkeypatch):
+    tickets, messages = (read_table(spark, small_dir, t) for t in ("tickets", "ticket_messages"))
+    whole = word_index.conversation_index(tickets, messages)
+    monkeypatch.setattr(word_index, "TASK_TEXT", 2_000)
+    parts = word_index.conversation_index(tickets, messages)
+    assert parts.rdd.getNumPartitions() > 20
+    assert_same(rows_of(parts), rows_of(whole))
