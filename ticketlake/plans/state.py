@@ -23,6 +23,7 @@ from ..sources.tables import (
     conform_tickets, read_table, validate_ticket_messages, validate_tickets, write_table,
 )
 from . import DEFAULT_AS_OF
+from .transcripts import write_documents
 
 TICKET_COLUMNS = [f.name for f in TICKETS.fields]
 
@@ -206,8 +207,7 @@ def closing(spark: SparkSession, data_dir: str, out_dir: str,
     messages = read_table(spark, data_dir, "ticket_messages")
     thread = messages.join(closed.select(F.col("id").alias("ticket_id")), "ticket_id",
                            "left_semi")
-    docs = tr.transcript_documents(closed_now, thread)
-    write_table(docs, f"{out_dir}/transcripts", partition_by=["format"])
+    write_documents(tr.transcript_documents(closed_now, thread), f"{out_dir}/transcripts")
     return step(spark, f"{out_dir}/notices",
                 lambda: notices.closure_notices(closed_now, thread))
 
