@@ -122,3 +122,12 @@ def test_banded_alignment_equals_the_full_matrix():
             row = fresh
         found = decontamination.align(passage, region, 2, 40)
         assert (found and found[0]) == (min(row) if min(row) <= 2 else None)
+
+
+def test_little_is_shuffled_to_find_repeated_strings(spark):
+    """Every run of windows is dealt out twice by its key, so runs are few and their rows short."""
+    letters = np.random.default_rng(4).integers(97, 123, 400_000, np.uint8).tobytes().decode()
+    docs = spark.createDataFrame([(i, letters[i * 4000:(i + 1) * 4000]) for i in range(100)], "doc_id bigint, text string")
+    runs = suffix_dedup._corpus_anchors(docs).toPandas()
+    assert len(runs) < 0.03 * len(letters) and len(runs.columns) == 3
+    assert runs.key.between(0, 2 ** 40 - 1).all() and (runs.place % 256).sum() == 100 * (4000 - 99)

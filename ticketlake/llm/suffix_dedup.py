@@ -26,7 +26,7 @@ from .blocks import blocks, ragged, span_hashes
 from .graphs import written
 from .spans import cut_documents, merge_spans
 
-LENGTH, GRAM = 100, 40
+LENGTH, GRAM = 100, 24
 #: Beyond so many occurrences an anchor's windows are dealt out by their own content.
 HOT = 20_000
 #: Bytes of pieces that a task sorts at once.
@@ -113,32 +113,37 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int = LENGTH,
 
 
 def _corpus_anchors(docs: DataFrame) -> DataFrame:
-    """doc_id, start, count and key of every run of windows with one anchor."""
+    """doc_id, place and key of every run of windows with one anchor.
+
+    ``place`` is 256 * start + number of windows, and the key is 40 bits of the anchor's hash: each run
+    is shuffled, so every byte counts.  Different anchors with one key only cost a needless comparison.
+    """
     def find(batches) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             first, count, key = anchors(block.data, block.ends)
             text = np.searchsorted(block.ends, first, "right") - 1
             yield pa.RecordBatch.from_arrays([
                 block.rows.column("doc_id").take(pa.array(text)),
-                pa.array((first - block.ends[text]).astype(np.int32)), pa.array(count.astype(np.int32)),
-                pa.array(key.view(np.int64))], ["doc_id", "start", "count", "key"])
+                pa.array(256 * (first - block.ends[text]) + count),
+                pa.array((key >> np.uint64(24)).view(np.int64))], ["doc_id", "place", "key"])
 
     return docs.where("doc_id is not null").mapInArrow(
-        find, "doc_id bigint, start int, count int, key bigint")
+        find, "doc_id bigint, place bigint, key bigint")
 
 
 def _pieces(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """The text of each run of windows; windows of hot anchors go one by one, keyed by content."""
+    """The text of each run of windows; windows of hot anchors, whose place is negative, go one by one,
+    keyed by content."""
     def cut(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text, runs in zip(batch.column("doc_id").to_pylist(),
                                           batch.column("text").to_pylist(), batch.column("runs")):
                 if not runs.is_valid:
                     continue
-                start, count, key, hot = (runs.values.field(i).to_numpy(zero_copy_only=False)
-                                          for i in range(4))
+                place, key = (runs.values.field(i).to_numpy(zero_copy_only=False) for i in range(2))
+                hot, (start, count) = place < 0, np.divmod(np.abs(place), 256)
                 if hot.any():
-                    single = ragged(start[hot].astype(np.int64), count[hot].astype(np.int64))
+                    single = ragged(start[hot], count[hot])
                     content = span_hashes(np.frombuffer(text, np.uint8), single, single + LENGTH)
                     start = np.append(start[~hot], single)
                     key = np.append(key[~hot], content.view(np.int64))
@@ -149,7 +154,7 @@ def _pieces(docs: DataFrame, runs: DataFrame) -> DataFrame:
                     pa.array([text[a:a + n + LENGTH - 1] for a, n in zip(start.tolist(), count.tolist())],
                              pa.binary())], ["key", "doc_id", "start", "piece"])
 
-    grouped = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "key", "hot")).alias("runs"))
+    grouped = runs.groupBy("doc_id").agg(F.collect_list(F.struct("place", "key")).alias("runs"))
     # a left join, as when the documents are cut: both then read one shuffle of the texts
     return docs.join(grouped, "doc_id", "left").mapInArrow(cut, "key bigint, doc_id bigint, start int, piece binary")
 
@@ -199,7 +204,8 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     # a table of its own, so that Spark can split the join where one anchor occurs very often
     often = written(runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(
         "key", (F.col("n") > HOT).alias("hot")), "anchors")
-    pieces = _pieces(docs, runs.join(often, "key"))
+    pieces = _pieces(docs, runs.join(often, "key").select(
+        "doc_id", F.when(F.col("hot"), -F.col("place")).otherwise(F.col("place")).alias("place"), "key"))
 
     def sort(batches) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
