@@ -85,6 +85,24 @@ def test_the_best_segmentations_of_texts(spark, docs, rows, tokenizer_dir):
         assert len(found[i]) == 1 or found[i][1].score == pytest.approx(best[i].runner_up)
 
 
+def test_encoding_returns_further_segmentations(spark, docs, rows, tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
+    lattice = segmentation.Lattice(open(path, "rb").read())
+
+    def changed(ids, changes):
+        for c in reversed(changes):
+            ids = ids[:c.start] + c.ids + ids[c.stop:]
+        return ids
+
+    found = {r.doc_id: r for r in segmentation.encode_documents(docs, path, 7).collect()}
+    for i, text in rows:
+        ways = [(found[i].score, found[i].ids)] + [(o.score, changed(found[i].ids, o.changes)) for o in found[i].others]
+        assert len({tuple(ids) for _, ids in ways}) == len(ways)
+        assert all(lattice.decode(ids) == (text or "") for _, ids in ways)
+        if text and len(text) < 2000:
+            assert [s for s, _ in ways] == pytest.approx([s for s, _ in lattice.paths(" " + text, 7)])
+
+
 def test_decoding_gives_the_texts_back(docs, rows, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
     found = segmentation.decode_documents(segmentation.encode_documents(docs, path), path)

@@ -31,7 +31,7 @@ def _removal_summary(cut: DataFrame, *more: str) -> DataFrame:
 
 
 def segment_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Piece ids of every document, with the scores of its two best segmentations."""
+    """Piece ids of every document in its five best segmentations, with their scores."""
     return segmentation.encode_documents(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
 
 

@@ -7,8 +7,9 @@ expands little beyond the ones it returns.
 
 No path crosses a place between two characters that no piece has next to each other, such as the
 end of a word before a blank or a comma.  A text's lattice falls apart there: the best path of a text
-joins those of its parts, and its runner-up changes the one part whose second path costs least.  Each
-distinct part, a word or less, is searched once per block of texts.
+joins those of its parts, and its runner-up changes the one part whose second path costs least.  The
+``n`` best paths of a text change no other parts than the ``n - 1`` whose second paths cost least, so
+the forward pass alone does for the rest.  Each distinct part is a word or less and is remembered.
 
 Unigram vocabularies carry log probabilities.  Vocabularies of merge ranks do not; their pieces
 get the estimate -log(rank) by Zipf's law.
@@ -20,6 +21,8 @@ import heapq
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -60,26 +63,30 @@ class Lattice:
         self.joined[:, 0x80:0xC0] = True
         for text in self.spelling:
             self.joined[list(text[:-1]), list(text[1:])] = True
-        self.known: dict[bytes, tuple[list[int], float, float]] = {}
+        self.known: dict[bytes, tuple[tuple[int, ...], float, float]] = {}
+        self.searched: dict[tuple[bytes, int], list[tuple[float, list[int]]]] = {}
 
-    def paths(self, text: str, n: int) -> list[tuple[float, list[int]]]:
-        """The ``n`` best segmentations of ``text``, best first: score and piece ids."""
-        starts, size = self.starts, len(text)
-        best, edges = [0.0] + [-math.inf] * size, [[] for _ in range(size + 1)]
+    def edges(self, text: str) -> Iterator[tuple[int, int, float, tuple[int, ...]]]:
+        """Start, stop, score and ids of all pieces in ``text``, by start; other characters go by bytes."""
+        get, size = self.starts.get, len(text)
         for start in range(size):
-            base = best[start]
             for stop in range(start + 1, size + 1):
-                piece = starts.get(text[start:stop])
+                piece = get(text[start:stop])
                 if piece is None:  # no piece starts like this
                     break
                 if piece:
-                    edges[stop].append((start, *piece))
-                    if base + piece[0] > best[stop]:
-                        best[stop] = base + piece[0]
+                    yield start, stop, *piece
             if text[start] not in self.pieces:
                 ids = tuple(self.byte_ids[b] for b in text[start].encode())
-                edges[start + 1].append((start, BYTE_SCORE * len(ids), ids))
-                best[start + 1] = max(best[start + 1], base + BYTE_SCORE * len(ids))
+                yield start, start + 1, BYTE_SCORE * len(ids), ids
+
+    def paths(self, text: str, n: int) -> list[tuple[float, list[int]]]:
+        """The ``n`` best segmentations of ``text``, best first: score and piece ids."""
+        size = len(text)
+        best, edges = [0.0] + [-math.inf] * size, [[] for _ in range(size + 1)]
+        for start, stop, score, ids in self.edges(text):
+            edges[stop].append((start, score, ids))
+            best[stop] = max(best[stop], best[start] + score)
         found, queue, turn = [], [(-best[size], 0, size, 0.0, ())], 0
         while queue and len(found) < n:
             cost, _, at, behind, tail = heapq.heappop(queue)
@@ -103,36 +110,63 @@ class Lattice:
         cut[ends] = True
         return np.flatnonzero(cut)
 
-    def word(self, word: bytes) -> tuple[list[int], float, float]:
+    def word(self, word: bytes) -> tuple[tuple[int, ...], float, float]:
         """Ids of the best path of a part of a text, its score, and what its second path loses."""
         if word not in self.known:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
-            (score, ids), *more = self.paths(word.decode(), 2)
-            self.known[word] = ids, score, score - more[0][0] if more else math.inf
+            text = word.decode()
+            best, second, back = ([x] * (len(text) + 1) for x in (-math.inf, -math.inf, None))
+            best[0] = 0.0
+            for start, stop, score, ids in self.edges(text):
+                score += best[start]
+                if score > best[stop]:
+                    best[stop], second[stop], back[stop] = score, best[stop], (start, ids)
+                elif score > second[stop]:
+                    second[stop] = score
+            # the second path leaves the best one at one place, by that place's second way in
+            found, least, at = [], math.inf, len(text)
+            while at:
+                least = min(least, best[at] - second[at])
+                at, ids = back[at]
+                found.append(ids)
+            self.known[word] = tuple(chain.from_iterable(reversed(found))), best[-1], least
         return self.known[word]
 
-    def best_texts(self, words: list[bytes], n: int) -> list[tuple[float, list[int]]]:
-        """The ``n`` best segmentations of a text given as its parts, best first.
+    def ways(self, word: bytes, n: int) -> list[tuple[float, list[int]]]:
+        """The ``n`` best segmentations of a part of a text, remembered."""
+        if (word, n) not in self.searched:
+            if len(self.searched) >= REMEMBERED // 10:
+                self.searched.clear()
+            self.searched[word, n] = self.paths(word.decode(), n)
+        return self.searched[word, n]
+
+    def best_swaps(self, words: list[bytes], codes: np.ndarray, gaps: np.ndarray,
+                   n: int) -> list[tuple[float, list[tuple[int, list[int]]]]]:
+        """How the ``n`` best segmentations of a text differ from the best: what each loses, and the
+        places, in order, that have other ids.  The text's parts are ``words[codes]``, and ``gaps`` is what
+        the second path of each loses.
 
         Of all ways to swap some words' best paths for lesser ones, the ``n`` that lose least are
         kept from word to word.
         """
-        options = {w: self.paths(w.decode(), n) for w in set(words)}
-        chains = [(0.0, ())]  # what is lost, and the swaps made: (earlier ones, word, path)
-        for at, word in enumerate(words):
-            top = options[word][0][0]
-            swaps = [(top - score, k) for k, (score, _) in enumerate(options[word])
-                     if not k or len(chains) < n or top - score < chains[-1][0]]
-            if len(swaps) > 1:
-                chains = heapq.nsmallest(n, ((lost + less, (swapped, at, k) if k else swapped)
-                                             for lost, swapped in chains for less, k in swaps), key=lambda c: c[0])
-        total, found = sum(options[w][0][0] for w in words), []
-        for lost, swapped in chains:
-            path = [0] * len(words)
-            while swapped:
-                swapped, at, path[at] = swapped
-            found.append((total - lost, [i for w, k in zip(words, path) for i in options[w][k][1]]))
+        few = np.sort(np.argpartition(gaps, n - 2)[:n - 1]) if 1 < n <= len(gaps) else np.arange(len(gaps))
+        chains = [(0.0, [])]
+        for at in few[np.isfinite(gaps[few])].tolist() if n > 1 else []:
+            (top, _), *lesser = self.ways(words[codes[at]], n)
+            more = [(lost + top - score, [*swapped, (at, ids)]) for score, ids in lesser for lost, swapped in chains
+                    if len(chains) < n or lost + top - score < chains[-1][0]]
+            if more:
+                chains = sorted(chains + more, key=itemgetter(0))[:n]
+        return chains
+
+    def best_texts(self, words: list[bytes], n: int) -> list[tuple[float, list[int]]]:
+        """The ``n`` best segmentations of a text given as its parts, best first."""
+        best = [self.word(w) for w in words]
+        total, found = sum(score for _, score, _ in best), []
+        for lost, swapped in self.best_swaps(words, range(len(words)), np.array([gap for *_, gap in best]), n):
+            swapped = dict(swapped)
+            found.append((total - lost, [i for at, (ids, *_) in enumerate(best) for i in swapped.get(at, ids)]))
         return found
 
     def decode(self, ids: list[int]) -> str:
@@ -186,12 +220,15 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, text string")
 
 
-def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
-    """Piece ids of every whole text, from its best segmentation.
+def encode_documents(docs: DataFrame, model_path: str, n: int = 5) -> DataFrame:
+    """Piece ids of every whole text, from its ``n`` best segmentations.
 
     Returns doc_id, ids, n_pieces, score, runner_up (score of the second-best segmentation, null
-    if there is none) and round_trip (decoding gives the text back), one row per input row.  A
-    null or empty text has no pieces.  Other columns are ignored.
+    if there is none), round_trip (decoding gives the text back) and others, one row per input row.
+    ``others`` are the segmentations after the best, in order, and fewer if there are no more: the
+    score and, from left to right, the changes, each of which puts its ids in the place of
+    ids[start:stop] of the best one.  They differ in a few words, so whole lists would mostly repeat it.
+    A null or empty text has no pieces.  Other columns are ignored.
     """
     with open(model_path, "rb") as file:
         model = file.read()
@@ -208,13 +245,15 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
             ends = np.append(0, np.cumsum(sizes + filled))
             cuts = lattice.parts(data, ends)
             codes, words = distinct_pieces(data, cuts)
-            found = [lattice.word(w) for w in words.to_pylist()]
+            words = words.to_pylist()
+            found = [lattice.word(w) for w in words]
             counts = np.array([len(f[0]) for f in found], np.int64)
             ids = np.array([i for f in found for i in f[0]], np.int32)
             score, gap = (np.array([f[k] for f in found], float) for k in (1, 2))
             bounds = np.searchsorted(cuts, ends)
             flat = ids[ragged((np.cumsum(counts) - counts)[codes], counts[codes])]
-            total = np.append(0, np.cumsum(counts[codes]))[bounds]
+            place = np.append(0, np.cumsum(counts[codes]))
+            total = place[bounds]
             scores = np.diff(np.append(0.0, np.cumsum(score[codes]))[bounds])
             least = np.full(len(sizes), np.inf)
             if filled.any():
@@ -224,13 +263,32 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
             places = np.append(0, np.cumsum(lengths[flat]))[total]
             same = [a1 - a0 == b1 - b0 and bool((spelled[a0:a1] == data[b0:b1]).all())
                     for a0, a1, b0, b1 in zip(places, places[1:], ends, ends[1:])]
+            gaps = gap[codes]
+            lost, others, changed, starts, stops, sizes, pieces = [], [0], [0], [], [], [0], []
+            for i, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
+                for less, swapped in lattice.best_swaps(words, codes[a:b], gaps[a:b], n)[1:]:
+                    for part, other in swapped:
+                        starts.append(place[a + part] - total[i])
+                        stops.append(place[a + part + 1] - total[i])
+                        pieces += other
+                        sizes.append(len(pieces))
+                    changed.append(len(starts))
+                    lost.append(scores[i] - less)
+                others.append(len(lost))
+            changes = pa.StructArray.from_arrays([
+                pa.array(starts, pa.int32()), pa.array(stops, pa.int32()),
+                pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(pieces, pa.int32()))], ["start", "stop", "ids"])
+            lesser = pa.StructArray.from_arrays([pa.array(lost, pa.float64()), pa.ListArray.from_arrays(
+                pa.array(changed, pa.int32()), changes)], ["score", "changes"])
             yield pa.RecordBatch.from_arrays([
                 block.rows.column("doc_id"),
                 pa.ListArray.from_arrays(pa.array(total, pa.int32()), pa.array(flat)),
                 pa.array(np.diff(total)), pa.array(scores),
                 pa.array(scores - least, mask=np.isinf(least)), pa.array(same, pa.bool_()),
-            ], ["doc_id", "ids", "n_pieces", "score", "runner_up", "round_trip"])
+                pa.ListArray.from_arrays(pa.array(others, pa.int32()), lesser),
+            ], ["doc_id", "ids", "n_pieces", "score", "runner_up", "round_trip", "others"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         encode, "doc_id bigint, ids array<int>, n_pieces bigint, score double, runner_up double, "
-                "round_trip boolean")
+                "round_trip boolean, others array<struct<score:double,"
+                "changes:array<struct<start:int,stop:int,ids:array<int>>>>>")
