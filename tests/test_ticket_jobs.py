@@ -153,3 +153,34 @@ def test_similar_tickets_are_found_among_many(spark):
     assert check_similar(found, due) > 100
     assert sorted(r.solved_ticket_id for r in found if r.ticket_id == "q1") == ["same-0", "same-1", "same-10"]
     assert similar.similar_solved_tickets(tickets.where(F.lit(False))).count() == 0
+
+
+def test_only_the_best_of_many_similar_tickets_go_on(spark):
+    # made up: 120 open and 600 solved tickets that all resemble each other, some words frequent and some rare
+    rng = random.Random(9)
+    words = [f"word{i}" for i in range(40)]
+    rows = [{"id": f"t{i}", "status": "open" if i < 120 else "closed", "closed_at": datetime(2025, 1, 1) + timedelta(hours=rng.randrange(900)),
+             "description": " ".join(rng.sample(words, 34) + [f"rare{rng.randrange(900)}" for _ in range(4)])} for i in range(720)]
+    tickets = spark.createDataFrame([dict.fromkeys(schemas.TICKETS.fieldNames()) | r for r in rows], schemas.TICKETS)
+    due = most_similar(list(tickets.select("id", "status", "description", "closed_at").toPandas().itertuples()))
+    assert sum(map(len, due.values())) > 50_000
+    found = similar.similar_solved_tickets(tickets)
+    assert check_similar(found.collect(), due) == 360
+    assert 0 < max(exchanged_rows(found)) <= similar.BANDS * len(rows)  # signatures, but not pairs
+
+
+def exchanged_rows(frame):
+    """How many rows each shuffle of the frame's last run wrote."""
+    plans, found = [frame._jdf.queryExecution().executedPlan()], []
+    while plans:
+        plan = plans.pop()
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan":
+            plans.append(plan.executedPlan())
+        elif name.endswith("QueryStage"):
+            plans.append(plan.plan())
+        else:
+            if name == "Exchange":
+                found.append(plan.metrics().apply("shuffleRecordsWritten").value())
+            plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return found
