@@ -7,9 +7,10 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ticketlake.llm import segmentation, token_counts, token_files
+from ticketlake.llm import blocks, segmentation, token_counts, token_files, word_ids
 
 
 def test_counts_equal_the_library(docs, rows, no_docs, tokenizer_dir):
@@ -37,6 +38,24 @@ def test_files_give_the_ids_back_in_document_order(spark, docs, rows, tokenizer_
         start += len(ids)
 
 
+def test_repeated_words_are_split_once(tokenizer_dir, monkeypatch):
+    text = open(os.path.join(tokenizer_dir, "word_bpe_49k.json"), encoding="utf-8").read()
+    library, words = word_ids.WordIds(text).tokenizer, word_ids.PieceIds(word_ids.WordIds(text))
+    asked, encode = [], words.words.encode
+    monkeypatch.setattr(words.words, "encode", lambda new: asked.append(sorted(new)) or encode(new))
+
+    def ids_of(content):
+        batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [content]})
+        (block,) = blocks.blocks([batch])
+        return token_files.encode_block(words, block, None)[0].tolist()
+
+    for content in (" two two words once", " two once <|endoftext|> two", " two 'tis 'tis words", " two 'tis"):
+        assert ids_of(content) == library.encode(content, add_special_tokens=False).ids
+    assert ["two" in new for new in asked] == [True, False, False, False] and asked[3] == []
+    words.forget()
+    assert ids_of("two words") == library.encode("two words", add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("size", [0, 1, 239, 240, 241, 3000])
 @pytest.mark.parametrize("top", [1, 2, 300, 49_408, 1 << 40])
 def test_packing_is_reversible(size, top):

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .blocks import Block, blocks, distinct_pieces, ragged, space_led_cuts
-from .word_ids import WordIds, shared_word_ids
+from .word_ids import PieceIds, shared_piece_ids
 
 #: Ids per independently coded run.
 RUN = 240
@@ -101,7 +101,7 @@ def unpack(words: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
     return out[:size]
 
 
-def encode_block(words: WordIds, block: Block, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
+def encode_block(words: PieceIds, block: Block, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts of a block end to end, and how many each text has.
 
     The tokenizer drops white space, so a text's ids are those of its words in order.  Each
@@ -109,7 +109,7 @@ def encode_block(words: WordIds, block: Block, end_id: int | None) -> tuple[np.n
     """
     cuts = space_led_cuts(block.data, block.ends)
     codes, distinct = distinct_pieces(block.data, cuts)
-    ids, starts, sizes = words.encode([x.decode().strip(" \t\n\v\f\r") for x in distinct.to_pylist()])
+    ids, starts, sizes = words.encode(distinct, np.bincount(codes, minlength=len(distinct)))
     count = sizes[codes]
     total = np.append(0, np.cumsum(count))
     per_text = np.diff(total[np.searchsorted(cuts, block.ends)])
@@ -132,9 +132,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str,
     def encode(batches) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        words_of = shared_word_ids(tokenizer_json)
+        words_of = shared_piece_ids(tokenizer_json)
         part = TaskContext.get().partitionId()
-        for piece, block in enumerate(blocks(batches, 8 << 20)):
+        for piece, block in enumerate(blocks(batches, 4 << 20)):
             ids, sizes = encode_block(words_of, block, end_id)
             words, offsets = pack(ids)
             yield pa.RecordBatch.from_arrays([

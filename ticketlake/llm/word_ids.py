@@ -8,14 +8,17 @@ outside ASCII or a leading apostrophe take the library's full path.
 
 from __future__ import annotations
 
-import gc
 import json
 import os
 import unicodedata
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from .blocks import ragged
 
 #: Characters that stand for the 256 bytes in byte-level vocabularies: printable bytes stand
 #: for themselves, the others for the code points from 256 on, in order.
@@ -49,7 +52,7 @@ class WordIds:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {"\n": 0}
-        self.ids: list[list[int]] = [[]]
+        self.ids, self.ends = array("I"), array("q", [0, 0])  # piece i has ids[ends[i]:ends[i + 1]]
         self.sizes: dict[str, int] = {"\n": 0}
 
     @staticmethod
@@ -60,12 +63,11 @@ class WordIds:
     def _learn(self, pieces: list[str]) -> None:
         if not pieces:
             return
-        gc.disable()  # many small lists and no cycles: collections would only walk them
-        tokenize, known, ids = self.tokenizer.model.tokenize, self.known, self.ids
-        for piece, characters in zip(pieces, self._spelled(pieces)):
-            known[piece] = len(ids)
-            ids.append([t.id for t in tokenize(characters)])
-        gc.enable()
+        tokenize, ids, ends = self.tokenizer.model.tokenize, self.ids, self.ends
+        self.known.update(zip(pieces, range(len(ends) - 1, len(ends) - 1 + len(pieces))))
+        for characters in self._spelled(pieces):
+            ids.extend([t.id for t in tokenize(characters)])
+            ends.append(len(ids))
 
     def _piece_sizes(self, pieces: list[str]) -> np.ndarray:
         """How many tokens each piece has."""
@@ -119,19 +121,62 @@ class WordIds:
             self.forget()
         self._learn(list(set(found).difference(self.known)))
         codes = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
-        lists = [self.ids[c] for c in codes.tolist()]
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        ends = np.array(self.ends)
+        sizes = np.diff(ends)[codes]
         counts = np.bincount(np.cumsum(codes == 0), sizes, minlength=len(words)).astype(np.int64)
         starts = np.cumsum(counts) - counts
-        ids = list(chain.from_iterable(lists))
+        ids = np.array(self.ids, np.uint32)[ragged(ends[codes], sizes)]
         for i in odd:
             more = self.tokenizer.encode(words[i], add_special_tokens=False).ids
             starts[i], counts[i] = len(ids), len(more)
-            ids += more
-        return np.array(ids, np.uint32), starts, counts
+            ids = np.append(ids, np.array(more, np.uint32))
+        return ids, starts, counts
+
+
+class PieceIds:
+    """Ids of words given as bytes with white space around them, remembered from block to block.
+
+    Words met before are looked up by Arrow, all at once, so only new ones become Python strings.
+    Words that a block holds once are mostly rare, and are not remembered.
+    """
+
+    def __init__(self, words: WordIds):
+        self.words = words
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = pa.array([], pa.binary())
+        self.ids, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def encode(self, pieces: pa.Array, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and where each piece's ids start in it and how many they are.
+
+        ``seen`` says how often the block holds each piece.
+        """
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        at = np.array(pc.fill_null(pc.index_in(pieces, self.known), -1), np.int64)
+        new = np.flatnonzero(at < 0)
+        new = new[np.argsort(seen[new] < 2, kind="stable")]  # those to remember come first
+        fresh = pieces.take(pa.array(new))
+        ids, starts, sizes = self.words.encode([x.decode().strip(" \t\n\v\f\r") for x in fresh.to_pylist()])
+        at[new] = len(self.known) + np.arange(len(new))
+        all_ids, starts = np.append(self.ids, ids), np.append(self.starts, starts + len(self.ids))
+        sizes = np.append(self.sizes, sizes)
+        kept = int((seen[new] > 1).sum())
+        self.known = pa.concat_arrays([self.known, fresh[:kept]])
+        self.starts, self.sizes = starts[:len(self.known)].copy(), sizes[:len(self.known)].copy()
+        self.ids = all_ids[:int((self.starts + self.sizes).max(initial=0))].copy()
+        return all_ids, starts[at], sizes[at]
 
 
 @lru_cache(maxsize=1)
 def shared_word_ids(tokenizer_json: str) -> WordIds:
     """The tokenizer with its memory of word pieces, one for all tasks that a Python worker runs."""
     return WordIds(tokenizer_json)
+
+
+@lru_cache(maxsize=1)
+def shared_piece_ids(tokenizer_json: str) -> PieceIds:
+    """The same with a memory of whole words."""
+    return PieceIds(shared_word_ids(tokenizer_json))
