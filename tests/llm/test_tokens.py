@@ -122,6 +122,22 @@ def test_encoding_returns_further_segmentations(spark, docs, rows, tokenizer_dir
             assert [s for s, _ in ways] == pytest.approx([s for s, _ in lattice.paths(" " + text, 7)])
 
 
+def test_short_parts_are_searched_together(tokenizer_dir, monkeypatch):
+    lattice = segmentation.Lattice(open(os.path.join(tokenizer_dir, "piece_bpe_32k.model"), "rb").read())
+    # words made up for this test, some with characters that are no piece
+    rng, letters = np.random.default_rng(7), list("aehinorst é\x00\x7fß日𝄞")
+    words = ["".join(rng.choice(letters, size)).encode() for size in range(1, 60) for _ in range(20)]
+    words += [b"a" * size for size in (63, 64, 65, 900)] + ["日".encode(), b"\x00", b" "]
+    asked, word = [], lattice.word
+    monkeypatch.setattr(lattice, "word", lambda w: asked.append(w) or word(w))
+    ids, counts, scores, losses = lattice.best_words(words)
+    assert asked == [w for w in words if len(w) > segmentation.LONG]
+    ends = np.cumsum(counts)
+    for i, w in enumerate(words):
+        assert (tuple(ids[ends[i] - counts[i]:ends[i]]), scores[i], losses[i]) == word(w), w
+    assert [len(found) for found in lattice.best_words([])] == [0, 0, 0, 0]
+
+
 def test_decoding_gives_the_texts_back(docs, rows, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
     found = segmentation.decode_documents(segmentation.encode_documents(docs, path), path)

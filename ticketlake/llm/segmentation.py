@@ -9,7 +9,8 @@ No path crosses a place between two characters that no piece has next to each ot
 end of a word before a blank or a comma.  A text's lattice falls apart there: the best path of a text
 joins those of its parts, and its runner-up changes the one part whose second path costs least.  The
 ``n`` best paths of a text change no other parts than the ``n - 1`` whose second paths cost least, so
-the forward pass alone does for the rest.  Each distinct part is a word or less and is remembered.
+the forward pass alone does for the rest.  Each distinct part is a word or less, and the forward pass
+takes many of them at once, byte by byte through a trie of the pieces.
 
 Unigram vocabularies carry log probabilities.  Vocabularies of merge ranks do not; their pieces
 get the estimate -log(rank) by Zipf's law.
@@ -19,9 +20,10 @@ from __future__ import annotations
 
 import heapq
 import math
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from operator import itemgetter
 
 import numpy as np
@@ -35,6 +37,8 @@ from .blocks import blocks, distinct_pieces, ragged
 BYTE_SCORE = -25.0
 #: Words whose paths are remembered.
 REMEMBERED = 300_000
+#: Parts of more bytes go through the forward pass one at a time: few others would keep them company.
+LONG = 64
 
 
 class Lattice:
@@ -63,6 +67,21 @@ class Lattice:
         self.joined[:, 0x80:0xC0] = True
         for text in self.spelling:
             self.joined[list(text[:-1]), list(text[1:])] = True
+        # a trie of the pieces' bytes; nodes that nothing follows come last and have no row in ``after``
+        spelled = {text.encode(): i for text, (_, i) in self.pieces.items()}
+        inner = dict.fromkeys(p[:k] for p in spelled for k in range(len(p)))
+        nodes = {node: k for k, node in enumerate(chain(inner, (p for p in spelled if p not in inner)))}
+        #: The next node by node and byte, or 0, and the piece that ends at each node, or -1.
+        self.after = np.zeros((len(inner), 256), np.int32)
+        for node, k in islice(nodes.items(), 1, None):
+            self.after[nodes[node[:-1]], node[-1]] = k
+        self.ending = np.array([spelled.get(node, -1) for node in nodes], np.int32)
+        self.scores, self.lengths = np.zeros(len(pieces)), np.array([len(x) for x in self.spelling])
+        for score, i in self.pieces.values():
+            self.scores[i] = score
+        #: Characters that are pieces by themselves, by code point.
+        self.single = np.zeros(sys.maxunicode + 1, bool)
+        self.single[[ord(p) for p in self.pieces if len(p) == 1]] = True
         self.known: dict[bytes, tuple[tuple[int, ...], float, float]] = {}
         self.searched: dict[tuple[bytes, int], list[tuple[float, list[int]]]] = {}
 
@@ -133,6 +152,64 @@ class Lattice:
             self.known[word] = tuple(chain.from_iterable(reversed(found))), best[-1], least
         return self.known[word]
 
+    def best_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What :meth:`word` finds, for many parts: their ids end to end and how many each has, scores, losses.
+
+        A step of the loops takes all short parts one byte further, so the work is numpy's.
+        """
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        text = np.frombuffer(b"\0".join([*words, b""]), np.uint8)  # no piece goes on over a zero
+        first = np.cumsum(sizes + 1) - sizes - 1
+        heads = (text & 0xC0) != 0x80
+        bare = heads.copy()  # characters that are no piece go by bytes
+        bare[heads] = ~self.single[np.frombuffer(text.tobytes().decode().encode("utf-32-le"), "<u4")]
+        best, second = np.full(len(text), -np.inf), np.full(len(text), -np.inf)
+        last = np.zeros(len(text), np.int32)  # piece that the best path to a place ends with, or minus its bytes
+        best[first] = 0.0
+
+        def reach(stops: np.ndarray, scores: np.ndarray, pieces: np.ndarray) -> None:
+            old = best[stops]
+            second[stops] = np.maximum(second[stops], np.minimum(old, scores))
+            best[stops] = np.maximum(old, scores)
+            better = scores > old
+            last[stops[better]] = pieces[better]
+
+        short = np.flatnonzero(sizes <= LONG)
+        for k in range(int(sizes[short].max(initial=0))):
+            start = first[short[sizes[short] > k]] + k
+            start = start[heads[start]]
+            alone = start[bare[start]]
+            if len(alone):
+                width = 1 + sum((text[alone] >= lead).astype(np.int32) for lead in (0xC0, 0xE0, 0xF0))
+                reach(alone + width, best[alone] + BYTE_SCORE * width, -width)
+            so_far, stop, node = best[start], start, np.zeros(len(start), np.int32)
+            while len(stop):
+                node = self.after[node, text[stop]]
+                piece, stop = self.ending[node], stop + 1
+                whole = np.flatnonzero(piece >= 0)
+                reach(stop[whole], so_far[whole] + self.scores[piece[whole]], piece[whole])
+                on = np.flatnonzero((node > 0) & (node < len(self.after)))
+                so_far, stop, node = so_far[on], stop[on], node[on]
+
+        # back along the best paths; the second path leaves the best one at one place, by that place's second way in
+        ids, score, least = np.full(len(text), -1, np.int32), best[first + sizes], np.full(len(words), np.inf)
+        at, of = (first + sizes)[short], short
+        while len(of):
+            least[of] = np.minimum(least[of], best[at] - second[at])
+            piece = last[at]
+            at = at - np.where(piece < 0, -piece, self.lengths[piece])
+            ids[at] = piece
+            for k in range(4):
+                byte = at[piece < -k] + k
+                ids[byte] = np.take(self.byte_ids, text[byte])
+            left = at > first[of]
+            at, of = at[left], of[left]
+        for i in np.flatnonzero(sizes > LONG).tolist():
+            found, score[i], least[i] = self.word(words[i])
+            ids[first[i]:first[i] + len(found)] = found
+        places = np.append(0, np.cumsum(ids >= 0))
+        return ids[ids >= 0], places[first + sizes] - places[first], score, least
+
     def ways(self, word: bytes, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations of a part of a text, remembered."""
         if (word, n) not in self.searched:
@@ -235,7 +312,7 @@ def encode_documents(docs: DataFrame, model_path: str, n: int = 5) -> DataFrame:
 
     def encode(batches) -> Iterator[pa.RecordBatch]:
         lattice = shared_lattice(model)
-        lengths = np.array([len(s) for s in lattice.spelling])
+        lengths = lattice.lengths
         letters = np.frombuffer(b"".join(lattice.spelling), np.uint8)
         letter_at = np.cumsum(lengths) - lengths
         for block in blocks(batches, 4 << 20):
@@ -246,10 +323,7 @@ def encode_documents(docs: DataFrame, model_path: str, n: int = 5) -> DataFrame:
             cuts = lattice.parts(data, ends)
             codes, words = distinct_pieces(data, cuts)
             words = words.to_pylist()
-            found = [lattice.word(w) for w in words]
-            counts = np.array([len(f[0]) for f in found], np.int64)
-            ids = np.array([i for f in found for i in f[0]], np.int32)
-            score, gap = (np.array([f[k] for f in found], float) for k in (1, 2))
+            ids, counts, score, gap = lattice.best_words(words)
             bounds = np.searchsorted(cuts, ends)
             flat = ids[ragged((np.cumsum(counts) - counts)[codes], counts[codes])]
             place = np.append(0, np.cumsum(counts[codes]))
